@@ -55,14 +55,18 @@ def prediction_outcome(threshold: float = DEFAULT_THRESHOLD) -> Column:
     return F.when(flagged & rained, "TP").when(flagged, "FP").when(rained, "FN").otherwise("TN")
 
 
-def rain_conditions(
-    humidity: Column, season: Column, rain: Column, rain_3d: Column, pressure: Column
-) -> Column:
-    """The names of the rain-favouring conditions that hold. A null value favours nothing."""
+def rain_conditions() -> Column:
+    """The names of the rain-favouring conditions that hold in a row of model inputs.
+
+    A null value favours nothing. The three-day total is rounded first, so that an error in the
+    last bit of a sum cannot lift it over the limit.
+    """
+    wet_day = F.col("rain_sum") > WET_DAY_ABOVE_MM
+    wet_spell = F.round("rain_sum_3d_total", 6) > WET_SPELL_ABOVE_MM
     conditions = {
-        "high_humidity": humidity > HUMID_ABOVE_PCT,
-        "monsoon": season == MONSOON,
-        "persistent_rain": (rain > WET_DAY_ABOVE_MM) | (F.round(rain_3d, 6) > WET_SPELL_ABOVE_MM),
-        "low_pressure": pressure < LOW_PRESSURE_BELOW_HPA,
+        "high_humidity": F.col("relative_humidity_2m_mean") > HUMID_ABOVE_PCT,
+        "monsoon": F.col("season") == MONSOON,
+        "persistent_rain": wet_day | wet_spell,
+        "low_pressure": F.col("pressure_msl_mean") < LOW_PRESSURE_BELOW_HPA,
     }
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -31,6 +31,7 @@ PROBABILITY = "probability"
 MIN_ROWS_PER_TASK = 32_000
 MAX_ROWS_PER_TASK = 250_000
 BUSY_TASKS = 8
+MIN_ROWS_PER_GROVE = 4_000
 
 
 @dataclass(frozen=True)
@@ -186,7 +187,8 @@ class Forest(Learner):
 
     def fit(self, data: TrainingSet) -> list[Member]:
         n_tasks = math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
-        n_groves = min(self.trees, math.ceil(BUSY_TASKS / n_tasks))
+        worthwhile = math.ceil(data.n_rows / MIN_ROWS_PER_GROVE)
+        n_groves = min(self.trees, worthwhile, math.ceil(BUSY_TASKS / n_tasks))
         examples = data.examples.coalesce(n_tasks)
 
         def grow(numbers: np.ndarray) -> Member:

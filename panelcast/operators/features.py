@@ -121,13 +121,9 @@ def lag_mismatches(panel: DataFrame, source: str, distances: Sequence[int]) -> D
 
 def with_rain_conditions(panel: DataFrame) -> DataFrame:
     """Add ``drivers``, the conditions of each day that favour rain, and their number."""
-    rows = with_history(panel, [Trailing("_rain_3d", "rain_sum", 3)])
-    conditions = rain_conditions(
-        humidity=F.col("relative_humidity_2m_mean"),
-        season=season(F.month("date")),
-        rain=F.col("rain_sum"),
-        rain_3d=F.col("_rain_3d"),
-        pressure=F.col("pressure_msl_mean"),
+    return (
+        with_history(panel, [Trailing("rain_sum_3d_total", "rain_sum", 3)])
+        .withColumn("season", season(F.month("date")))
+        .select(*panel.columns, rain_conditions().alias("drivers"))
+        .withColumn("n_drivers", F.size("drivers"))
     )
-    flagged = rows.withColumn("drivers", conditions).drop("_rain_3d")
-    return flagged.withColumn("n_drivers", F.size("drivers"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns
+from panelcast.jobs.collect import export_csv
 from panelcast.jobs.features import build_matrix, fit_preprocessing, matrix_table, refresh_matrix
 from panelcast.jobs.panel import label_panel
 from panelcast.ml.leakage import audit_leakage
-from panelcast.ml.preprocessing import Preprocessing
+from panelcast.ml.preprocessing import Levels, Preprocessing
 from panelcast.operators import catalog, deliveries, features, splits
 from panelcast.schema import CATEGORICAL_INPUTS, KEY, LAGS, NUMERIC_INPUTS, TRAILING
 from panelcast.session import cached, cut_lineage
@@ -46,6 +47,13 @@ def refresh_feature_matrix(
         return refresh_matrix(deliveries.overlay(delivered, panel), delivered, workspace)
 
 
+def export_matrix_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the feature matrix as CSV for other tools and return what reading it back gives."""
+    return export_csv(_matrix(spark, data_dir), Workspace(spark, output_dir), "matrix_csv")
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every station day its calendar parts, their cyclical encodings and its season."""
     return read_table(spark, data_dir, "daily_weather").select(KEY).withColumns(calendar_columns())
@@ -127,3 +135,8 @@ def encode_categories(
     slots = [f"{name}_slot" for name in CATEGORICAL_INPUTS]
     encoded = levels.apply(splits.model_rows(matrix))
     return encoded.select(*KEY, "split", *slots, F.lit(levels.width).alias("width"))
+
+
+def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every slot of the vector that the models read."""
+    return Levels.fit(splits.train_rows(splits.model_rows(_matrix(spark, data_dir)))).slot_names()

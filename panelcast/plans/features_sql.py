@@ -21,6 +21,8 @@ LABEL_NEXT_DAY_RAIN = LABELLED
 
 BUILD_FEATURE_MATRIX = MATRIX
 
+EXPORT_MATRIX_CSV = MATRIX
+
 REFRESH_FEATURE_MATRIX = f"""
     WITH merged AS (SELECT * EXCLUDE (change) FROM ({UPSERT_PANEL}))
     SELECT * FROM ({matrix_of("merged")})
@@ -124,7 +126,7 @@ SCALE_FEATURES = f"""
     FROM (SELECT *, (SELECT fitted FROM fitted) AS train FROM usable)
 """
 
-ENCODE_CATEGORIES = f"""
+_WITH_SLOTS = f"""
     WITH usable AS ({_MODEL_ROWS}),
     train AS (SELECT * FROM usable WHERE split = 'train'),
     ranked AS (
@@ -137,6 +139,16 @@ ENCODE_CATEGORIES = f"""
         SELECT part, level, (31 + row_number() OVER (ORDER BY part, n))::INT AS slot
         FROM ranked WHERE n > 1
     )
+"""
+
+ENCODED_FEATURE_NAMES = f"""
+    {_WITH_SLOTS}
+    SELECT unnest(range(32))::INT AS slot, unnest({NUMERIC_INPUTS}) AS feature
+    UNION ALL SELECT slot, ['location', 'weather_code', 'season'][part] || '_' || level FROM slots
+"""
+
+ENCODE_CATEGORIES = f"""
+    {_WITH_SLOTS}
     SELECT location, date, split, a.slot AS location_slot, b.slot AS weather_code_slot,
         c.slot AS season_slot, (SELECT 32 + count(*) FROM slots)::INT AS width
     FROM usable

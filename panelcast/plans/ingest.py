@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from panelcast.jobs import collect, panel
 from panelcast.operators import deliveries, hourly
 from panelcast.schema import HOURLY_MEASURES
-from panelcast.sources import archive, panel_csv
+from panelcast.session import cached
+from panelcast.sources import archive
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
@@ -69,7 +70,7 @@ def export_panel_csv(
 ) -> DataFrame:
     """Write the panel as CSV and return what reading those files gives."""
     stored = read_table(spark, data_dir, "daily_weather")
-    return panel_csv.read_csv(spark, collect.export_csv(stored, Workspace(spark, output_dir)))
+    return collect.export_csv(stored, Workspace(spark, output_dir), "panel_csv")
 
 
 def dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,16 @@ def upsert_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return panel.apply_deliveries(stored, delivered, Workspace(spark, output_dir))
 
 
+def extend_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the panel together with the archive's days that it lacks; stored days win."""
+    parsed = archive.parse_responses(read_table(spark, data_dir, "archive_responses"))
+    collected = archive.collected_days(parsed, read_table(spark, data_dir, "stations"))
+    stored = read_table(spark, data_dir, "daily_weather")
+    workspace = Workspace(spark, output_dir)
+    with cached(collected.select(stored.columns)) as new_days:
+        return panel.merge_collected(stored, new_days, workspace)
+
+
 def panel_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored panel with the delivered one and name the columns that differ."""
     delivered = deliveries.delivered_panel(read_table(spark, data_dir, "daily_deliveries"))

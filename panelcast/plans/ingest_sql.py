@@ -66,6 +66,12 @@ COLLECTED_DAYS_WITH_RESPONSE = f"""
 
 COLLECT_DAILY_PANEL = f"SELECT {_PANEL} FROM ({COLLECTED_DAYS_WITH_RESPONSE})"
 
+EXTEND_PANEL = f"""
+    SELECT {_PANEL} FROM daily_weather
+    UNION ALL
+    SELECT {_PANEL} FROM ({COLLECT_DAILY_PANEL}) ANTI JOIN daily_weather USING (location, date)
+"""
+
 
 def days_of_readings(readings: str) -> str:
     """Daily summaries of the first reading of each hour in the relation ``readings``."""

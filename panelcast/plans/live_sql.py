@@ -36,18 +36,26 @@ _LATEST_DAYS = f"""
     QUALIFY rank() OVER (PARTITION BY location ORDER BY fetched_at DESC, poll_id DESC) = 1
 """
 
-_TODAY = f"""
-    WITH entries AS (
-        SELECT *, row_number() OVER (PARTITION BY location ORDER BY date) AS entry_no
-        FROM ({_LATEST_DAYS})
-    )
-    SELECT *, {CALENDAR_COLUMNS} FROM ({history_of("entries", step="entry_no")})
-    QUALIFY date = max(date) OVER (PARTITION BY location)
-"""
+
+def _today(step: str) -> str:
+    return f"""
+        WITH entries AS (
+            SELECT *, row_number() OVER (PARTITION BY location ORDER BY date) AS entry_no
+            FROM ({_LATEST_DAYS})
+        )
+        SELECT *, {CALENDAR_COLUMNS} FROM ({history_of("entries", step)})
+        QUALIFY date = max(date) OVER (PARTITION BY location)
+    """
+
+
+_INPUTS = f"location, poll_id, date, {', '.join(MODEL_INPUTS[1:])}"
 
 LIVE_FEATURE_ROWS = f"""
-    SELECT location, poll_id, date, {", ".join(MODEL_INPUTS[1:])}
-    FROM ({_TODAY}) LEFT JOIN stations USING (location)
+    SELECT {_INPUTS} FROM ({_today("entry_no")}) LEFT JOIN stations USING (location)
+"""
+
+LIVE_CALENDAR_FEATURE_ROWS = f"""
+    SELECT {_INPUTS} FROM ({_today("date")}) LEFT JOIN stations USING (location)
 """
 
 LIVE_CONDITIONS = f"""
@@ -56,7 +64,7 @@ LIVE_CONDITIONS = f"""
         temperature_2m_max AS temp_max, temperature_2m_min AS temp_min,
         relative_humidity_2m_mean AS humidity_mean, pressure_msl_mean AS pressure_mean,
         rain_sum AS rain_today, rain_sum_lag_1 AS rain_before, rain_sum_3d_total AS rain_3d
-    FROM ({_TODAY}) LEFT JOIN weather_codes USING (weather_code)
+    FROM ({_today("entry_no")}) LEFT JOIN weather_codes USING (weather_code)
 """
 
 RECENT_TRAJECTORY = f"""

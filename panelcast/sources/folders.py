@@ -45,6 +45,10 @@ class Folder:
         """The name of a subfolder that no other attempt writes to."""
         return f"version-{uuid.uuid4().hex[:12]}"
 
+    def versions(self) -> list[str]:
+        """The names of all version subfolders, finished or not."""
+        return [name for name in self.entries("") if name.startswith("version-")]
+
     def published(self) -> dict | None:
         """The newest note, or None if nothing was published yet."""
         number = self._newest_number()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.schema import PANEL, PANEL_COLUMNS
 
@@ -25,15 +26,15 @@ _TEXT_COLUMNS = ["location", "region"]
 _NUMBER_COLUMNS = [name for name in PANEL_COLUMNS if name not in ["date", *_TEXT_COLUMNS]]
 
 
-def write_csv(panel: DataFrame, path: str) -> None:
-    """Write the panel to a new folder of CSV files, each with a header."""
-    panel.select(PANEL_COLUMNS).write.options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder of CSV files, each with a header."""
+    rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType = PANEL) -> DataFrame:
     """Read files written by :func:`write_csv`, failing on any line that does not fit."""
     # No name holds a line break. As the null mark, it keeps a quoted empty name from becoming null.
-    reader = spark.read.schema(PANEL).options(**_DIALECT, nullValue="\n")
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue="\n")
     return reader.csv(path, mode="FAILFAST", enforceSchema=False)
 
 

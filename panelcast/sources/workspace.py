@@ -125,6 +125,15 @@ class Table:
             note["folders"].setdefault(period, []).extend(names)
         self.folder.publish(note)
 
+    def superseded(self) -> list[str]:
+        """The version folders that the table no longer uses.
+
+        They are left in place. Housekeeping may remove them while no job uses the table.
+        """
+        folders = self._note()["folders"].values()
+        in_use = {name.partition("/")[0] for names in folders for name in names}
+        return [self.folder.child(name) for name in self.folder.versions() if name not in in_use]
+
     def _note(self) -> dict:
         note = self.folder.published()
         if note is None:
