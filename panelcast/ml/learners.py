@@ -28,12 +28,17 @@ PROBABILITY = "probability"
 
 # Learners make many passes, so a task should get enough rows to be worth starting. Partitions
 # fill up to the lower figure until there are eight, and from then on to the higher one.
-MIN_ROWS_PER_TASK = 32_000
+MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 250_000
 BUSY_TASKS = 8
 MIN_ROWS_PER_GROVE = 4_000
 
 
+def _partition_count(n_rows: int) -> int:
+    busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), BUSY_TASKS)
+    return max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Encoded training rows, shared by all learners that fit on them."""
@@ -54,14 +59,10 @@ class TrainingSet:
         if not 0 < n_rain < n_rows:
             raise DataError(f"training needs rainy and dry days, but {n_rain} of {n_rows} are rainy")
         preprocessing = Preprocessing.fit(train)
-        n_tasks = max(
-            min(math.ceil(n_rows / MIN_ROWS_PER_TASK), BUSY_TASKS),
-            math.ceil(n_rows / MAX_ROWS_PER_TASK),
-        )
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         examples = (
             preprocessing.with_vectors(train.select("date", LABEL, *MODEL_INPUTS))
-            .repartition(n_tasks, *KEY)
+            .repartition(_partition_count(n_rows), *KEY)
             .sortWithinPartitions(KEY)
             .select(FEATURES, F.col(LABEL).cast("double").alias("label", metadata=two_classes))
         )
@@ -186,9 +187,10 @@ class Forest(Learner):
     seed: int = 42
 
     def fit(self, data: TrainingSet) -> list[Member]:
-        n_tasks = math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
-        worthwhile = math.ceil(data.n_rows / MIN_ROWS_PER_GROVE)
-        n_groves = min(self.trees, worthwhile, math.ceil(BUSY_TASKS / n_tasks))
+        n_partitions = _partition_count(data.n_rows)
+        spare = BUSY_TASKS // math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
+        n_groves = max(1, min(self.trees, spare, math.ceil(data.n_rows / MIN_ROWS_PER_GROVE)))
+        n_tasks = math.ceil(n_partitions / n_groves)
         examples = data.examples.coalesce(n_tasks)
 
         def grow(numbers: np.ndarray) -> Member:

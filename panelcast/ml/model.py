@@ -1,5 +1,6 @@
 """A fitted classifier together with its preprocessing: it scores raw inputs."""
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -12,7 +13,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.ml.learners import KINDS, PROBABILITY, Learner, Logistic, Member, TrainingSet
+from panelcast.ml.learners import (
+    KINDS,
+    MIN_ROWS_PER_TASK,
+    PROBABILITY,
+    Learner,
+    Logistic,
+    Member,
+    TrainingSet,
+)
 from panelcast.ml.preprocessing import Preprocessing
 from panelcast.operators.features import none_null
 from panelcast.schema import KEY, LABEL, MODEL_INPUTS
@@ -38,20 +47,26 @@ class RainModel:
 
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the chance of rain; null where an input is. Unseen stations and codes are scored."""
-        scored = self.preprocessing.with_vectors(rows).withColumn("_chance", F.lit(0.0))
-        carried = scored.columns[:-1]
+        scored = self.score_encoded(self.preprocessing.with_vectors(rows), column)
+        return scored.select(*rows.columns, F.when(none_null(MODEL_INPUTS), F.col(column)).alias(column))
+
+    def score_encoded(self, encoded: DataFrame, column: str = "prob") -> DataFrame:
+        """Add the chance of rain to rows that this model's preprocessing has already encoded."""
+        carried = encoded.columns
+        scored = encoded.withColumn(column, F.lit(0.0))
         for weight, pipeline in self.members:
             voted = pipeline.transform(scored)
             vote = F.col(PROBABILITY)
             if dict(voted.dtypes)[PROBABILITY] == "vector":
                 vote = vector_to_array(vote)[1]
-            scored = voted.select(*carried, (F.col("_chance") + weight * vote).alias("_chance"))
-        chance = F.when(none_null(MODEL_INPUTS), F.least("_chance", F.lit(1.0)))
-        return scored.select(*rows.columns, chance.alias(column))
+            total = F.least(F.col(column) + weight * vote, F.lit(1.0))
+            scored = voted.withColumn(column, total).drop(*set(voted.columns) - {*carried, column})
+        return scored
 
     def predictions(self, rows: DataFrame) -> DataFrame:
         """Score labelled rows into the columns of a prediction log."""
-        return self.score(rows).select(*KEY, "split", F.col(LABEL).alias("y_true"), "prob")
+        scored = self.score(in_scoring_tasks(rows))
+        return scored.select(*KEY, "split", F.col(LABEL).alias("y_true"), "prob")
 
     def coefficients(self) -> DataFrame:
         """A logistic model's signed ``coefficient`` per ``feature``, the intercept included."""
@@ -96,7 +111,7 @@ class RainModel:
     def read(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`write` wrote."""
         folder = Folder(spark, path)
-        note = folder.published()
+        note = folder.note()
         paths = [folder.child(f"member-{number}") for number in range(len(note["weights"]))]
         pipelines = concurrently(spark, [partial(PipelineModel.load, path) for path in paths])
         return cls(
@@ -115,6 +130,11 @@ class RainModel:
         return self.preprocessing.levels.slot_names().join(by_slot, "slot").drop("slot")
 
 
+def in_scoring_tasks(rows: DataFrame) -> DataFrame:
+    """Merge small partitions. Every task unpacks its own copy of the model, which may be large."""
+    return rows.coalesce(max(1, math.ceil(rows.count() / MIN_ROWS_PER_TASK)))
+
+
 def top_features(models: Sequence[RainModel], top: int = 20) -> DataFrame:
     """The most important inputs of several models in one table."""
     return union_all(model.top_features(top) for model in models)

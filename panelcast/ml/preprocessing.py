@@ -5,7 +5,7 @@ station, sky code and season. Spark ML's own scaler divides by the sample deviat
 indexer cannot drop the first level, so both steps are stated here as DataFrame operations.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -62,6 +62,15 @@ class Scaling:
         """Replace each numeric input by its standardized value."""
         return rows.withColumns({name: F.expr(sql) for name, sql in self.expressions().items()})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the statistics for later scoring."""
+        Folder(spark, path).publish(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` kept."""
+        return cls(**Folder(spark, path).note())
+
 
 @dataclass(frozen=True)
 class Levels:
@@ -123,6 +132,21 @@ class Levels:
         named = self.table.select("slot", F.concat_ws("_", "column", "level").alias("feature"))
         return numeric.unionByName(named.where(F.col("slot").isNotNull()))
 
+    def save(self, path: str) -> None:
+        """Keep the levels for later scoring."""
+        folder = Folder(self.table.sparkSession, path)
+        version = folder.new_version()
+        self.table.write.parquet(folder.child(version))
+        folder.publish({"version": version, "sizes": self.sizes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` kept."""
+        folder = Folder(spark, path)
+        note = folder.note()
+        table = spark.read.schema(_LEVEL_COLUMNS).parquet(folder.child(note["version"]))
+        return cls(table, note["sizes"])
+
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -164,24 +188,10 @@ class Preprocessing:
 
     def save(self, path: str) -> None:
         """Keep the fitted statistics and levels for later scoring."""
-        folder = Folder(self.levels.table.sparkSession, path)
-        version = folder.new_version()
-        self.levels.table.write.parquet(folder.child(version))
-        folder.publish(
-            {
-                "means": self.scaling.means,
-                "deviations": self.scaling.deviations,
-                "sizes": self.levels.sizes,
-                "levels": version,
-            }
-        )
+        self.scaling.save(self.levels.table.sparkSession, f"{path}/scaling")
+        self.levels.save(f"{path}/levels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` kept."""
-        folder = Folder(spark, path)
-        note = folder.published()
-        if note is None:
-            raise FileNotFoundError(f"no saved preprocessing at {path}")
-        table = spark.read.schema(_LEVEL_COLUMNS).parquet(folder.child(note["levels"]))
-        return cls(Scaling(note["means"], note["deviations"]), Levels(table, note["sizes"]))
+        return cls(Scaling.load(spark, f"{path}/scaling"), Levels.load(spark, f"{path}/levels"))

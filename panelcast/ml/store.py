@@ -48,7 +48,7 @@ class ModelStore:
 
     def prediction_log(self, name: str, stage: str) -> DataFrame:
         """The same predictions, marked with the kind of ``model`` and a ``stage``."""
-        kind = self._folder(name).published()["kind"]
+        kind = self._folder(name).note()["kind"]
         return self.scores(name).withColumns({"model": F.lit(kind), "stage": F.lit(stage)})
 
     def save(self, name: str, model: RainModel, held_out: DataFrame) -> None:
@@ -113,7 +113,4 @@ class ModelStore:
 
     def _current(self, name: str) -> str:
         folder = self._folder(name)
-        note = folder.published()
-        if note is None:
-            raise FileNotFoundError(f"no finished model at {folder.path}")
-        return folder.child(note["version"])
+        return folder.child(folder.note()["version"])

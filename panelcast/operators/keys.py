@@ -16,27 +16,26 @@ def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The whole row that comes first in ``order`` per key, plus any aggregates of the key."""
-    return _pick(F.min_by, rows, key, order, totals)
+    return _pick(F.min, rows, key, order, totals)
 
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The whole row that comes last in ``order`` per key, plus any aggregates of the key."""
-    return _pick(F.max_by, rows, key, order, totals)
+    return _pick(F.max, rows, key, order, totals)
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in key])
+    ordered_row = F.struct(*order, *[name for name in rows.columns if name not in [*key, *order]])
     picked = rows.groupBy(*key).agg(
-        choose(values, F.struct(*order)).alias("picked"),
-        *[total.alias(name) for name, total in totals.items()],
+        choose(ordered_row).alias("picked"), *[total.alias(name) for name, total in totals.items()]
     )
     return picked.select(*[n if n in key else f"picked.{n}" for n in rows.columns], *totals)
 

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.sketches import quantile_sketches, sketch_quantiles
 from panelcast.session import cut_lineage, parallelism
 
 RANGE = "_range"
@@ -32,8 +33,9 @@ def value_ranges(rows: DataFrame, column: str) -> Bucketizer:
     to be stored. They only balance the work: results are exact whatever they are.
     """
     count = 2 * parallelism(rows.sparkSession)
-    bounds = rows.approxQuantile(column, [k / count for k in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
+    quantiles = sketch_quantiles(f"{column}.sketch", [k / count for k in range(1, count)])
+    (bounds,) = quantile_sketches(rows, [], [column], size=16 * count).select(quantiles).first()
+    splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=RANGE)
 
 

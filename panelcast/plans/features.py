@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns
 from panelcast.jobs.collect import export_csv
-from panelcast.jobs.features import build_matrix, fit_preprocessing, matrix_table, refresh_matrix
-from panelcast.jobs.panel import label_panel
+from panelcast.jobs.features import (
+    build_matrix,
+    encode_inputs,
+    matrix_table,
+    refresh_matrix,
+    scale_inputs,
+)
+from panelcast.jobs.panel import label_panel, panel_table
 from panelcast.ml.leakage import audit_leakage
 from panelcast.ml.preprocessing import Levels, Preprocessing
 from panelcast.operators import catalog, deliveries, features, splits
-from panelcast.schema import CATEGORICAL_INPUTS, KEY, LAGS, NUMERIC_INPUTS, TRAILING
+from panelcast.schema import KEY, LAGS, TRAILING
 from panelcast.session import cached, cut_lineage
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
@@ -39,7 +45,8 @@ def refresh_feature_matrix(
 ) -> DataFrame:
     """Update the stored matrix, built first if absent, for new, revised and late days."""
     workspace = Workspace(spark, output_dir)
-    panel = read_table(spark, data_dir, "daily_weather")
+    own_panel = panel_table(workspace)
+    panel = own_panel.read() if own_panel.exists() else read_table(spark, data_dir, "daily_weather")
     if not matrix_table(workspace).exists():
         matrix_table(workspace).replace(features.feature_matrix(panel))
     delivered = deliveries.delivered_panel(read_table(spark, data_dir, "daily_deliveries"))
@@ -119,22 +126,14 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardize the numeric inputs of all splits with statistics of the training years."""
-    matrix = _matrix(spark, data_dir)
-    scaling = fit_preprocessing(matrix, Workspace(spark, output_dir)).scaling
-    return scaling.apply(splits.model_rows(matrix)).select(*KEY, "split", *NUMERIC_INPUTS)
+    return scale_inputs(_matrix(spark, data_dir), Workspace(spark, output_dir))
 
 
 def encode_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give each row the one-hot slots of its station, sky code and season."""
-    matrix = _matrix(spark, data_dir)
-    workspace = Workspace(spark, output_dir)
-    levels = fit_preprocessing(matrix, workspace).levels
-    workspace.table("slot_names").replace(levels.slot_names())
-    slots = [f"{name}_slot" for name in CATEGORICAL_INPUTS]
-    encoded = levels.apply(splits.model_rows(matrix))
-    return encoded.select(*KEY, "split", *slots, F.lit(levels.width).alias("width"))
+    return encode_inputs(_matrix(spark, data_dir), Workspace(spark, output_dir))
 
 
 def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:

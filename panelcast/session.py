@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The jobs run many similar plans; a class that stays cached also stays JIT-compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,7 +69,8 @@ def fresh_folder(spark: SparkSession) -> str:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming sheds table qualifiers, with which Spark cannot plan a union of related checkpoints.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

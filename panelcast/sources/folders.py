@@ -60,6 +60,13 @@ class Folder:
         finally:
             stream.close()
 
+    def note(self) -> dict:
+        """The newest note; fails if nothing was published yet."""
+        note = self.published()
+        if note is None:
+            raise FileNotFoundError(f"no finished output at {self.path}")
+        return note
+
     def publish(self, note: dict) -> None:
         """Make ``note`` the newest one. It is written aside first, so it appears whole."""
         draft = self._to_path(self.child(f"{NOTES}/{uuid.uuid4().hex}.draft"))

@@ -49,7 +49,7 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some periods. Later writes leave the result as is."""
-        note = self._note()
+        note = self.folder.note()
         schema = StructType.fromJson(note["schema"])
         paths = [
             self.folder.child(name)
@@ -63,7 +63,7 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall into. The calendar bounds their number."""
-        period = self._note()["period"]
+        period = self.folder.note()["period"]
         if period is None:
             return {_WHOLE_TABLE}
         return {row[0] for row in rows.selectExpr(period).distinct().collect()}
@@ -117,7 +117,7 @@ class Table:
         if not self.exists():
             self.replace(rows)
             return
-        note = self._note()
+        note = self.folder.note()
         with cached(rows):
             stored = self.read(self.periods_of(rows))
             added = self._write(rows.join(stored, list(key), "left_anti"), note["period"])
@@ -130,20 +130,14 @@ class Table:
 
         They are left in place. Housekeeping may remove them while no job uses the table.
         """
-        folders = self._note()["folders"].values()
+        folders = self.folder.note()["folders"].values()
         in_use = {name.partition("/")[0] for names in folders for name in names}
         return [self.folder.child(name) for name in self.folder.versions() if name not in in_use]
 
-    def _note(self) -> dict:
-        note = self.folder.published()
-        if note is None:
-            raise FileNotFoundError(f"no finished table at {self.folder.path}")
-        return note
-
     def _rewrite(self, periods: set[str], rows: DataFrame) -> None:
         if not periods:
             return
-        note = self._note()
+        note = self.folder.note()
         others = {name: kept for name, kept in note["folders"].items() if name not in periods}
         self.folder.publish({**note, "folders": others | self._write(rows, note["period"])})
 
