@@ -184,7 +184,7 @@ def _reload_and_score(
     def reload(name: str) -> tuple[RainModel, DataFrame]:
         model = store.load(name)
         run = {"model": F.lit(model.learner.kind), "stage": F.lit("loaded")}
-        return model, cut_lineage(model.predictions(rows).withColumns(run))
+        return model, cut_lineage(model.predictions(rows)).withColumns(run)
 
     reloaded = concurrently(store.spark, [partial(reload, name) for name in names])
     return [model for model, _ in reloaded], union_all(log for _, log in reloaded)
