@@ -1,7 +1,8 @@
 """Training the baselines, tuning, choosing the production model, and reviewing saved models.
 
 Each job takes the null-free matrix rows with their ``split``; see
-:func:`panelcast.operators.splits.model_rows`.
+:func:`panelcast.operators.splits.model_rows`. They are read many times, so they should come from
+a stored table or a checkpoint.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +20,7 @@ from panelcast.operators import curves, metrics, mistakes
 from panelcast.operators.metrics import CONFUSION, METRICS
 from panelcast.operators.splits import held_out_rows, require_ordered_splits, train_rows
 from panelcast.schema import KEY, RUN
-from panelcast.session import cached, concurrently, cut_lineage, small_frame, union_all
+from panelcast.session import concurrently, cut_lineage, small_frame, union_all
 from panelcast.sources.workspace import Workspace
 
 SCORE_TOLERANCE = 1e-12
@@ -49,18 +50,17 @@ def train_baselines(rows: DataFrame, workspace: Workspace, store: ModelStore) ->
 
 def tune(rows: DataFrame, learners: Sequence[Learner], workspace: Workspace) -> list[Trial]:
     """Cross-validate on the training years, then refit and save the best setting of each kind."""
-    with cached(rows):
-        trials = cross_validate(train_rows(rows), learners)
-        winners = []
-        for kind in dict.fromkeys(learner.kind for learner in learners):
-            of_kind = [trial for trial in trials if trial.learner.kind == kind]
-            winners.append(best_trial(of_kind).learner)
-            workspace.report(
-                f"tuning_{kind}",
-                best=winners[-1].describe(),
-                mean_auc={trial.learner.describe(): trial.mean_auc for trial in of_kind},
-            )
-        models_of(workspace).train({tuned_name(winner): winner for winner in winners}, rows)
+    trials = cross_validate(train_rows(rows), learners)
+    winners = []
+    for kind in dict.fromkeys(learner.kind for learner in learners):
+        of_kind = [trial for trial in trials if trial.learner.kind == kind]
+        winners.append(best_trial(of_kind).learner)
+        workspace.report(
+            f"tuning_{kind}",
+            best=winners[-1].describe(),
+            mean_auc={trial.learner.describe(): trial.mean_auc for trial in of_kind},
+        )
+    models_of(workspace).train({tuned_name(winner): winner for winner in winners}, rows)
     return trials
 
 
@@ -72,35 +72,34 @@ def tune_and_select(rows: DataFrame, workspace: Workspace, baselines: ModelStore
     """
     spark, store = workspace.spark, models_of(workspace)
     tuned_names = [tuned_name(learner) for learner in BASELINES]
-    with cached(rows):
-        require_ordered_splits(rows)
-        held_out = held_out_rows(rows)
-        baseline_names, _ = concurrently(
-            spark,
-            [
-                lambda: baselines.ensure({spec.name: spec for spec in BASELINES}, lambda: rows),
-                lambda: tune(rows, [*FOREST_GRID, *LOGISTIC_GRID], workspace),
-            ],
-        )
-        store.save(tuned_name(Boosting()), baselines.load(Boosting().name), held_out)
-        tuned = _reload_checked(store, tuned_names, held_out, "val")
+    require_ordered_splits(rows)
+    held_out = held_out_rows(rows)
+    baseline_names, _ = concurrently(
+        spark,
+        [
+            lambda: baselines.ensure({spec.name: spec for spec in BASELINES}, lambda: rows),
+            lambda: tune(rows, [*FOREST_GRID, *LOGISTIC_GRID], workspace),
+        ],
+    )
+    store.save(tuned_name(Boosting()), baselines.load(Boosting().name), held_out)
+    tuned = _reload_checked(store, tuned_names, held_out, "val")
 
-        log = union_all(
-            [baselines.prediction_log(name, "baseline") for name in baseline_names]
-            + [store.prediction_log(name, "tuned") for name in tuned_names]
-        )
-        results = workspace.table("selection/metrics").replace(metrics.run_metrics(log))
-        decision = workspace.table("selection/decision").replace(metrics.decision_table(results))
-        choice = decision.where("selected").first()
-        if choice is None:
-            raise DataError("a model cannot be chosen without validation rows")
-        best = next(model for model in tuned if model.learner.kind == choice.model)
+    log = union_all(
+        [baselines.prediction_log(name, "baseline") for name in baseline_names]
+        + [store.prediction_log(name, "tuned") for name in tuned_names]
+    )
+    results = workspace.table("selection/metrics").replace(metrics.run_metrics(log))
+    decision = workspace.table("selection/decision").replace(metrics.decision_table(results))
+    choice = decision.where("selected").first()
+    if choice is None:
+        raise DataError("a model cannot be chosen without validation rows")
+    best = next(model for model in tuned if model.learner.kind == choice.model)
 
-        def release() -> None:
-            store.save(PRODUCTION, best, held_out)
-            _reload_checked(store, [PRODUCTION], held_out, "test")
+    def release() -> None:
+        store.save(PRODUCTION, best, held_out)
+        _reload_checked(store, [PRODUCTION], held_out, "test")
 
-        concurrently(spark, [release, lambda: _store_analysis(log, results, tuned, best, workspace)])
+    concurrently(spark, [release, lambda: _store_analysis(log, results, tuned, best, workspace)])
 
     stages = [("baseline", spec) for spec in BASELINES] + [("tuned", m.learner) for m in tuned]
     settings = small_frame(
@@ -116,9 +115,8 @@ def tune_and_select(rows: DataFrame, workspace: Workspace, baselines: ModelStore
 
 def review_models(rows: DataFrame, workspace: Workspace, store: ModelStore) -> DataFrame:
     """Evaluate the saved tuned models as loaded, and count scores that storage has changed."""
-    with cached(rows):
-        names = store.tuned_names(lambda: rows)
-        models, log = _reload_and_score(store, names, held_out_rows(rows))
+    names = store.tuned_names(lambda: rows)
+    models, log = _reload_and_score(store, names, held_out_rows(rows))
     boosting = next(model for model in models if model.learner.kind == Boosting.kind)
     before = union_all(store.prediction_log(name, "saved") for name in names).select(
         "model", *KEY, F.col("prob").alias("prob_before")
@@ -126,13 +124,13 @@ def review_models(rows: DataFrame, workspace: Workspace, store: ModelStore) -> D
     unchanged = F.abs(F.col("prob") - F.col("prob_before")) <= SCORE_TOLERANCE
     changes = (
         log.join(before, ["model", *KEY], "left")
-        .groupBy("model", "split")
+        .groupBy(RUN)
         .agg((F.count("*") - F.count_if(unchanged)).alias("changed_scores"))
     )
     stored = _store_all(
         workspace,
         {
-            "saved_models/metrics": lambda: metrics.run_metrics(log).join(changes, ["model", "split"]),
+            "saved_models/metrics": lambda: metrics.run_metrics(log).join(changes, RUN),
             "saved_models/test_roc_points": lambda: curves.roc_curves(log.where("split = 'test'")),
             "saved_models/top_features": lambda: boosting.top_features(15),
         },

@@ -57,7 +57,7 @@ class TrainingSet:
         """
         n_rows, n_rain = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         if not 0 < n_rain < n_rows:
-            raise DataError(f"training needs rainy and dry days, but {n_rain} of {n_rows} are rainy")
+            raise DataError(f"training needs rainy and dry days; {n_rain} of {n_rows} are rainy")
         preprocessing = Preprocessing.fit(train)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         examples = (
@@ -154,7 +154,7 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=1e-3,
         )
-        return PipelineModel([*add_intercept, estimator.fit(rows)])
+        return PipelineModel([*add_intercept, estimator.fit(cut_lineage(rows))])
 
     @staticmethod
     def coefficients(members: list[Member]) -> tuple[np.ndarray, float]:

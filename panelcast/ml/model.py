@@ -48,7 +48,8 @@ class RainModel:
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the chance of rain; null where an input is. Unseen stations and codes are scored."""
         scored = self.score_encoded(self.preprocessing.with_vectors(rows), column)
-        return scored.select(*rows.columns, F.when(none_null(MODEL_INPUTS), F.col(column)).alias(column))
+        chance = F.when(none_null(MODEL_INPUTS), F.col(column))
+        return scored.select(*rows.columns, chance.alias(column))
 
     def score_encoded(self, encoded: DataFrame, column: str = "prob") -> DataFrame:
         """Add the chance of rain to rows that this model's preprocessing has already encoded."""
@@ -72,7 +73,8 @@ class RainModel:
         """A logistic model's signed ``coefficient`` per ``feature``, the intercept included."""
         weights, intercept = Logistic.coefficients(self.members)
         named = self._by_feature(weights, "coefficient")
-        return named.union(small_frame(self._spark, [("intercept", intercept)], "f string, c double"))
+        last = small_frame(self._spark, [("intercept", intercept)], named.schema.toDDL())
+        return named.unionByName(last)
 
     def top_features(self, top: int) -> DataFrame:
         """The ``top`` encoded inputs by ``importance``, ties by name."""

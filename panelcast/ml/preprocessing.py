@@ -162,7 +162,7 @@ class Preprocessing:
         return cls(*concurrently(train.sparkSession, steps))
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``features``. A null input is encoded as 0; callers decide what it means."""
+        """Add the vector column ``features``. A null input is encoded as 0."""
         scaled = ", ".join(f"coalesce({sql}, 0D)" for sql in self.scaling.expressions().values())
         columns = {"_numeric": array_to_vector(F.expr(f"array({scaled})"))}
         first_slot = len(NUMERIC_INPUTS)

@@ -35,7 +35,7 @@ CATALOG = {
     **dict.fromkeys(
         ["latitude", "longitude"], Entry("numeric", "Places stations that training never saw.")
     ),
-    **dict.fromkeys(CYCLES, Entry("numeric", "Time of year on a circle, with no jump at New Year.")),
+    **dict.fromkeys(CYCLES, Entry("numeric", "The time of year, with no jump at New Year.")),
     **{
         lag.name: Entry("numeric", f"Persistence and change: {lag.source} on day D-{lag.days}.")
         for lag in LAGS

@@ -32,7 +32,8 @@ def with_sky_description(rows: DataFrame, weather_codes: DataFrame) -> DataFrame
 def class_counts(labelled: DataFrame) -> DataFrame:
     """Days per label, null included, and each class's share of the labelled days."""
     labelled_days = F.when(F.col(LABEL).isNotNull(), F.col("n_days"))
-    all_classes = Window.partitionBy()
+    three_classes = Window.partitionBy()
+    all_labelled = F.sum(labelled_days).over(three_classes)
     return (
         labelled.groupBy(LABEL)
         .agg(F.count("*").alias("n_days"))
@@ -40,7 +41,7 @@ def class_counts(labelled: DataFrame) -> DataFrame:
             F.coalesce(F.get(F.lit(CLASS_NAMES), LABEL), F.lit("Unlabeled")).alias("class_name"),
             LABEL,
             "n_days",
-            percent(labelled_days, F.sum(labelled_days).over(all_classes), 2).alias("pct_of_labeled"),
+            percent(labelled_days, all_labelled, 2).alias("pct_of_labeled"),
         )
     )
 

@@ -50,7 +50,8 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
 
     both_vary = F.expr("min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])")
     spread = co_moment("a", "a", "a") * co_moment("b", "b", "b")
-    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), co_moment("a", "b", "ab") / F.sqrt(spread)))
+    ratio = co_moment("a", "b", "ab") / F.sqrt(spread)
+    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
     one_per_pair = (
         sums.select("*", F.inline(lookups))
         .where("sums[a] IS NOT NULL AND sums[b] IS NOT NULL")
@@ -65,7 +66,8 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
         [(number, *pair) for number, pair in enumerate(pairs)],
         "pair_no int, measure_a string, measure_b string",
     )
-    return names.join(F.broadcast(one_per_pair), "pair_no", "left").drop("pair_no").fillna(0, "n_rows")
+    named = names.join(F.broadcast(one_per_pair), "pair_no", "left")
+    return named.drop("pair_no").fillna(0, "n_rows")
 
 
 def correlation_table(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

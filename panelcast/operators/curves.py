@@ -30,7 +30,8 @@ def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _dry_below(partition: Sequence[str], order: str) -> Column:
     """The dry rows in earlier rows of the partition; a double, as pair counts outgrow 64 bits."""
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rising = Window.partitionBy(*partition).orderBy(order)
+    earlier = rising.rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("n_dry").over(earlier)).cast("double")
 
 

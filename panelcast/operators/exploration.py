@@ -47,7 +47,8 @@ def weather_densities(labelled: DataFrame) -> DataFrame:
         "temp_max": F.col("temperature_2m_max"),
         "temp_min": F.col("temperature_2m_min"),
         "wet_rain": _wet_rain(),
-        **{f"humidity_{group}": _before(group, "relative_humidity_2m_mean") for group in CLASS_GROUPS},
+        "humidity_dry": _before("dry", "relative_humidity_2m_mean"),
+        "humidity_rain": _before("rain", "relative_humidity_2m_mean"),
     }
     return distributions.kernel_densities(labelled, series, unpadded=["wet_rain"])
 

@@ -14,7 +14,7 @@ MERGE_FAN_OUT = 32
 def quantile_sketches(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], size: int
 ) -> DataFrame:
-    """One row per group in which each of ``columns`` is a struct of ``sketch``, ``min`` and ``max``.
+    """One row per group; each of ``columns`` becomes a struct of ``sketch``, ``min`` and ``max``.
 
     The rank error is about ``1 / size``. Each core folds its whole share of the rows into one
     sketch per group, and those are merged in two steps, so a hot group overloads no task.
@@ -22,7 +22,8 @@ def quantile_sketches(
     size = min(size, MAX_SKETCH_SIZE)
 
     def summary(name: str, sketch: str, lowest: str, highest: str) -> Column:
-        return F.expr(f"struct({sketch} AS sketch, min({lowest}) AS min, max({highest}) AS max) AS {name}")
+        fields = f"{sketch} AS sketch, min({lowest}) AS min, max({highest}) AS max"
+        return F.expr(f"struct({fields})").alias(name)
 
     built = [summary(n, f"kll_sketch_agg_double({n}, {size})", n, n) for n in columns]
     merged = [

@@ -104,7 +104,9 @@ PROBABILITY_QUALITY = f"""
 
 CALIBRATION_BINS = f"""
     SELECT {_RUN}, bin_no, count(*) AS n_rows, avg(prob) AS mean_prob, avg(y_true) AS rain_rate
-    FROM (SELECT *, len([k FOR k IN range(1, 10) IF k / 10 < prob])::INT AS bin_no FROM ({_EVALUABLE}))
+    FROM (
+        SELECT *, len([k FOR k IN range(1, 10) IF k / 10 < prob])::INT AS bin_no FROM ({_EVALUABLE})
+    )
     GROUP BY ALL
 """
 
@@ -151,7 +153,8 @@ ERROR_BREAKDOWN = f"""
 
 ERRORS_BY_STATION = f"""
     SELECT {_RUN}, location, count(*) AS n_rows, {_MISTAKES}, {_MISTAKE_SHARES},
-        avg(prob) FILTER ({_FALSE_ALARM}) AS mean_fp_prob, avg(prob) FILTER ({_MISS}) AS mean_fn_prob
+        avg(prob) FILTER ({_FALSE_ALARM}) AS mean_fp_prob,
+        avg(prob) FILTER ({_MISS}) AS mean_fn_prob
     FROM ({_EVALUABLE}) GROUP BY {_RUN}, location
 """
 
@@ -174,7 +177,7 @@ ERRORS_BY_SEASON = f"""
 ADVISORY_TIERS = f"""
     SELECT model, stage, location, date, prob, (prob >= 0.5)::INT AS predicted,
         100 * (prob - 0.5) AS margin_points,
-        CASE WHEN prob >= 0.7 THEN 'high' WHEN prob >= 0.4 THEN 'moderate' ELSE 'low' END AS advisory
+        if(prob >= 0.7, 'high', if(prob >= 0.4, 'moderate', 'low')) AS advisory
     FROM ({_VALID})
 """
 

@@ -36,7 +36,7 @@ TRAILING_WINDOWS = f"SELECT location, date, {each('{0.name}', TRAILING)} FROM ({
 
 ROW_LAG_MISMATCHES = """
     WITH numbered AS (
-        SELECT location, date, rain_sum, row_number() OVER (PARTITION BY location ORDER BY date) AS n
+        SELECT *, row_number() OVER (PARTITION BY location ORDER BY date) AS n
         FROM daily_weather
     )
     SELECT today.location, today.date, lag_no, by_row.date AS source_date,

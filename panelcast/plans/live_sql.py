@@ -100,7 +100,9 @@ SCENARIO_GRID = f"""
             18::DOUBLE AS wind_speed_10m_max, 18::DOUBLE AS wind_speed_max_lag_1,
             24.3::DOUBLE AS wind_gusts_10m_max,
             if(season = 'Southwest_Monsoon', 240, 70)::DOUBLE AS wind_direction_10m_dominant
-        FROM (SELECT *, unnest((SELECT list(presets) FROM presets), recursive := true) FROM stations)
+        FROM (
+            SELECT *, unnest((SELECT list(presets) FROM presets), recursive := true) FROM stations
+        )
     )
     SELECT scenario, {", ".join(MODEL_INPUTS)} FROM spelled_out
 """

@@ -102,7 +102,7 @@ WET_DAY_STATS = """
 """
 
 DESCRIBE_MEASURES = f"""
-    SELECT measure, count(value) AS n_values, count(*) - count(value) AS n_nulls, avg(value) AS mean,
+    SELECT measure, count(value) AS n_values, count(*) - n_values AS n_nulls, avg(value) AS mean,
         stddev_samp(value) AS std, min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
     FROM ({_VALUES}) GROUP BY measure
 """
@@ -133,7 +133,9 @@ BOXPLOT_SUMMARY = f"""
         END AS day_group
         FROM ({_VALUES}) WHERE value IS NOT NULL
     ),
-    boxes AS (SELECT measure, day_group, count(*) AS n_values, {_QUARTILES} FROM grouped GROUP BY ALL),
+    boxes AS (
+        SELECT measure, day_group, count(*) AS n_values, {_QUARTILES} FROM grouped GROUP BY ALL
+    ),
     fenced AS (
         SELECT *, value BETWEEN p25 - 1.5 * (p75 - p25) - 1e-9 AND p75 + 1.5 * (p75 - p25) + 1e-9
             AS inside
@@ -150,7 +152,8 @@ _PEARSON = "if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correla
 _PAIRS = f"""
     WITH measured AS ({_VALUES}),
     paired AS (
-        SELECT a.measure AS measure_a, b.measure AS measure_b, a.measure_no < b.measure_no AS ordered,
+        SELECT a.measure AS measure_a, b.measure AS measure_b,
+            a.measure_no < b.measure_no AS ordered,
             if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
         FROM measured a JOIN measured b USING (location, date)
     )

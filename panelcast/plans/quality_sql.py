@@ -3,7 +3,9 @@
 from panelcast.plans.common_sql import LABELLED, each, rounded_ratio
 from panelcast.schema import MEASURES, PANEL_COLUMNS
 
-_NULL_COUNT = "SELECT '{0}' AS name, count(*) - count({0}) AS n, count(*) AS total FROM daily_weather"
+_NULL_COUNT = """
+    SELECT '{0}' AS name, count(*) - count({0}) AS n, count(*) AS total FROM daily_weather
+"""
 
 VALIDATE_PANEL_REPORT = f"""
     WITH extents AS (
@@ -59,7 +61,7 @@ MISSING_STATION_YEARS = """
 CALENDAR_SPINE = f"""
     WITH spine AS (
         SELECT location,
-            unnest(generate_series(DATE '2000-01-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS date
+            unnest(range(DATE '2000-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS date
         FROM (SELECT DISTINCT location FROM daily_weather)
     )
     SELECT location, date, daily_weather.date IS NOT NULL AS observed, {", ".join(MEASURES)}

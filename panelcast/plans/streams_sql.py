@@ -32,7 +32,8 @@ STREAM_NEXT_DAY_LABELS = f"""
             AS rain_tomorrow,
         tomorrow.delivery_id AS label_delivery_id
     FROM latest today
-    LEFT JOIN latest tomorrow ON tomorrow.location = today.location AND tomorrow.date = today.date + 1
+    LEFT JOIN latest tomorrow
+        ON tomorrow.location = today.location AND tomorrow.date = today.date + 1
 """
 
 STREAM_TRAILING_FEATURES = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.operators.ordering import RANGE, running_totals
 from panelcast.schema import PANEL, PANEL_COLUMNS
 
 HEADER = ",".join(PANEL_COLUMNS)
@@ -38,6 +39,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = PANEL) -> Data
     return reader.csv(path, mode="FAILFAST", enforceSchema=False)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of CSV files from elsewhere.
+
+    A large file is read in pieces by many tasks, and the pieces' sizes give the line numbers.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias(RANGE),
+        F.monotonically_increasing_id().alias("position"),
+        F.lit(1).alias("lines"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = running_totals(lines, ["file_name"], ["position"], ["lines"])
+    return numbered.select("file_name", F.col("running_lines").alias("line_no"), "line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the ``line_text`` of every row and give it an ``outcome``.
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import cached, fresh_folder, small_frame
+from panelcast.session import cached, fresh_folder, parallelism, small_frame
 from panelcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 PERIOD = "period"
+CORES_PER_STATION_BUCKET = 128
 _WHOLE_TABLE = "all"
 
 
@@ -35,13 +36,17 @@ class Table:
     """A Parquet table whose published note lists the current folders of each period.
 
     ``period`` is the SQL expression that partitions the table. A merge reads and rewrites only
-    the periods that its rows fall into.
+    the periods that its rows fall into. A table created on a large cluster also splits each period
+    into buckets of stations, so that one late row does not rewrite its period for all of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._period = period
+        buckets = parallelism(spark) // CORES_PER_STATION_BUCKET
+        if period and buckets > 1:
+            self._period = f"concat({period}, '_', pmod(xxhash64(location), {buckets}))"
 
     def exists(self) -> bool:
         """Whether a finished version has been published."""

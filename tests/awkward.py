@@ -106,7 +106,7 @@ def _deliveries(chance, panel):
         for _ in range(250):
             name = chance.choice([HOT, HOT, "alder", UNLISTED])
             row = _day_row(chance, name, chance.choice(_dates(first, 25)))
-            oddities = [{"region": None}, {"latitude": None}, {"region": "Moved"}, {"longitude": 1.0}]
+            oddities = [{"region": None}, {"latitude": None}, {"region": "X"}, {"longitude": 1.0}]
             sent.append(row | (chance.choice(oddities) if chance.random() < 0.05 else {}))
     sent.append(panel_row("Idle", 0, region=None, latitude=None, longitude=None))
     ids = chance.sample(range(10_000), len(sent))
@@ -149,7 +149,8 @@ def _payload(chance, measures):
     dates = _dates(NOON.date() - dt.timedelta(days=chance.randrange(12)), chance.randint(1, 12))
     days = [str(date) for date in dates if chance.random() > 0.1]
     hours = [f"{date}T{hour:02d}:00" for date in dates[1:] for hour in (0, 2, 23)]
-    return {"daily": _block(chance, days, measures), "hourly": _block(chance, hours, HOURLY_MEASURES)}
+    daily = _block(chance, days, measures)
+    return {"daily": daily, "hourly": _block(chance, hours, HOURLY_MEASURES)}
 
 
 def _responses(chance):
@@ -185,7 +186,8 @@ def _responses(chance):
 
 
 def _polls(chance):
-    faults = [{"http_status": None}, {"http_status": 500}, {"daily": None}, {"hourly": {"time": []}}]
+    faults = [{"http_status": None}, {"http_status": 500}]
+    faults += [{"daily": None}, {"hourly": {"time": []}}]
     rows = []
     for poll_id in chance.sample(range(1000), 60):
         name = chance.choice([HOT, HOT, HOT, *LISTED, UNLISTED])
@@ -227,7 +229,8 @@ def _csv_lines():
     variants = {
         0: ["2021-02-29", "29/02/2020", "2020-2-9", " 2020-02-29", "2020-02-29T00:00", ""],
         1: ["61", "61.5", "6.1e1", "NaN", "", "-3", "rain"],
-        2: ["", "NaN", "nan", "Infinity", "1e999", "-1.5E-3", "+.5", "5.", "1d", " 1", '"2.5"', "."],
+        2: ["", "NaN", "-1.5E-3", "+.5", "5.", '"2.5"'],
+        3: ["nan", "Infinity", "1e999", "1d", " 1", "."],
         15: ["", '""', "NaN", '"Birch, ""Upper"""', " padded ", '"open', "x" * 5000, "a,b"],
         16: ["", '"South, Outer"'],
     }

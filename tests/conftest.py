@@ -5,7 +5,7 @@ import pytest
 from panelcast.session import build_session
 from panelcast.sources.workspace import Workspace
 from tests import awkward
-from tests.support import write_tables
+from tests.support import SPREAD_OUT, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,13 +44,8 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def spread_out(spark):
-    """Make small data take the route of large data: many partitions and no automatic broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    for name, value in SPREAD_OUT.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in SPREAD_OUT:
         spark.conf.unset(name)

@@ -15,6 +15,12 @@ from panelcast.schema import LIVE_MEASURES, MEASURES, TABLES
 START = dt.date(2020, 1, 1)
 NOON = dt.datetime(2025, 3, 8, 12)
 
+# Settings that make small data take the route of large data: many tasks, no automatic broadcast.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def day(offset):
     return START + dt.timedelta(days=offset)

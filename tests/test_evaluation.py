@@ -75,7 +75,8 @@ def test_an_edge_belongs_to_the_lower_calibration_bin(spark):
 def test_ties_and_test_rows_do_not_unseat_the_simpler_model(spark):
     right, wrong = [(1, 0.9), (0, 0.1)], [(0, 0.9), (1, 0.1)]
     rows = scored_rows(right) + scored_rows(wrong, split="test", location="Birch")
-    rows += scored_rows(right, "forest") + scored_rows(right, "forest", split="test", location="Birch")
+    rows += scored_rows(right, "forest")
+    rows += scored_rows(right, "forest", split="test", location="Birch")
     decision = metrics.decision_table(metrics.run_metrics(frame(spark, "scored_days", rows)))
     assert decision.where("selected").select("model", "auc_delta").collect() == [("logistic", 1.0)]
 

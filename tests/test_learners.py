@@ -19,7 +19,8 @@ from tests import brute_force
 
 @pytest.fixture(scope="module")
 def rows(spark, awkward_tables):
-    return cut_lineage(model_rows(feature_matrix(read_table(spark, awkward_tables, "daily_weather"))))
+    panel = read_table(spark, awkward_tables, "daily_weather")
+    return cut_lineage(model_rows(feature_matrix(panel)))
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,9 @@ def test_without_training_rows_nothing_is_scaled_or_encoded(rows):
 
 
 @pytest.mark.parametrize(("c", "newton_max_width"), [(0.1, 2048), (10.0, 2048), (1.0, 0)])
-def test_both_logistic_solvers_reach_the_minimum(data, rows, table, monkeypatch, c, newton_max_width):
+def test_both_logistic_solvers_reach_the_minimum(
+    data, rows, table, monkeypatch, c, newton_max_width
+):
     monkeypatch.setattr(Logistic, "newton_max_width", newton_max_width)
     model = RainModel.fit(Logistic(c=c), data)
 

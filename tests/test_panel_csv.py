@@ -3,7 +3,7 @@ from pathlib import Path
 
 from panelcast.jobs import collect
 from panelcast.schema import PANEL_COLUMNS
-from panelcast.sources.panel_csv import HEADER
+from panelcast.sources.panel_csv import HEADER, read_lines
 from tests.support import by_key, frame, panel_row
 
 NAMES = ["", " padded ", 'Birch, "Upper"', "back\\slash", "Écluse", "NaN", "#1", '"']
@@ -52,7 +52,8 @@ def test_an_export_reads_back_exactly(spark, workspace):
     ]
     panel = frame(spark, "daily_weather", rows)
     collect.export_csv(panel.limit(1), workspace, "export")
-    assert by_key(collect.export_csv(panel, workspace, "export"), "location") == by_key(panel, "location")
+    read_back = collect.export_csv(panel, workspace, "export")
+    assert by_key(read_back, "location") == by_key(panel, "location")
 
     files = _exported_lines(workspace)
     assert {lines[0] for lines in files} == {HEADER}
@@ -64,6 +65,15 @@ def test_an_export_reads_back_exactly(spark, workspace):
 def test_the_import_accepts_the_export(spark, workspace):
     panel = frame(spark, "daily_weather", [panel_row(n, 0, rain_sum=1e-7) for n in NAMES if n])
     collect.export_csv(panel, workspace, "export")
-    imported = _import(spark, workspace, sum(_exported_lines(workspace), []))
-    typed = {row["location"]: {n: row[n] for n in PANEL_COLUMNS} for row in imported.values()}
-    assert typed == by_key(panel, "location")
+    lines = read_lines(spark, workspace.read_report("export")["folder"])
+    imported = collect.import_csv(lines, workspace).select(PANEL_COLUMNS)
+    assert by_key(imported, "location") == by_key(panel, "location")
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
+    texts = [str(number) if number % 7 else "" for number in range(1, 2000)]
+    (tmp_path / "long.csv").write_text("\r\n".join(texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_lines(session, str(tmp_path)).select("line_no", "line_text")
+    assert sorted(lines.collect()) == list(enumerate(texts, start=1))

@@ -38,7 +38,10 @@ def test_labelling_refuses_a_repeated_day(spark, workspace):
 
 
 def test_labelling_notices_a_changed_measure(spark, workspace, monkeypatch):
-    monkeypatch.setattr(jobs, "with_label", lambda rows: with_label(rows).replace(1.0, 2.0, "rain_sum"))
+    def careless(rows):
+        return with_label(rows).replace(1.0, 2.0, "rain_sum")
+
+    monkeypatch.setattr(jobs, "with_label", careless)
     with pytest.raises(DataError, match="changed the panel"):
         jobs.label_panel(_panel(spark, [0, 1]), workspace)
 

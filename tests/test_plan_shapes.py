@@ -64,11 +64,10 @@ def test_nothing_that_grows_is_broadcast_or_gathered(spark, tiny_tables, plan_of
 
 
 def test_a_long_history_is_cut_into_bounded_windows(spark):
-    history = spark.range(50_000).select(
-        F.lit("Alder").alias("location"), F.date_from_unix_date(F.col("id").cast("int")).alias("date")
-    )
+    history = spark.range(50_000).selectExpr("'Alder' location", "date_from_unix_date(id) date")
     position = F.row_number().over(windows.block_window())
-    longest = windows.in_blocks(history, back=7, ahead=1).select(position.alias("n")).agg(F.max("n"))
+    blocked = windows.in_blocks(history, back=7, ahead=1)
+    longest = blocked.select(position.alias("n")).agg(F.max("n"))
     assert longest.first()[0] == windows.BLOCK_DAYS + 8
 
 

@@ -21,7 +21,8 @@ def _frame(spark, **columns):
 def test_quartiles_are_exact_although_one_value_dominates(spark):
     values = np.concatenate([np.zeros(700), np.random.default_rng(1).normal(1, 3, 1302)])
     (row,) = rows_of(distributions.describe(_frame(spark, x=values), as_series(["x"])))
-    assert [row["p25"], row["p50"], row["p75"]] == pytest.approx(np.percentile(values, [25, 50, 75]))
+    quartiles = [row["p25"], row["p50"], row["p75"]]
+    assert quartiles == pytest.approx(np.percentile(values, [25, 50, 75]))
     assert [row["mean"], row["std"]] == pytest.approx([values.mean(), values.std(ddof=1)])
 
 
@@ -39,7 +40,7 @@ def test_too_few_values_give_nulls(spark):
 
 @pytest.mark.parametrize("values", [np.arange(1, 152) / 10, [3.0, 3.0]], ids=["on_edges", "equal"])
 def test_histograms_match_numpy(spark, values):
-    bins = distributions.histogram(_frame(spark, x=values), F.col("x"), 50).orderBy("bin_no").collect()
+    bins = sorted(distributions.histogram(_frame(spark, x=values), F.col("x"), 50).collect())
     counts, edges = np.histogram(values, 50)
     assert [row.n for row in bins] == counts.tolist()
     assert [row.lower_edge for row in bins] == pytest.approx(edges[:-1])

@@ -9,6 +9,8 @@ from panelcast.session import shared_folder
 from panelcast.sources.workspace import Workspace, by_month
 from tests.support import day, frame, panel_row
 
+CORES_PER_BUCKET = "panelcast.sources.workspace.CORES_PER_STATION_BUCKET"
+
 
 def _rows(spark, rain_by_day):
     rows = [panel_row("Alder", offset, rain_sum=rain) for offset, rain in rain_by_day.items()]
@@ -19,9 +21,11 @@ def _rain(rows):
     return sorted(((row.date - day(0)).days, row.rain_sum) for row in rows.collect())
 
 
-@pytest.fixture(params=[None, by_month()], ids=["whole", "by_month"])
-def table(request, workspace):
-    return workspace.table("days", request.param)
+@pytest.fixture(params=["whole", "by_month", "by_month_and_station"])
+def table(request, workspace, monkeypatch):
+    if request.param == "by_month_and_station":
+        monkeypatch.setattr(CORES_PER_BUCKET, 1)
+    return workspace.table("days", None if request.param == "whole" else by_month())
 
 
 def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
@@ -69,6 +73,17 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, workspace):
     assert "period=2020-01" in kept
 
 
+def test_on_a_large_cluster_a_late_row_rewrites_one_bucket(spark, workspace, monkeypatch):
+    monkeypatch.setattr(CORES_PER_BUCKET, 1)
+    rows = [panel_row(f"Station {number}", 0) for number in range(40)]
+    table = workspace.table("days", by_month())
+    before = set(table.replace(frame(spark, "daily_weather", rows)).inputFiles())
+    table.upsert(frame(spark, "daily_weather", rows[:1]), KEY)
+    assert len(before) > 4
+    assert len(before - set(table.read().inputFiles())) == 1
+    assert table.read().count() == 40
+
+
 def test_foreign_files_in_the_output_folder_survive(spark, table):
     foreign = Path(table.folder.path, "keep.txt")
     foreign.parent.mkdir(parents=True)
