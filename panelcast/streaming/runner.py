@@ -1,13 +1,16 @@
 """Starting streams so that they resume where they stopped."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.session import small_frame
 from panelcast.sources.workspace import Table, Workspace
 
+log = logging.getLogger(__name__)
+
 
 def run_streams(
     writers: Mapping[str, DataStreamWriter], workspace: Workspace, every: str | None = None
@@ -29,6 +32,14 @@ def run_streams(
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+    dropped = sum(step.numRowsDroppedByWatermark for step in steps)
+    if dropped:
+        log.warning("%d rows came out of order, after their day was published", dropped)
 
 
 def merge_batches(
@@ -45,7 +56,7 @@ def merge_batches(
     the state, and not Spark's state store.
     """
     writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
-    run_streams({table.folder.path.rpartition("/")[2]: writer}, workspace, every)
+    run_streams({table.folder.name: writer}, workspace, every)
     if not table.exists():
         merge(small_frame(workspace.spark, [], stream.schema.toDDL()))
     return table.read()
