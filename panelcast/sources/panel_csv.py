@@ -1,5 +1,7 @@
 """The panel as CSV: a lossless export, and a strict import that explains every refused line."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,45 +65,61 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Spark's CSV reader cannot tell these apart and accepts spellings such as ``1d`` or ``Inf``.
     """
     text = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    split = lines.where(~text.isin("", HEADER)).withColumn("fields", F.transform(fields, _unquote))
-
-    raw = {name: F.get("fields", position) for position, name in enumerate(PANEL_COLUMNS)}
-    typed = split.withColumns({name: _typed(name, field) for name, field in raw.items()})
-
-    open_quote = F.regexp_count(text, F.lit('"')) % 2 == 1
-    unread = [F.col(name).isNull() & ~raw[name].isin(_NULL_NUMBERS) for name in _NUMBER_COLUMNS]
+    field = {name: F.get("fields", position) for position, name in enumerate(PANEL_COLUMNS)}
+    values = {
+        **{name: F.get("numbers", position) for position, name in enumerate(_NUMBER_COLUMNS)},
+        **{name: F.when(field[name] != "", field[name]) for name in _TEXT_COLUMNS},
+        "date": F.col("date"),
+        "weather_code": F.col("weather_code"),
+    }
+    fractional_code = F.isnull("weather_code") & ~field["weather_code"].isin(_NULL_NUMBERS)
     outcome = (
-        F.when(open_quote | (F.size("fields") != len(PANEL_COLUMNS)), "bad_shape")
+        F.when(~F.array_size("fields").eqNullSafe(len(PANEL_COLUMNS)), "bad_shape")
         .when(F.col("date").isNull(), "bad_date")
-        .when(F.col("location").isNull(), "no_location")
-        .when(F.greatest(*unread), "bad_number")
+        .when(values["location"].isNull(), "no_location")
+        .when(F.exists("numbers", F.isnan) | fractional_code, "bad_number")
         .otherwise("ok")
     )
     is_ok = F.col("outcome") == "ok"
-    return typed.withColumn("outcome", outcome).select(
-        *lines.columns,
-        "outcome",
-        *[F.when(is_ok, F.col(name)).alias(name) for name in PANEL_COLUMNS],
+    return (
+        lines.where(~text.isin("", HEADER))
+        .withColumn("fields", _fields(text))
+        .withColumns(
+            {
+                "numbers": F.transform(F.array(*[field[n] for n in _NUMBER_COLUMNS]), _number),
+                "date": F.when(field["date"].rlike(_ISO_DATE), field["date"].try_cast("date")),
+                "weather_code": _whole_number(field["weather_code"]),
+            }
+        )
+        .withColumn("outcome", outcome)
+        .select(
+            *lines.columns, "outcome", *[F.when(is_ok, values[n]).alias(n) for n in PANEL_COLUMNS]
+        )
     )
 
 
+def _fields(text: Column) -> Column:
+    """The unquoted fields of a line; null if a quote is left open."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    all_closed = F.regexp_count(text, F.lit('"')) % 2 == 0
+    plain = F.when(~text.contains('"'), F.split(text, ","))
+    return plain.when(all_closed, F.transform(quoted, _unquote))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _typed(name: str, field: Column) -> Column:
-    """The value of a field, or null if it is empty or not of the column's type."""
-    if name == "date":
-        return F.when(field.rlike(_ISO_DATE), field.try_cast("date"))
-    if name in _TEXT_COLUMNS:
-        return F.when(field != "", field)
+def _number(field: Column) -> Column:
+    """A field's value: null if it spells a missing one, NaN if it is no finite decimal number."""
     number = field.try_cast("double")
-    is_finite = field.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
-    if name != "weather_code":
-        return F.when(is_finite, number)
-    digits = F.regexp_extract(field, _PLAIN_WHOLE, 1)
-    return F.when(digits != "", digits.try_cast("bigint")).when(
-        is_finite & (number % 1 == 0), number.try_cast("bigint")
-    )
+    is_finite = field.rlike(_DECIMAL) & (F.abs(number) < math.inf)
+    return F.when(is_finite, number).when(~field.isin(_NULL_NUMBERS), math.nan)
+
+
+def _whole_number(field: Column) -> Column:
+    """The value of ``61``, ``61.0`` or ``6.1e1``; null for a fraction."""
+    digits, number = F.regexp_extract(field, _PLAIN_WHOLE, 1), field.try_cast("double")
+    exact = F.when(digits != "", digits.try_cast("bigint"))
+    return exact.when(number % 1 == 0, number.try_cast("bigint"))
