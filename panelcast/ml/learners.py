@@ -41,11 +41,15 @@ def _partition_count(n_rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, shared by all learners that fit on them."""
+    """Encoded training rows, shared by all learners that fit on them.
+
+    ``busy_tasks`` is how many tasks one learner should try to keep running on a small set.
+    """
 
     preprocessing: Preprocessing
     examples: DataFrame
     n_rows: int
+    busy_tasks: int = BUSY_TASKS
 
     @classmethod
     def of(cls, train: DataFrame) -> Self:
@@ -187,10 +191,9 @@ class Forest(Learner):
     seed: int = 42
 
     def fit(self, data: TrainingSet) -> list[Member]:
-        n_partitions = _partition_count(data.n_rows)
-        spare = BUSY_TASKS // math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
-        n_groves = max(1, min(self.trees, spare, math.ceil(data.n_rows / MIN_ROWS_PER_GROVE)))
-        n_tasks = math.ceil(n_partitions / n_groves)
+        n_tasks = math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
+        worthwhile = min(self.trees, math.ceil(data.n_rows / MIN_ROWS_PER_GROVE))
+        n_groves = max(1, min(worthwhile, data.busy_tasks // n_tasks))
         examples = data.examples.coalesce(n_tasks)
 
         def grow(numbers: np.ndarray) -> Member:

@@ -1,6 +1,6 @@
 """Named queries. Each takes a session and the folder of input tables and returns a DataFrame.
 
 Queries that store something also take ``output_dir``; without it they write to a new folder
-under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql.py`` states the same results
-in plain DuckDB SQL, which the tests compare with.
+under ``spark.checkpoint.dir``. Where SQL can state a result, ``<module>_sql.py`` beside the
+module does so for DuckDB, and the tests compare the two.
 """
