@@ -100,17 +100,7 @@ def tune_and_select(rows: DataFrame, workspace: Workspace, baselines: ModelStore
         _reload_checked(store, [PRODUCTION], held_out, "test")
 
     concurrently(spark, [release, lambda: _store_analysis(log, results, tuned, best, workspace)])
-
-    stages = [("baseline", spec) for spec in BASELINES] + [("tuned", m.learner) for m in tuned]
-    settings = small_frame(
-        spark,
-        [(spec.kind, stage, spec.describe()) for stage, spec in stages],
-        "model string, stage string, params string",
-    )
-    selected = (F.col("stage") == "tuned") & (F.col("model") == choice.model)
-    return results.join(settings, ["model", "stage"]).select(
-        *RUN, "params", "n_rows", "n_rain", *METRICS, "brier", selected.alias("selected")
-    )
+    return workspace.table("selection/summary").replace(_summary(results, tuned, best))
 
 
 def review_models(rows: DataFrame, workspace: Workspace, store: ModelStore) -> DataFrame:
@@ -151,6 +141,19 @@ def _store_all(
     return dict(zip(tables, written, strict=True))
 
 
+def _summary(results: DataFrame, tuned: Sequence[RainModel], best: RainModel) -> DataFrame:
+    stages = [("baseline", spec) for spec in BASELINES] + [("tuned", m.learner) for m in tuned]
+    settings = small_frame(
+        results.sparkSession,
+        [(spec.kind, stage, spec.describe()) for stage, spec in stages],
+        "model string, stage string, params string",
+    )
+    selected = (F.col("stage") == "tuned") & (F.col("model") == best.learner.kind)
+    return results.join(settings, ["model", "stage"]).select(
+        *RUN, "params", "n_rows", "n_rain", *METRICS, "brier", selected.alias("selected")
+    )
+
+
 def _store_analysis(
     log: DataFrame,
     results: DataFrame,

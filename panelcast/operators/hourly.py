@@ -19,9 +19,9 @@ def daily_summaries() -> list[Column]:
     ]
 
 
-def observed_date() -> Column:
-    """The wall-clock ``date`` of a reading."""
-    return F.col("observed_at").cast("date").alias("date")
+def with_date(readings: DataFrame) -> DataFrame:
+    """Add the wall-clock ``date`` on which each reading was observed."""
+    return readings.withColumn("date", F.col("observed_at").cast("date"))
 
 
 def first_readings(readings: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def first_readings(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, HOUR_KEY, ARRIVAL_ORDER)
 
 
-def summarize_days(hours: DataFrame) -> DataFrame:
-    """One row per station day from one row per station hour. Incomplete days are kept."""
-    by_day = hours.groupBy("location", observed_date())
+def summarize_days(hours: DataFrame, *carried: str) -> DataFrame:
+    """One row per station day from one dated row per station hour. Incomplete days are kept."""
+    by_day = hours.groupBy("location", "date", *carried)
     return by_day.agg(F.count("*").alias("n_hours"), *daily_summaries())
 
 
@@ -42,9 +42,10 @@ def feed_coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
     cardinality sketch and has no error. Readings off the full hour get a mask per offset. The
     station list is joined only to the masks, so a flooding station never reaches the join.
     """
-    since_midnight = F.col("observed_at") - F.col("observed_at").cast("date").cast("timestamp_ntz")
+    since_midnight = F.col("observed_at") - F.col("date").cast("timestamp_ntz")
     past_the_hour = since_midnight - F.hour("observed_at") * F.expr("INTERVAL 1 HOUR")
-    masks = readings.groupBy("location", observed_date(), past_the_hour).agg(
+    dated = with_date(readings)
+    masks = dated.groupBy("location", "date", past_the_hour).agg(
         F.count("*").alias("n_rows"),
         F.expr("bit_count(bit_or(shiftleft(1, hour(observed_at))))").alias("n_hours"),
     )

@@ -1,4 +1,4 @@
-"""Judging the predictions that earlier model runs logged."""
+"""Evaluating the predictions that earlier model runs logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each run by Brier score and by average precision against the no-skill rate."""
+    """Rate each run by Brier score and by average precision against the no-skill rate."""
     return curves.probability_scores(_log(spark, data_dir))
 
 

@@ -45,7 +45,7 @@ def flatten_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the hourly feed to daily humidity and pressure; an hour's first arrival counts."""
     readings = read_table(spark, data_dir, "hourly_readings")
-    return hourly.summarize_days(hourly.first_readings(readings))
+    return hourly.summarize_days(hourly.with_date(hourly.first_readings(readings)))
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

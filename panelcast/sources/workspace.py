@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 PERIOD = "period"
 CORES_PER_STATION_BUCKET = 128
+APPENDS_PER_PERIOD = 32
 _WHOLE_TABLE = "all"
 
 
@@ -117,18 +118,33 @@ class Table:
             kept = self.read(periods).join(keys, keys.columns, "left_anti")
             self._rewrite(periods, kept.unionByName(rows))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the ``rows`` whose key is not stored yet. Stored files stay as they are."""
+    def append(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add ``rows`` without reading the stored ones.
+
+        A period that has gathered many small appends is compacted into what ``resolve`` keeps.
+        """
         if not self.exists():
             self.replace(rows)
             return
         note = self.folder.note()
-        with cached(rows):
-            stored = self.read(self.periods_of(rows))
-            added = self._write(rows.join(stored, list(key), "left_anti"), note["period"])
-        for period, names in added.items():
-            note["folders"].setdefault(period, []).extend(names)
+        folders = note["folders"]
+        for period, names in self._write(rows, note["period"]).items():
+            folders.setdefault(period, []).extend(names)
         self.folder.publish(note)
+        crowded = {period for period, names in folders.items() if len(names) > APPENDS_PER_PERIOD}
+        if crowded:
+            self._rewrite(crowded, resolve(self.read(crowded)))
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the ``rows`` whose key is not stored yet. Doing it twice changes nothing."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        with cached(rows):
+            if periods := self.periods_of(rows):
+                self.append(rows.join(self.read(periods), list(key), "left_anti"))
 
     def superseded(self) -> list[str]:
         """The version folders that the table no longer uses.

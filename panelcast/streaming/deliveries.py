@@ -52,15 +52,16 @@ def _follow(
     workspace: Workspace,
     every: str | None,
 ) -> DataFrame:
-    """Store the latest ``measures`` of each day, then rebuild the derived rows around the batch."""
-    days = workspace.table(f"{name}_inputs", by_month())
+    """Log the ``measures`` of each batch, then rebuild the derived rows around it from the log."""
+    log = workspace.table(f"{name}_log", by_month())
     derived = workspace.table(name, by_month())
+    from_log = derivation._replace(derive=lambda rows: derivation.derive(latest_deliveries(rows)))
 
     def merge(batch: DataFrame) -> None:
         with cached(latest_deliveries(batch)) as changed:
-            days.upsert(changed, KEY, latest_deliveries)
-            nearby = days.read(days.periods_of(derivation.needed_for(changed)))
-            derived.upsert(derivation.recompute(nearby, changed), KEY)
+            log.append(changed, latest_deliveries)
+            nearby = log.read(log.periods_of(derivation.needed_for(changed)))
+            derived.upsert(from_log.recompute(nearby, changed), KEY)
 
     needed = deliveries.select(*KEY, *DELIVERY_ORDER, *measures)
     return merge_batches(needed, merge, derived, workspace, every)

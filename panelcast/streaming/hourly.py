@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from panelcast.operators.hourly import (
     ARRIVAL_ORDER,
     HOUR_KEY,
-    daily_summaries,
     first_readings,
-    observed_date,
     summarize_days,
+    with_date,
 )
 from panelcast.operators.keys import first_per_key
 from panelcast.schema import KEY
@@ -24,18 +23,19 @@ _SECONDS_PER_DAY = 86_400
 def current_days(readings: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep a daily table current, however late or often an hour is sent.
 
-    The reading that counts for each hour is stored, and the days that a batch touches are summed
-    up again from those.
+    Each batch appends its first reading of every hour to a log. The days that it touches are then
+    summed up again from the log, in which a batch that was appended twice does no harm.
     """
-    hours = workspace.table("first_readings", by_day("observed_at"))
+    hours = workspace.table("reading_log", by_day())
     days = workspace.table("daily_readings", by_day())
 
     def merge(batch: DataFrame) -> None:
-        hours.upsert(first_readings(batch), HOUR_KEY, first_readings)
-        with cached(batch.select("location", observed_date()).distinct()) as touched:
-            dates = hours.periods_of(touched.withColumnRenamed("date", "observed_at"))
-            stored = hours.read(dates).withColumn("date", observed_date())
-            days.upsert(summarize_days(stored.join(touched, KEY, "left_semi")), KEY)
+        hours.append(with_date(first_readings(batch)), first_readings)
+        with cached(with_date(batch).select(KEY).distinct()) as touched:
+            logged = hours.read(hours.periods_of(touched)).join(touched, KEY, "left_semi")
+            # Copies are already reduced to one per batch, so a whole day fits into one task.
+            counted = first_per_key(logged.repartition(*KEY), [*KEY, "observed_at"], ARRIVAL_ORDER)
+            days.upsert(summarize_days(counted), KEY)
 
     return merge_batches(readings, merge, days, workspace, every)
 
@@ -62,12 +62,8 @@ def closed_days(readings: DataFrame, workspace: Workspace, every: str | None = N
     on_time = watched.where(F.col("arrived") < closes_at).select(
         *readings.columns, closes_at.alias("closes_at", metadata=event_time)
     )
-    days = (
-        first_per_key(on_time, [*HOUR_KEY, "closes_at"], ARRIVAL_ORDER)
-        .groupBy("location", observed_date(), "closes_at")
-        .agg(F.count("*").alias("n_hours"), *daily_summaries())
-        .drop("closes_at")
-    )
+    counted = first_per_key(on_time, [*HOUR_KEY, "closes_at"], ARRIVAL_ORDER)
+    days = summarize_days(with_date(counted), "closes_at").drop("closes_at")
 
     corrections = workspace.table("corrections", by_day("received_at"))
     late = timed.where(F.col("arrived") >= closes_at).drop("arrived")

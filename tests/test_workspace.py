@@ -84,6 +84,17 @@ def test_on_a_large_cluster_a_late_row_rewrites_one_bucket(spark, workspace, mon
     assert table.read().count() == 40
 
 
+def test_appends_leave_stored_files_alone_until_a_period_is_crowded(spark, workspace, monkeypatch):
+    monkeypatch.setattr("panelcast.sources.workspace.APPENDS_PER_PERIOD", 2)
+    table = workspace.table("days", by_month())
+    before = set(table.replace(_rows(spark, {0: 1.0, 40: 1.0})).inputFiles())
+    table.append(_rows(spark, {0: 1.0}), lambda rows: rows.distinct())
+    assert before < set(table.read().inputFiles())
+    table.append(_rows(spark, {1: 2.0}), lambda rows: rows.distinct())
+    assert len(table.read().inputFiles()) == 2
+    assert _rain(table.read()) == [(0, 1.0), (1, 2.0), (40, 1.0)]
+
+
 def test_foreign_files_in_the_output_folder_survive(spark, table):
     foreign = Path(table.folder.path, "keep.txt")
     foreign.parent.mkdir(parents=True)
