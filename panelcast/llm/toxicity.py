@@ -10,6 +10,7 @@ weights are sparse and never negative: no amount of harmless text can hide an ab
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,6 +44,8 @@ class ToxicitySettings:
 
     Stems are a word's first ``stem_lengths`` letters. Fitting runs ``passes`` times, and each time
     admits the ``features_per_pass`` most promising features and takes ``steps`` gradient steps.
+    Each step hides a share ``dropout`` of a toxic text's features, so that an insult which mostly
+    comes with others must also be enough on its own.
     """
 
     identity_terms: Mapping[str, Sequence[str]] = field(default_factory=lambda: IDENTITY_TERMS)
@@ -52,7 +55,8 @@ class ToxicitySettings:
     bits: int = 22
     l1: float = 0.2
     l2: float = 0.01
-    passes: int = 6
+    dropout: float = 0.5
+    passes: int = 4
     features_per_pass: int = 500
     steps: int = 200
     seed: int = 0
@@ -135,7 +139,7 @@ class _Columns:
     """Some slots of stacked sparse rows, as a matrix with one column per slot."""
 
     def __init__(self, runs: list[SparseRows], slots: np.ndarray):
-        self.n_rows, self._n_columns = 0, len(slots)
+        self.n_rows, self.n_columns = 0, len(slots)
         entries = [np.zeros((3, 0), np.int64)]
         for run in runs:
             kept = np.isin(run.slots, slots)
@@ -144,24 +148,32 @@ class _Columns:
             self.n_rows += run.n_rows
         self._rows, self._columns, self._signs = np.concatenate(entries, axis=1)
 
+    def thinned(self, shares: np.ndarray, random: np.random.Generator) -> "_Columns":
+        """A copy in which each row has lost the given share of its entries, at random."""
+        thinned = copy(self)
+        thinned._signs = self._signs * (random.random(len(self._signs)) >= shares[self._rows])
+        return thinned
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, weights[self._columns] * self._signs, self.n_rows)
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, values[self._rows] * self._signs, self._n_columns)
+        return np.bincount(self._columns, values[self._rows] * self._signs, self.n_columns)
 
 
 def _minimise(
     texts: _Columns, pairs: _Columns, labels: np.ndarray, settings: ToxicitySettings
 ) -> tuple[float, np.ndarray]:
     """Projected Adam on log loss, elastic net and the squared logit change of every pair."""
-    point = np.zeros(1 + len(texts.transposed_times(labels)))
+    random = np.random.default_rng(settings.seed)
+    point = np.zeros(1 + texts.n_columns)
     point[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, settings.steps + 1):
         intercept, weights = point[0], point[1:]
-        errors = sigmoid(intercept + texts.times(weights)) - labels
-        slopes = texts.transposed_times(errors) + settings.l1 + settings.l2 * weights
+        visible = texts.thinned(settings.dropout * labels, random)
+        errors = sigmoid(intercept + visible.times(weights)) - labels
+        slopes = visible.transposed_times(errors) + settings.l1 + settings.l2 * weights
         slopes += settings.pairing * pairs.transposed_times(pairs.times(weights))
         gradient = np.append(errors.sum() + settings.l2 * intercept, slopes)
         mean += 0.2 * (gradient - mean)
@@ -192,8 +204,8 @@ def fit_paired(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
         promise = pull[useful] / np.sqrt(n_texts[useful])
         admitted = useful[np.argsort(-promise, kind="stable")[: settings.features_per_pass]]
         slots = np.union1d(slots, admitted)
-        texts = _Columns(runs, slots)
-        intercept, weights = _minimise(texts, _Columns(pair_runs, slots), sample.labels, settings)
+        texts, pairs = _Columns(runs, slots), _Columns(pair_runs, slots)
+        intercept, weights = _minimise(texts, pairs, sample.labels, settings)
         missed = sample.labels - sigmoid(intercept + texts.times(weights))
         slots, weights = slots[weights > 0], weights[weights > 0]
     return ToxicityModel(settings, intercept, slots, weights)
