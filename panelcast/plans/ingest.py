@@ -33,7 +33,7 @@ def quarantine_responses(
 def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the station years that were asked for and never arrived, to fetch them again."""
     responses = read_table(spark, data_dir, "archive_responses")
-    return archive.unanswered_requests(archive.parse_responses(responses))
+    return archive.unanswered_requests(archive.parse_responses(responses, with_measures=False))
 
 
 def flatten_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ import pytest
 
 from panelcast.errors import DataError
 from panelcast.jobs import collect
+from panelcast.plans import streams
 from panelcast.sources import archive
-from tests.support import by_key, frame, response, rows_of
+from tests.support import by_key, frame, response, rows_of, write_tables
 
 STATIONS = [{"location": "Alder", "region": "North", "latitude": 10.0, "longitude": 60.0}]
 GOOD = {
@@ -34,6 +35,10 @@ VERDICTS = [
     (json.dumps(GOOD).replace('"', "'"), 200, "bad_json"),
     (json.dumps(GOOD).replace("40, 99", "40,, 99"), 200, "bad_json"),
     (json.dumps(GOOD).replace("40", "NaN"), 200, "bad_json"),
+    (json.dumps(GOOD) + '],"x":[1', 200, "bad_json"),
+    (json.dumps(GOOD) + '],"ended":true} junk', 200, "bad_json"),
+    (json.dumps(GOOD) + ',{"reason":"end"}]} junk', 200, "bad_json"),
+    (f"{json.dumps(GOOD)},{json.dumps(GOOD)}", 200, "bad_json"),
     (json.dumps([GOOD]), 200, "bad_json"),
     ({**GOOD, "error": False}, 200, "api_error"),
     ({**GOOD, "error": None}, 200, "api_error"),
@@ -49,13 +54,22 @@ def _collect(spark, workspace, responses):
     return collect.collect_panel(landed, frame(spark, "stations", STATIONS), workspace)
 
 
-def test_each_response_gets_the_first_reason_that_applies(spark):
+@pytest.mark.parametrize("with_measures", [True, False])
+def test_each_response_gets_the_first_reason_that_applies(spark, with_measures):
     responses = [response(n, body, status) for n, (body, status, _) in enumerate(VERDICTS)]
-    parsed = archive.parse_responses(frame(spark, "archive_responses", responses))
+    parsed = archive.parse_responses(frame(spark, "archive_responses", responses), with_measures)
     reasons = dict(parsed.select("response_id", "reason").collect())
     assert reasons == {n: reason for n, (*_, reason) in enumerate(VERDICTS)}
 
 
+def test_the_stream_rejects_the_same_responses(spark, tmp_path, workspace):
+    responses = [response(n, body, status) for n, (body, status, _) in enumerate(VERDICTS)]
+    data_dir = write_tables(tmp_path, archive_responses=responses, stations=STATIONS)
+    streams.stream_collect_panel(spark, data_dir, workspace.root)
+    quarantine = workspace.table("streamed_quarantine").read().select("response_id", "reason")
+    assert dict(quarantine.collect()) == {n: why for n, (*_, why) in enumerate(VERDICTS) if why}
+
+
 def test_days_take_their_hours_from_the_same_response(spark, workspace):
     days = by_key(_collect(spark, workspace, [response(1, GOOD)]), "date")
     first, second = days[dt.date(2020, 1, 1)], days[dt.date(2020, 1, 2)]
