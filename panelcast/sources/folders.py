@@ -7,6 +7,7 @@ earlier result in one step, and readers of that earlier result can finish undist
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -83,7 +84,12 @@ class Folder:
         return self._to_path(self.child(f"{NOTES}/{number:010d}.json"))
 
     def _newest_number(self) -> int:
-        in_order = self._files.globStatus(self._to_path(self.child(f"{NOTES}/*.json")))
-        if not in_order:
-            return 0
-        return int(in_order[len(in_order) - 1].getPath().getName().removesuffix(".json"))
+        """Notes are numbered without gaps, so a few probes find the last of any number of them."""
+
+        def is_absent(number: int) -> bool:
+            return not self._files.exists(self._note_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1

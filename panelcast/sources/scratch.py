@@ -43,6 +43,10 @@ class Scratch:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
+    def new_path(self) -> str:
+        """A place in the folder that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back, which also cuts their lineage."""
-        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written(rows, self.new_path())

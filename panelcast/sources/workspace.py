@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import cached, fresh_folder, parallelism, small_frame
+from panelcast.session import cached, fresh_folder, small_frame
 from panelcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 PERIOD = "period"
-CORES_PER_STATION_BUCKET = 128
+BUCKETS_SETTING = "spark.panelcast.stationBuckets"
 APPENDS_PER_PERIOD = 32
 _WHOLE_TABLE = "all"
+_UPDATE = "_is_update"
 
 
 def by_year(column: str = "date") -> str:
@@ -36,16 +37,15 @@ def by_day(column: str = "date") -> str:
 class Table:
     """A Parquet table whose published note lists the current folders of each period.
 
-    ``period`` is the SQL expression that partitions the table. A merge reads and rewrites only
-    the periods that its rows fall into. A table created on a large cluster also splits each period
-    into buckets of stations, so that one late row does not rewrite its period for all of them.
+    ``period`` is the SQL expression that partitions the table. A merge reads only the periods that
+    its rows fall into, and rewrites only those in which a stored row changes. With ``buckets``, each
+    period is also split by station, so that one revised row does not rewrite it for all of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None, buckets: int = 1):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._period = period
-        buckets = parallelism(spark) // CORES_PER_STATION_BUCKET
         if period and buckets > 1:
             self._period = f"concat({period}, '_', pmod(xxhash64(location), {buckets}))"
 
@@ -54,13 +54,13 @@ class Table:
         return self.folder.published() is not None
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some periods. Later writes leave the result as is."""
+        """The current rows, or those of some periods or buckets; later writes leave them as is."""
         note = self.folder.note()
         schema = StructType.fromJson(note["schema"])
         paths = [
             self.folder.child(name)
             for period, names in note["folders"].items()
-            if periods is None or period in periods
+            if periods is None or period in periods or period.partition("_")[0] in periods
             for name in names
         ]
         if not paths:
@@ -98,25 +98,29 @@ class Table:
         """Insert or update ``rows``, which are unique in ``key``. Doing it twice changes nothing.
 
         A new row replaces the stored one, unless ``resolve`` is given: it gets both and returns
-        the one row per key to keep.
+        the one row per key to keep. Rows that change nothing are not written, and new keys are
+        appended beside the stored files.
         """
         if not self.exists():
             self.replace(rows)
             return
         with cached(rows):
-            periods = self.periods_of(rows)
-            stored = self.read(periods)
+            stored = self.read(self.periods_of(rows))
             winners = rows
             if resolve:
                 winners = resolve(stored.join(rows, list(key), "left_semi").unionByName(rows))
-            self._rewrite(periods, stored.join(rows, list(key), "left_anti").unionByName(winners))
+            whole = F.struct(*stored.columns)
+            compared = winners.join(stored.select(*key, whole.alias("_old")), list(key), "left")
+            changes = compared.where(~whole.eqNullSafe(F.col("_old")))
+            with cached(changes.select(*stored.columns, F.isnotnull("_old").alias(_UPDATE))) as real:
+                self._apply(real, key)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match ``keys`` and put ``rows`` in their place."""
         with cached(keys):
-            periods = self.periods_of(keys)
-            kept = self.read(periods).join(keys, keys.columns, "left_anti")
-            self._rewrite(periods, kept.unionByName(rows))
+            if periods := self.periods_of(keys):
+                kept = self.read(periods).join(keys, keys.columns, "left_anti")
+                self._extend(kept.unionByName(rows), replacing=periods)
 
     def append(
         self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -128,14 +132,7 @@ class Table:
         if not self.exists():
             self.replace(rows)
             return
-        note = self.folder.note()
-        folders = note["folders"]
-        for period, names in self._write(rows, note["period"]).items():
-            folders.setdefault(period, []).extend(names)
-        self.folder.publish(note)
-        crowded = {period for period, names in folders.items() if len(names) > APPENDS_PER_PERIOD}
-        if crowded:
-            self._rewrite(crowded, resolve(self.read(crowded)))
+        self._extend(rows, resolve=resolve)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the ``rows`` whose key is not stored yet. Doing it twice changes nothing."""
@@ -155,12 +152,29 @@ class Table:
         in_use = {name.partition("/")[0] for names in folders for name in names}
         return [self.folder.child(name) for name in self.folder.versions() if name not in in_use]
 
-    def _rewrite(self, periods: set[str], rows: DataFrame) -> None:
-        if not periods:
-            return
+    def _apply(self, changes: DataFrame, key: Sequence[str]) -> None:
+        period = F.expr(self.folder.note()["period"] or f"'{_WHOLE_TABLE}'")
+        has_updates = dict(changes.groupBy(period).agg(F.bool_or(_UPDATE)).collect())
+        if has_updates:
+            revised = {name for name, is_revised in has_updates.items() if is_revised}
+            kept = self.read(revised).join(changes, list(key), "left_anti")
+            self._extend(changes.drop(_UPDATE).unionByName(kept), replacing=revised)
+
+    def _extend(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """In one step, drop the periods ``replacing`` and add ``rows``; then compact if need be."""
         note = self.folder.note()
-        others = {name: kept for name, kept in note["folders"].items() if name not in periods}
-        self.folder.publish({**note, "folders": others | self._write(rows, note["period"])})
+        folders = {name: kept for name, kept in note["folders"].items() if name not in replacing}
+        for period, names in self._write(rows, note["period"]).items():
+            folders.setdefault(period, []).extend(names)
+        self.folder.publish({**note, "folders": folders})
+        crowded = {period for period, names in folders.items() if len(names) > APPENDS_PER_PERIOD}
+        if crowded:
+            self._extend(resolve(self.read(crowded)), replacing=crowded)
 
     def _write(self, rows: DataFrame, period: str | None) -> dict[str, list[str]]:
         version = self.folder.new_version()
@@ -188,9 +202,13 @@ class Workspace:
         """Where the output called ``name`` lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, period: str | None = None) -> Table:
-        """The table called ``name``. ``period`` applies when it is created or replaced."""
-        return Table(self.spark, self.path(name), period)
+    def table(self, name: str, period: str | None = None, buckets: int | None = None) -> Table:
+        """The table called ``name``; ``period`` and ``buckets`` apply when it is made or replaced.
+
+        The jobs leave ``buckets`` to the setting ``spark.panelcast.stationBuckets``, by default 1.
+        """
+        buckets = buckets or int(self.spark.conf.get(BUCKETS_SETTING, "1"))
+        return Table(self.spark, self.path(name), period, buckets)
 
     def report(self, name: str, **figures: object) -> None:
         """Log a few figures about a run and keep them as JSON under ``reports/``."""

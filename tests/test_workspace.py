@@ -1,16 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from panelcast.errors import DataError
+from panelcast.operators.keys import first_per_key
 from panelcast.schema import KEY
 from panelcast.session import shared_folder
+from panelcast.sources.scratch import Scratch, stored
 from panelcast.sources.workspace import Workspace, by_month
 from tests.support import day, frame, panel_row
 
-CORES_PER_BUCKET = "panelcast.sources.workspace.CORES_PER_STATION_BUCKET"
-
 
 def _rows(spark, rain_by_day):
     rows = [panel_row("Alder", offset, rain_sum=rain) for offset, rain in rain_by_day.items()]
@@ -22,10 +23,9 @@ def _rain(rows):
 
 
 @pytest.fixture(params=["whole", "by_month", "by_month_and_station"])
-def table(request, workspace, monkeypatch):
-    if request.param == "by_month_and_station":
-        monkeypatch.setattr(CORES_PER_BUCKET, 1)
-    return workspace.table("days", None if request.param == "whole" else by_month())
+def table(request, workspace):
+    buckets = 8 if request.param == "by_month_and_station" else 1
+    return workspace.table("days", None if request.param == "whole" else by_month(), buckets)
 
 
 def test_replacing_leaves_earlier_readers_undisturbed(spark, table):
@@ -65,25 +65,49 @@ def test_merges_can_be_repeated(spark, table):
     assert _rain(table.read()) == [(0, 1.0), (1, 2.0), (2, 3.0), (70, 2.0)]
 
 
-def test_a_merge_rewrites_only_the_periods_it_touches(spark, workspace):
+def test_a_merge_rewrites_only_the_periods_with_a_revised_row(spark, workspace):
     table = workspace.table("days", by_month())
-    before = set(table.replace(_rows(spark, {0: 1.0, 40: 1.0})).inputFiles())
-    workspace.table("days").upsert(_rows(spark, {41: 2.0}), KEY)
+    before = set(table.replace(_rows(spark, {0: 1.0, 40: 1.0, 41: 1.0})).inputFiles())
+    workspace.table("days").upsert(_rows(spark, {0: 1.0, 1: 2.0, 41: None, 42: 2.0}), KEY)
     (kept,) = before & set(table.read().inputFiles())
     assert "period=2020-01" in kept
+    assert _rain(table.read()) == [(0, 1.0), (1, 2.0), (40, 1.0), (41, None), (42, 2.0)]
+
+
+def test_duplicates_write_nothing_and_new_days_leave_stored_files_alone(spark, table):
+    before = set(table.replace(_rows(spark, {0: 1.0, 1: None})).inputFiles())
+    table.upsert(_rows(spark, {0: 1.0, 1: None}), KEY)
+    table.upsert(_rows(spark, {0: 9.0}), KEY, lambda both: first_per_key(both, KEY, ["rain_sum"]))
+    assert len(table.folder.versions()) == 1
+    table.upsert(_rows(spark, {0: 1.0, 2: 2.0}), KEY)
+    assert before < set(table.read().inputFiles())
+    assert _rain(table.read()) == [(0, 1.0), (1, None), (2, 2.0)]
 
 
-def test_on_a_large_cluster_a_late_row_rewrites_one_bucket(spark, workspace, monkeypatch):
-    monkeypatch.setattr(CORES_PER_BUCKET, 1)
+def test_a_revised_row_rewrites_one_bucket(spark, workspace):
     rows = [panel_row(f"Station {number}", 0) for number in range(40)]
-    table = workspace.table("days", by_month())
+    table = workspace.table("days", by_month(), buckets=8)
     before = set(table.replace(frame(spark, "daily_weather", rows)).inputFiles())
-    table.upsert(frame(spark, "daily_weather", rows[:1]), KEY)
+    table.upsert(frame(spark, "daily_weather", [rows[0] | {"rain_sum": 2.0}]), KEY)
     assert len(before) > 4
     assert len(before - set(table.read().inputFiles())) == 1
     assert table.read().count() == 40
 
 
+def test_the_newest_of_any_number_of_notes_is_found(workspace):
+    for number in range(20):
+        workspace.report("count", number=number)
+        assert workspace.read_report("count") == {"number": number}
+
+
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3))
+        staying = stored(passing)
+    assert not Path(urlparse(passing.inputFiles()[0]).path).exists()
+    assert staying.count() == 3
+
+
 def test_appends_leave_stored_files_alone_until_a_period_is_crowded(spark, workspace, monkeypatch):
     monkeypatch.setattr("panelcast.sources.workspace.APPENDS_PER_PERIOD", 2)
     table = workspace.table("days", by_month())
