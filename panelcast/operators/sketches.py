@@ -5,8 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import parallelism
-
 MAX_SKETCH_SIZE = 65_535
 MERGE_FAN_OUT = 32
 
@@ -16,8 +14,8 @@ def quantile_sketches(
 ) -> DataFrame:
     """One row per group; each of ``columns`` becomes a struct of ``sketch``, ``min`` and ``max``.
 
-    The rank error is about ``1 / size``. Each core folds its whole share of the rows into one
-    sketch per group, and those are merged in two steps, so a hot group overloads no task.
+    The rank error is about ``1 / size``. Each task of the scan folds its rows into one sketch per
+    group, and those are merged in two steps, so a hot group overloads no task.
     """
     size = min(size, MAX_SKETCH_SIZE)
 
@@ -32,7 +30,6 @@ def quantile_sketches(
     ]
     return (
         rows.select(*by, *columns)
-        .coalesce(parallelism(rows.sparkSession))
         .withColumn("_share", F.spark_partition_id() % MERGE_FAN_OUT)
         .groupBy(*by, "_share")
         .agg(*built)

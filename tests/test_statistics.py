@@ -102,3 +102,12 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, tables):
         for name, q in distributions.QUARTILES.items():
             assert (values < row[name]).sum() <= (q + 0.001) * len(values) + 1
             assert (values <= row[name]).sum() >= (q - 0.001) * len(values) - 1
+
+
+def test_a_sketch_keeps_its_error_bound_far_beyond_its_size(spark):
+    n_values = 1_000_000
+    ranks = spark.range(n_values, numPartitions=40).selectExpr(f"double(id * 7919 % {n_values}) x")
+    (row,) = rows_of(distributions.sketched_quartiles(ranks, [], ["x"]))
+    assert (row["n_values"], row["min_value"], row["max_value"]) == (n_values, 0, n_values - 1)
+    for name, q in distributions.QUARTILES.items():
+        assert row[name] == pytest.approx(q * n_values, abs=0.001 * n_values)
