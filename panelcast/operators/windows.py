@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BLOCK_DAYS = 1024
 DAY = "_day"
-_BLOCK = "_block"
+BLOCK = "_block"
 
 
 def _block_of(day: Column) -> Column:
@@ -26,23 +26,34 @@ def in_blocks(panel: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
     """
     day = F.unix_date("date")
     blocks = F.sequence(_block_of(day - ahead), _block_of(day + back))
-    return panel.select("*", day.alias(DAY), F.explode(blocks).alias(_BLOCK))
+    return panel.select("*", day.alias(DAY), F.explode(blocks).alias(BLOCK))
 
 
 def block_window() -> WindowSpec:
     """One block of one station in date order. All uses share a single shuffle and sort."""
-    return Window.partitionBy("location", _BLOCK).orderBy(DAY)
+    return Window.partitionBy("location", BLOCK).orderBy(DAY)
+
+
+def is_own_row() -> Column:
+    """Whether a row belongs to its block, and is not merely lent to it."""
+    return F.col(BLOCK) == _block_of(F.col(DAY))
 
 
 def own_rows(blocked: DataFrame) -> DataFrame:
     """Drop the copies and helper columns that :func:`in_blocks` added."""
-    return blocked.where(F.col(_BLOCK) == _block_of(F.col(DAY))).drop(DAY, _BLOCK)
+    return blocked.where(is_own_row()).drop(DAY, BLOCK)
+
+
+def on_day(value: Column | str, step: int) -> Column:
+    """Within blocks, ``value`` on the next (1) or previous (-1) day; null if that has no row."""
+    window = block_window()
+    is_there = F.lead(DAY, step).over(window) == F.col(DAY) + step
+    return F.when(is_there, F.lead(value, step).over(window))
 
 
 def on_next_day(value: Column | str) -> Column:
     """Within blocks, ``value`` on the next calendar day; null if that day has no row."""
-    window = block_window()
-    return F.when(F.lead(DAY).over(window) == F.col(DAY) + 1, F.lead(value).over(window))
+    return on_day(value, 1)
 
 
 def with_neighbours(
@@ -61,11 +72,11 @@ def with_neighbours(
         F.lag(DAY, reach).over(in_block).isNull() | F.lead(DAY, reach).over(in_block).isNull()
     )
     day = F.unix_date("date")
-    found = panel.withColumns({DAY: day, _BLOCK: _block_of(day)}).withColumns(
+    found = panel.withColumns({DAY: day, BLOCK: _block_of(day)}).withColumns(
         {"_at_edge": at_edge} | {n: F.lead(row, step).over(in_block) for n, step in steps.items()}
     )
     across_blocks = Window.partitionBy("location").orderBy(DAY)
     edges = found.where("_at_edge").withColumns(
         {n: F.coalesce(n, F.lead(row, step).over(across_blocks)) for n, step in steps.items()}
     )
-    return found.where("NOT _at_edge").unionByName(edges).drop(DAY, _BLOCK, "_at_edge")
+    return found.where("NOT _at_edge").unionByName(edges).drop(DAY, BLOCK, "_at_edge")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.explore import explore_panel
-from panelcast.operators import climate, correlation, distributions, exploration
+from panelcast.operators import climate, correlation, distributions, exploration, spells
 from panelcast.operators.features import feature_matrix
 from panelcast.operators.labels import with_label
 from panelcast.schema import LABEL, MAIN_MEASURES
@@ -78,6 +78,11 @@ def wet_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.wet_day_statistics(_panel(spark, data_dir))
 
 
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every station's history into wet and dry spells, never across a gap."""
+    return spells.spells(_panel(spark, data_dir))
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, spread, exact quartiles and range of the main measures."""
     return exploration.measure_statistics(_panel(spark, data_dir))

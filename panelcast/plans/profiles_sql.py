@@ -178,3 +178,21 @@ TARGET_CORRELATION = f"""
     SELECT *, (row_number() OVER (ORDER BY correlation NULLS LAST, measure))::INT AS rank_no
     FROM (SELECT measure, count(x) AS n_rows, {_PEARSON} FROM paired GROUP BY measure)
 """
+
+RAIN_SPELLS = """
+WITH known AS (
+    SELECT location, date, rain_sum, if(rain_sum > 0, 'wet', 'dry') AS kind
+    FROM daily_weather WHERE rain_sum IS NOT NULL
+), numbered AS (
+    SELECT *, date - row_number() OVER (PARTITION BY location, kind ORDER BY date)::INT AS spell
+    FROM known
+), spells AS (
+    SELECT location, min(date) AS start_date, max(date) AS end_date, kind, count(*) AS n_days,
+           sum(rain_sum) AS total_rain, max(rain_sum) AS max_rain
+    FROM numbered GROUP BY location, kind, spell
+)
+SELECT spells.*, earlier.date IS NOT NULL AND later.date IS NOT NULL AS complete
+FROM spells
+LEFT JOIN known earlier ON earlier.location = spells.location AND earlier.date = start_date - 1
+LEFT JOIN known later ON later.location = spells.location AND later.date = end_date + 1
+"""

@@ -161,6 +161,7 @@ TABLES = {
         **_measure_types(["temp_max", "temp_min", "humidity", "pressure", "rain", "rain_3d"]),
         season=StringType(),
         weather_code=LongType(),
+        **_measure_types(["rain_yesterday", "wind"]),
     ),
     "archive_responses": _struct(
         response_id=LongType(),

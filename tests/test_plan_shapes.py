@@ -77,8 +77,11 @@ def test_crowded_scores_are_spread_over_many_ranges(spark):
     assert sizes.agg(F.max("count")).first()[0] < 20_000 / 8
 
 
-def test_many_presets_travel_in_several_packs(spark, tiny_tables, plan_of, monkeypatch):
-    monkeypatch.setattr(scenarios, "PRESETS_PER_PACK", 5)
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(12, True), (11, False)])
+def test_presets_are_broadcast_only_while_they_are_few(
+    spark, tiny_tables, plan_of, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr(scenarios, "MAX_BROADCAST_PRESETS", limit)
     grid = live.scenario_grid(spark, tiny_tables)
-    assert "Join" not in plan_of(grid)
+    assert ("Broadcast" in plan_of(grid)) == is_broadcast
     assert_same_rows(rows_of(grid), run_sql(live_sql.SCENARIO_GRID, tiny_tables))
