@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns
 from panelcast.jobs.collect import export_csv
-from panelcast.jobs.features import (
-    build_matrix,
-    encode_inputs,
-    matrix_table,
-    refresh_matrix,
-    scale_inputs,
-)
-from panelcast.jobs.panel import label_panel, panel_table
+from panelcast.jobs.features import build_matrix, encode_inputs, refresh_matrix, scale_inputs
+from panelcast.jobs.panel import label_panel
 from panelcast.ml.leakage import audit_leakage
 from panelcast.ml.preprocessing import Levels, Preprocessing
-from panelcast.operators import catalog, deliveries, features, splits
+from panelcast.operators import catalog, drift, features, live, splits
 from panelcast.schema import KEY, LAGS, TRAILING
-from panelcast.session import cached, cut_lineage
+from panelcast.session import cached, cut_lineage, union_all
+from panelcast.sources.polls import latest_polls, poll_days
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import Workspace
 
@@ -44,14 +39,9 @@ def refresh_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored matrix, built first if absent, for new, revised and late days."""
-    workspace = Workspace(spark, output_dir)
-    own_panel = panel_table(workspace)
-    panel = own_panel.read() if own_panel.exists() else read_table(spark, data_dir, "daily_weather")
-    if not matrix_table(workspace).exists():
-        matrix_table(workspace).replace(features.feature_matrix(panel))
-    delivered = deliveries.delivered_panel(read_table(spark, data_dir, "daily_deliveries"))
-    with cached(delivered):
-        return refresh_matrix(deliveries.overlay(delivered, panel), delivered, workspace)
+    panel = read_table(spark, data_dir, "daily_weather")
+    delivered = read_table(spark, data_dir, "daily_deliveries")
+    return refresh_matrix(panel, delivered, Workspace(spark, output_dir))
 
 
 def export_matrix_csv(
@@ -139,3 +129,13 @@ def encode_categories(
 def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every slot of the vector that the models read."""
     return Levels.fit(splits.train_rows(splits.model_rows(_matrix(spark, data_dir)))).slot_names()
+
+
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each input of val, test and the live polls has drifted from training."""
+    matrix = cut_lineage(_matrix(spark, data_dir))
+    days = poll_days(latest_polls(read_table(spark, data_dir, "live_polls")))
+    today = cut_lineage(live.model_inputs(days, read_table(spark, data_dir, "stations")))
+    held_out = splits.held_out_rows(matrix).withColumn("period", splits.split_of(F.col("year")))
+    later = union_all([held_out, today.withColumn("period", F.lit("live"))])
+    return drift.input_drift(splits.train_rows(splits.model_rows(matrix)), later)

@@ -3,10 +3,20 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
 from panelcast.jobs import panel as jobs
+from panelcast.operators.features import feature_matrix
 from panelcast.operators.labels import with_label
 from panelcast.operators.validation import validation_report
-from panelcast.plans import features, profiles, quality
-from tests.support import assert_same_rows, by_key, day, delivery, frame, panel_row, rows_of
+from panelcast.plans import features, ingest, profiles, quality
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    day,
+    delivery,
+    frame,
+    panel_row,
+    rows_of,
+    write_tables,
+)
 
 
 def _panel(spark, offsets):
@@ -70,6 +80,31 @@ def test_refreshing_twice_changes_nothing(spark, awkward_tables, workspace):
     assert_same_rows(twice, once)
 
 
+@pytest.mark.parametrize("first_job", ["refresh", "stopped refresh", "upsert"])
+def test_disjoint_batches_give_the_rows_of_a_full_rebuild(spark, tmp_path, workspace, first_job):
+    def landed(name, days):
+        sent = [delivery(n, "Alder", n, rain_sum=n % 3 / 2) for n in days]
+        return write_tables(tmp_path / name, daily_weather=stored, daily_deliveries=sent)
+
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
+
+    days = [panel_row("Alder", n, rain_sum=n % 3 / 2) for n in range(335, 375)]
+    stored = days[:20]
+    features.refresh_feature_matrix(spark, landed("none", []), workspace.root)
+    first, second = landed("first", range(355, 365)), landed("second", range(365, 375))
+    if first_job == "stopped refresh":
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+            patch.setattr("panelcast.sources.workspace.Table.replace_keys", stop)
+            features.refresh_feature_matrix(spark, first, workspace.root)
+    else:
+        job = ingest.upsert_panel if first_job == "upsert" else features.refresh_feature_matrix
+        job(spark, first, workspace.root)
+    refreshed = rows_of(features.refresh_feature_matrix(spark, second, workspace.root))
+    assert len(refreshed) == 32
+    assert_same_rows(refreshed, rows_of(feature_matrix(frame(spark, "daily_weather", days))))
+
+
 def test_the_exploration_stores_what_the_single_queries_return(spark, tiny_tables, workspace):
     sizes = by_key(profiles.explore_panel_report(spark, tiny_tables, workspace.root), "dataset")
     assert len(sizes) == 15
