@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.decisions import DEFAULT_THRESHOLD, decision_columns
+from panelcast.jobs.calibrate import recalibrate
 from panelcast.operators import curves, metrics, mistakes, scores
 from panelcast.schema import KEY
 from panelcast.sources.tables import read_table
+from panelcast.sources.workspace import Workspace
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +102,10 @@ def model_consensus(
 ) -> DataFrame:
     """Show for every station day how far the tuned models agree on rain."""
     return scores.consensus(_tuned_log(spark, data_dir), threshold)
+
+
+def calibrate_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recalibrate each run and choose its threshold on val, then apply both to all its rows."""
+    return recalibrate(_log(spark, data_dir), Workspace(spark, output_dir))
