@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.schema import TABLES
 from panelcast.sources.folders import Folder
 
+BATCH_BYTES = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -19,12 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream an input table's files, oldest first; a batch is ``batch_bytes`` of them, or one."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

@@ -1,6 +1,8 @@
 """Daily humidity and pressure from the hourly feed: kept current, or published once."""
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.hourly import (
@@ -13,11 +15,17 @@ from panelcast.operators.hourly import (
 from panelcast.operators.keys import first_per_key
 from panelcast.schema import KEY
 from panelcast.session import cached
+from panelcast.sources.folders import Folder
 from panelcast.sources.workspace import Workspace, by_day
-from panelcast.streaming.runner import merge_batches, run_streams
+from panelcast.streaming.runner import merge_batches, turns
 
 DAYS_UNTIL_CLOSED = 2
-_SECONDS_PER_DAY = 86_400
+
+
+def _days_of(logged: DataFrame) -> DataFrame:
+    # Copies are already reduced to one per batch, so a whole day fits into one task.
+    counted = first_per_key(logged.repartition(*KEY), [*KEY, "observed_at"], ARRIVAL_ORDER)
+    return summarize_days(counted)
 
 
 def current_days(readings: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
@@ -33,48 +41,71 @@ def current_days(readings: DataFrame, workspace: Workspace, every: str | None =
         hours.append(with_date(first_readings(batch)), first_readings)
         with cached(with_date(batch).select(KEY).distinct()) as touched:
             logged = hours.read(hours.periods_of(touched)).join(touched, KEY, "left_semi")
-            # Copies are already reduced to one per batch, so a whole day fits into one task.
-            counted = first_per_key(logged.repartition(*KEY), [*KEY, "observed_at"], ARRIVAL_ORDER)
-            days.upsert(summarize_days(counted), KEY)
+            days.upsert(_days_of(logged), KEY)
 
     return merge_batches(readings, merge, days, workspace, every)
 
 
-def _midnight(wall_clock: str, days_later: int = 0) -> Column:
-    """The start of a wall-clock day as an instant, whatever the session's time zone is."""
-    day = F.unix_date(F.col(wall_clock).cast("date")).cast("long") + days_later
-    return F.timestamp_seconds(day * _SECONDS_PER_DAY)
+class _DayCloser:
+    """The stored state of :func:`closed_days`. Each step can be repeated after a stop.
+
+    The note in ``calendar`` holds the day of the latest arrival and the dates with staged readings
+    that are not published yet.
+    """
+
+    def __init__(self, workspace: Workspace):
+        self.staged = workspace.table("on_time_readings", by_day())
+        self.days = workspace.table("closed_days", by_day())
+        self.corrections = workspace.table("corrections", by_day("received_at"))
+        self.calendar = Folder(workspace.spark, workspace.path("open_days"))
+
+    def stage(self, batch: DataFrame) -> None:
+        """Log a batch's on-time readings under their day, and divert the others."""
+        dated, arrival_day = with_date(batch), F.col("received_at").cast("date")
+        on_time = F.datediff(arrival_day, "date") < DAYS_UNTIL_CLOSED
+        on_time_dates = F.collect_set(F.when(on_time, F.col("date")))
+        today, dates = dated.agg(F.max(arrival_day), on_time_dates).first()
+        note = self.calendar.published() or {"today": str(dt.date.min), "open": []}
+        today = max(note["today"], str(today or dt.date.min))
+        self.calendar.publish({"today": today, "open": sorted({*note["open"], *map(str, dates)})})
+
+        firsts = first_readings(dated.where(on_time))
+        diverted = dated.where(~on_time).distinct()
+        if self.days.exists():
+            diverted = diverted.unionByName(self._missed(firsts))
+        # Diverting comes first: once logged, a reading no longer looks missed.
+        self.corrections.append_new(diverted.drop("date"), ["reading_id"])
+        self.staged.append(firsts, first_readings)
+
+    def close(self) -> None:
+        """Publish the staged station days whose closing time the arrivals have reached."""
+        note = self.calendar.note()
+        today = dt.date.fromisoformat(note["today"])
+        ages = {date: (today - dt.date.fromisoformat(date)).days for date in note["open"]}
+        due = {date for date, age in ages.items() if age >= DAYS_UNTIL_CLOSED}
+        self.days.append_new(_days_of(self.staged.read(due)), KEY)
+        self.calendar.publish({**note, "open": sorted(ages.keys() - due)})
+
+    def _missed(self, firsts: DataFrame) -> DataFrame:
+        """The on-time readings that would have counted, had their day not been published."""
+        periods = self.days.periods_of(firsts)
+        arrival = F.struct(*ARRIVAL_ORDER)
+        counted = self.staged.read(periods).groupBy(HOUR_KEY).agg(F.min(arrival).alias("counted"))
+        published = firsts.join(self.days.read(periods), KEY, "left_semi")
+        compared = published.join(counted, HOUR_KEY, "left")
+        return compared.where(F.isnull("counted") | (arrival < F.col("counted"))).drop("counted")
 
 
 def closed_days(readings: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
-    """Append each station day once, at 00:00 two days later, from a feed in order of arrival.
+    """Append each station day once, when arrivals reach 00:00 two days later.
 
-    A reading received after its day has closed goes to the ``corrections`` table instead. The
-    state holds only the hours of days that are still open.
+    All that has landed is first staged by day, batch by batch, and days close only after that. So
+    the order of files and rows in a backlog does not matter, and no state is held in memory. A
+    reading received after its day's closing time goes to the ``corrections`` table instead, and so
+    does one that was received in time but landed only after its station day was published.
     """
-    closes_at = _midnight("observed_at", DAYS_UNTIL_CLOSED)
-    timed = readings.withColumn("arrived", _midnight("received_at"))
-    watched = timed.withWatermark("arrived", "0 seconds")
-
-    # Arrivals move the watermark, but a day is due by its closing time. Handing the event-time
-    # mark on to that column makes Spark emit and forget a day once arrivals have reached it.
-    event_time = watched.schema["arrived"].metadata
-    on_time = watched.where(F.col("arrived") < closes_at).select(
-        *readings.columns, closes_at.alias("closes_at", metadata=event_time)
-    )
-    counted = first_per_key(on_time, [*HOUR_KEY, "closes_at"], ARRIVAL_ORDER)
-    days = summarize_days(with_date(counted), "closes_at").drop("closes_at")
-
-    corrections = workspace.table("corrections", by_day("received_at"))
-    late = timed.where(F.col("arrived") >= closes_at).drop("arrived")
-
-    def divert(batch: DataFrame, _: int) -> None:
-        corrections.append_new(batch.distinct(), ["reading_id"])
-
-    path = workspace.path("closed_days")
-    writers = {
-        "closed_days": days.writeStream.outputMode("append").format("parquet").option("path", path),
-        "corrections": late.writeStream.foreachBatch(divert),
-    }
-    run_streams(writers, workspace, every)
-    return workspace.spark.read.schema(days.schema).parquet(path)
+    closer = _DayCloser(workspace)
+    for _ in turns(workspace.spark, every):
+        merge_batches(readings, closer.stage, closer.staged, workspace)
+        closer.close()
+    return closer.days.read()

@@ -1,45 +1,21 @@
 """Starting streams so that they resume where they stopped."""
 
-import logging
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import small_frame
 from panelcast.sources.workspace import Table, Workspace
 
-log = logging.getLogger(__name__)
 
-
-def run_streams(
-    writers: Mapping[str, DataStreamWriter], workspace: Workspace, every: str | None = None
-) -> None:
-    """Run streams with their progress kept in the workspace, by name.
-
-    They catch up with what has landed and end. With an interval in ``every``, such as
-    ``"1 minute"``, they run until stopped. If one fails, the others are stopped too.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
-    try:
-        for name, writer in writers.items():
-            checkpointed = writer.option("checkpointLocation", workspace.path(f"progress/{name}"))
-            queries.append(checkpointed.trigger(**trigger).start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-            _warn_of_dropped_rows(query)
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    steps = [step for batch in query.recentProgress for step in batch.stateOperators]
-    dropped = sum(step.numRowsDroppedByWatermark for step in steps)
-    if dropped:
-        log.warning("%d rows came out of order, after their day was published", dropped)
+def turns(spark: SparkSession, every: str | None) -> Iterator[None]:
+    """Yield once; with an interval such as ``"1 minute"``, again after each such pause."""
+    yield
+    while every:
+        (pause,) = spark.sql(f"SELECT INTERVAL {every}").first()
+        time.sleep(pause.total_seconds())
+        yield
 
 
 def merge_batches(
@@ -51,12 +27,23 @@ def merge_batches(
 ) -> DataFrame:
     """Feed each micro-batch to ``merge``, which updates ``table``. Returns the table at the end.
 
+    The stream catches up with what has landed and ends. With an interval in ``every``, such as
+    ``"1 minute"``, it runs until stopped. Its progress is kept in the workspace.
+
     After a stop Spark hands over the last batch again, so merging it twice must change nothing.
     Rows may be years late here, which no watermark could cover; that is why the table itself is
     the state, and not Spark's state store.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
-    run_streams({table.folder.name: writer}, workspace, every)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
+        .option("checkpointLocation", workspace.path(f"progress/{table.folder.name}"))
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not table.exists():
         merge(small_frame(workspace.spark, [], stream.schema.toDDL()))
     return table.read()
