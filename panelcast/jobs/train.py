@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from panelcast.errors import DataError
 from panelcast.ml.learners import BASELINES, FOREST_GRID, LOGISTIC_GRID, Boosting, Learner
 from panelcast.ml.model import RainModel, top_features
-from panelcast.ml.store import PRODUCTION, ModelStore, tuned_name
+from panelcast.ml.store import PRODUCTION, SCORE_TOLERANCE, ModelStore, tuned_name
 from panelcast.ml.tuning import Trial, best_trial, cross_validate
 from panelcast.operators import curves, metrics, mistakes
 from panelcast.operators.metrics import CONFUSION, METRICS
 from panelcast.operators.splits import held_out_rows, require_ordered_splits, train_rows
-from panelcast.schema import KEY, RUN
+from panelcast.schema import RUN
 from panelcast.session import concurrently, cut_lineage, small_frame, union_all
 from panelcast.sources.workspace import Workspace
 
-SCORE_TOLERANCE = 1e-12
-
 
 def models_of(workspace: Workspace) -> ModelStore:
     """The workspace's own models."""
@@ -48,7 +46,9 @@ def train_baselines(rows: DataFrame, workspace: Workspace, store: ModelStore) ->
     return stored["baseline/metrics"].drop("stage", "brier")
 
 
-def tune(rows: DataFrame, learners: Sequence[Learner], workspace: Workspace) -> list[Trial]:
+def tune(
+    rows: DataFrame, learners: Sequence[Learner], workspace: Workspace, store: ModelStore
+) -> list[Trial]:
     """Cross-validate on the training years, then refit and save the best setting of each kind."""
     trials = cross_validate(train_rows(rows), learners)
     winners = []
@@ -60,32 +60,34 @@ def tune(rows: DataFrame, learners: Sequence[Learner], workspace: Workspace) ->
             best=winners[-1].describe(),
             mean_auc={trial.learner.describe(): trial.mean_auc for trial in of_kind},
         )
-    models_of(workspace).train({tuned_name(winner): winner for winner in winners}, rows)
+    store.train({tuned_name(winner): winner for winner in winners}, rows)
     return trials
 
 
-def tune_and_select(rows: DataFrame, workspace: Workspace, baselines: ModelStore) -> DataFrame:
+def tune_and_select(rows: DataFrame, workspace: Workspace, store: ModelStore) -> DataFrame:
     """Tune, compare with the baselines, and save the model with the best val ROC area.
 
-    Boosting is not tuned; its baseline enters the comparison unchanged. Returns the metrics of
-    every model, stage and split.
+    Boosting is not tuned; its baseline enters the comparison unchanged. Baselines that were saved
+    earlier are scored anew, as the panel may have grown. Returns the metrics of every model, stage
+    and split.
     """
-    spark, store = workspace.spark, models_of(workspace)
+    spark = workspace.spark
     tuned_names = [tuned_name(learner) for learner in BASELINES]
     require_ordered_splits(rows)
     held_out = held_out_rows(rows)
     baseline_names, _ = concurrently(
         spark,
         [
-            lambda: baselines.ensure({spec.name: spec for spec in BASELINES}, lambda: rows),
-            lambda: tune(rows, [*FOREST_GRID, *LOGISTIC_GRID], workspace),
+            lambda: store.ensure(BASELINES, lambda: rows),
+            lambda: tune(rows, [*FOREST_GRID, *LOGISTIC_GRID], workspace, store),
         ],
     )
-    store.save(tuned_name(Boosting()), baselines.load(Boosting().name), held_out)
+    baselines, baseline_log = _reload_and_score(store, baseline_names, held_out)
+    store.save(tuned_name(Boosting()), baselines[BASELINES.index(Boosting())], held_out)
     tuned = _reload_checked(store, tuned_names, held_out, "val")
 
     log = union_all(
-        [baselines.prediction_log(name, "baseline") for name in baseline_names]
+        [baseline_log.withColumn("stage", F.lit("baseline"))]
         + [store.prediction_log(name, "tuned") for name in tuned_names]
     )
     results = workspace.table("selection/metrics").replace(metrics.run_metrics(log))
@@ -103,24 +105,27 @@ def tune_and_select(rows: DataFrame, workspace: Workspace, baselines: ModelStore
     return workspace.table("selection/summary").replace(_summary(results, tuned, best))
 
 
-def review_models(rows: DataFrame, workspace: Workspace, store: ModelStore) -> DataFrame:
-    """Evaluate the saved tuned models as loaded, and count scores that storage has changed."""
-    names = store.tuned_names(lambda: rows)
+def review_models(
+    rows: DataFrame, workspace: Workspace, store: ModelStore, grid_winners: bool = False
+) -> DataFrame:
+    """Evaluate three saved models as loaded, and count scores that storage has changed.
+
+    The metrics are those of today's ``rows``. Scores are compared on the inputs that were saved
+    with each model, so days that were added or revised since do not count as changes.
+    """
+    names = store.one_of_each_kind(lambda: rows, grid_winners)
     models, log = _reload_and_score(store, names, held_out_rows(rows))
     boosting = next(model for model in models if model.learner.kind == Boosting.kind)
-    before = union_all(store.prediction_log(name, "saved") for name in names).select(
-        "model", *KEY, F.col("prob").alias("prob_before")
-    )
-    unchanged = F.abs(F.col("prob") - F.col("prob_before")) <= SCORE_TOLERANCE
-    changes = (
-        log.join(before, ["model", *KEY], "left")
-        .groupBy(RUN)
-        .agg((F.count("*") - F.count_if(unchanged)).alias("changed_scores"))
-    )
+    changes = union_all(map(store.changed_scores, names, models))
+
+    def measured() -> DataFrame:
+        compared = metrics.run_metrics(log).join(changes, ["model", "split"], "left")
+        return compared.fillna(0, "changed_scores")
+
     stored = _store_all(
         workspace,
         {
-            "saved_models/metrics": lambda: metrics.run_metrics(log).join(changes, RUN),
+            "saved_models/metrics": measured,
             "saved_models/test_roc_points": lambda: curves.roc_curves(log.where("split = 'test'")),
             "saved_models/top_features": lambda: boosting.top_features(15),
         },

@@ -1,68 +1,64 @@
 """The three classifiers. A learner is a set of settings that knows how to fit itself.
 
-Fitting gives a list of Spark ML pipelines, the *members*. Each writes a ``probability`` column,
-and their weighted mean is the model's chance of rain.
+Fitting gives one Spark ML pipeline, the same at every size of data. It writes a ``probability``
+column whose second entry is the chance of rain.
 """
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, Self
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.feature import PCA, ElementwiseProduct, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
 from panelcast.ml.preprocessing import FEATURES, Preprocessing
-from panelcast.schema import KEY, LABEL, MODEL_INPUTS
-from panelcast.session import concurrently, cut_lineage
+from panelcast.schema import KEY, LABEL, MODEL_INPUTS, NUMERIC_INPUTS
+from panelcast.session import cached, concurrently
 
 PROBABILITY = "probability"
+MIN_VARIANCE_SHARE = 1e-12
 
 # Learners make many passes, so a task should get enough rows to be worth starting. Partitions
 # fill up to the lower figure until there are eight, and from then on to the higher one.
 MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 250_000
+MIN_TASKS = 2
 BUSY_TASKS = 8
-MIN_ROWS_PER_GROVE = 4_000
 
 
 def _partition_count(n_rows: int) -> int:
     busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), BUSY_TASKS)
-    return max(busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    return max(MIN_TASKS, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, shared by all learners that fit on them.
-
-    ``busy_tasks`` is how many tasks one learner should try to keep running on a small set.
-    """
+    """Encoded training rows, shared by all learners that fit on them."""
 
     preprocessing: Preprocessing
     examples: DataFrame
     n_rows: int
-    busy_tasks: int = BUSY_TASKS
 
     @classmethod
     def of(cls, train: DataFrame) -> Self:
-        """Fit the preprocessing on ``train`` and encode it.
+        """Fit the preprocessing on ``train``, a stored table or a checkpoint, and encode it.
 
         The layout of the examples depends on the rows alone, not on the cluster or the input
-        order, so seeded learners repeat their result. It is checkpointed, so a lost executor
-        costs one read and not the feature pipeline.
+        order, so seeded learners repeat their result, also after an executor is lost.
         """
-        n_rows, n_rain = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        sizes = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1))
+        steps = [sizes.first, lambda: Preprocessing.fit(train)]
+        (n_rows, n_rain), preprocessing = concurrently(train.sparkSession, steps)
         if not 0 < n_rain < n_rows:
             raise DataError(f"training needs rainy and dry days; {n_rain} of {n_rows} are rainy")
-        preprocessing = Preprocessing.fit(train)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         examples = (
             preprocessing.with_vectors(train.select("date", LABEL, *MODEL_INPUTS))
@@ -70,14 +66,7 @@ class TrainingSet:
             .sortWithinPartitions(KEY)
             .select(FEATURES, F.col(LABEL).cast("double").alias("label", metadata=two_classes))
         )
-        return cls(preprocessing, cut_lineage(examples), n_rows)
-
-
-class Member(NamedTuple):
-    """One fitted pipeline and its share of the model's vote."""
-
-    weight: float
-    pipeline: PipelineModel
+        return cls(preprocessing, examples, n_rows)
 
 
 @dataclass(frozen=True)
@@ -87,13 +76,16 @@ class Learner(ABC):
     kind: ClassVar[str]
 
     @abstractmethod
-    def fit(self, data: TrainingSet) -> list[Member]:
+    def fit(self, data: TrainingSet) -> PipelineModel:
         """Fit on all examples."""
 
-    def importances(self, members: list[Member]) -> np.ndarray:
-        """Each slot's share of the impurity reduction."""
-        shares = sum(m.weight * m.pipeline.stages[-1].featureImportances.toArray() for m in members)
-        return shares / (shares.sum() or 1.0)
+    @abstractmethod
+    def importances(self, fitted: PipelineModel) -> np.ndarray:
+        """How much each slot matters."""
+
+    def sample_bound(self) -> tuple[int, int] | None:
+        """The most rows and stations to train on, if there is a limit."""
+        return None
 
     def describe(self) -> str:
         """The settings in words."""
@@ -107,82 +99,78 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimizes ``c`` times the summed log loss plus half the squared weights.
+    """Minimizes ``c`` times the summed log loss plus half the squared weights, by L-BFGS.
 
-    The intercept is not penalized. Lags and windows are nearly collinear, so L-BFGS needs about a
-    hundred passes over the data where Newton's method needs under ten. Newton's method is used
-    while its square matrix of all inputs stays small, and L-BFGS for wider networks.
+    The intercept is not penalized. Lags and windows are nearly collinear, which slows L-BFGS down,
+    so the numeric inputs are first turned onto their principal axes. A rotation changes neither the
+    penalty nor the minimum.
     """
 
     kind: ClassVar[str] = "logistic"
-    newton_max_width: ClassVar[int] = 2048
 
     c: float = 1.0
     max_iterations: int = 1000
 
-    def fit(self, data: TrainingSet) -> list[Member]:
-        narrow = data.preprocessing.levels.width <= self.newton_max_width
-        return [Member(1.0, self._fit_newton(data) if narrow else self._fit_lbfgs(data))]
-
-    def _fit_lbfgs(self, data: TrainingSet) -> PipelineModel:
-        estimator = LogisticRegression(
-            regParam=1 / (self.c * data.n_rows),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=1e-7,
-        )
-        return PipelineModel([estimator.fit(data.examples)])
-
-    def _fit_newton(self, data: TrainingSet) -> PipelineModel:
-        # This estimator rescales its own penalty at every step, so the penalty is given as data:
-        # a row with label 1/2 and a small value v in one slot costs (v * weight)**2 / 8. The
-        # intercept becomes a last slot that holds 1 in real rows and has no such row.
-        width, small = data.preprocessing.levels.width, 1e-3
-        add_intercept = [
-            SQLTransformer(statement="SELECT *, 1D AS one FROM __THIS__"),
-            VectorSizeHint(inputCol=FEATURES, size=width, handleInvalid="optimistic"),
-            VectorAssembler(inputCols=[FEATURES, "one"], outputCol="design"),
+    def fit(self, data: TrainingSet) -> PipelineModel:
+        numeric = list(range(len(NUMERIC_INPUTS)))
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="_numeric", indices=numeric)
+        rotation = PCA(k=len(numeric), inputCol="_numeric", outputCol="_rotated")
+        axes = rotation.fit(slicer.transform(data.examples))
+        # The solver divides each input by its deviation, which would blow up mere rounding noise.
+        varies = axes.explainedVariance.toArray() > MIN_VARIANCE_SHARE
+        is_level = np.arange(data.preprocessing.levels.width) >= len(numeric)
+        stages = [
+            slicer,
+            axes,
+            ElementwiseProduct(scalingVec=1.0 * varies, inputCol="_rotated", outputCol="_varying"),
+            ElementwiseProduct(scalingVec=1.0 * is_level, inputCol=FEATURES, outputCol="_levels"),
+            VectorAssembler(inputCols=["_levels", "_varying"], outputCol="_design"),
+            LogisticRegression(
+                featuresCol="_design",
+                regParam=1 / (self.c * data.n_rows),
+                standardization=False,
+                maxIter=self.max_iterations,
+                tol=1e-6,
+            ),
         ]
-        observed = PipelineModel(add_intercept).transform(data.examples)
-        one_slot = F.expr(f"transform(sequence(0, {width}), slot -> if(slot = id, {small}D, 0D))")
-        penalty = data.examples.sparkSession.range(0, width, numPartitions=1).select(
-            array_to_vector(one_slot), F.lit(0.5), F.lit(4 / (self.c * small**2))
-        )
-        rows = observed.select("design", "label", F.col("one").alias("weight")).union(penalty)
-        estimator = GeneralizedLinearRegression(
-            family="binomial",
-            featuresCol="design",
-            weightCol="weight",
-            predictionCol=PROBABILITY,
-            fitIntercept=False,
-            maxIter=self.max_iterations,
-            tol=1e-3,
-        )
-        return PipelineModel([*add_intercept, estimator.fit(cut_lineage(rows))])
+        return Pipeline(stages=stages).fit(data.examples)
 
     @staticmethod
-    def coefficients(members: list[Member]) -> tuple[np.ndarray, float]:
-        """The signed weight of each slot, and the intercept."""
-        fitted = members[0].pipeline.stages[-1]
-        weights = fitted.coefficients.toArray()
-        if isinstance(fitted, GeneralizedLinearRegressionModel):
-            return weights[:-1], float(weights[-1])
-        return weights, fitted.intercept
-
-    def importances(self, members: list[Member]) -> np.ndarray:
+    def coefficients(fitted: PipelineModel) -> tuple[np.ndarray, float]:
+        """The signed weight of each slot, turned back to the inputs, and the intercept."""
+        _, axes, *_, regression = fitted.stages
+        weights, rotated = np.split(regression.coefficients.toArray(), [-len(NUMERIC_INPUTS)])
+        numeric = axes.pc.toArray() @ rotated
+        return np.append(numeric, weights[len(numeric) :]), regression.intercept
+
+    def importances(self, fitted: PipelineModel) -> np.ndarray:
         """The absolute weight of each slot."""
-        return np.abs(self.coefficients(members)[0])
+        return np.abs(self.coefficients(fitted)[0])
 
 
-@dataclass(frozen=True)
-class Forest(Learner):
-    """A random forest on bootstrap samples that tries the square root of the inputs per node.
+@dataclass(frozen=True, kw_only=True)
+class TreeLearner(Learner):
+    """Spark ML's trees hold a dense row per example, with a slot for every station.
 
-    Every task shuffles one histogram per open node, so deep trees want few, large tasks. Where
-    that would leave cores idle, the trees are grown as several groves side by side, each on all
-    rows and with seeds of its own. Trees are independent, so the groves are the same forest.
+    Their memory is therefore rows times stations, and both are bounded. Beyond a bound, they train
+    on a sample picked by hash, with scaling and levels fitted on it; every row is still scored.
     """
 
+    max_training_rows: int = 2_000_000
+    max_training_stations: int = 2_000
+
+    def sample_bound(self) -> tuple[int, int]:
+        return self.max_training_rows, self.max_training_stations
+
+    def importances(self, fitted: PipelineModel) -> np.ndarray:
+        """Each slot's share of the impurity reduction."""
+        return fitted.stages[-1].featureImportances.toArray()
+
+
+@dataclass(frozen=True)
+class Forest(TreeLearner):
+    """A random forest on bootstrap samples that tries the square root of the inputs per node."""
+
     kind: ClassVar[str] = "forest"
 
     trees: int = 100
@@ -190,31 +178,21 @@ class Forest(Learner):
     min_leaf: int = 5
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> list[Member]:
-        n_tasks = math.ceil(data.n_rows / MAX_ROWS_PER_TASK)
-        worthwhile = min(self.trees, math.ceil(data.n_rows / MIN_ROWS_PER_GROVE))
-        n_groves = max(1, min(worthwhile, data.busy_tasks // n_tasks))
-        examples = data.examples.coalesce(n_tasks)
-
-        def grow(numbers: np.ndarray) -> Member:
-            estimator = RandomForestClassifier(
-                numTrees=len(numbers),
-                maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_leaf,
-                featureSubsetStrategy="sqrt",
-                bootstrap=True,
-                # Spark seeds a task with seed + task number, so groves keep that far apart.
-                seed=self.seed + int(numbers[0]) * n_tasks,
-                cacheNodeIds=True,
-            )
-            return Member(len(numbers) / self.trees, PipelineModel([estimator.fit(examples)]))
-
-        groves = np.array_split(np.arange(self.trees), n_groves)
-        return concurrently(examples.sparkSession, [partial(grow, grove) for grove in groves])
+    def fit(self, data: TrainingSet) -> PipelineModel:
+        estimator = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy="sqrt",
+            bootstrap=True,
+            seed=self.seed,
+            cacheNodeIds=True,
+        )
+        return PipelineModel([estimator.fit(data.examples)])
 
 
 @dataclass(frozen=True)
-class Boosting(Learner):
+class Boosting(TreeLearner):
     """Gradient-boosted trees with log loss, each tree on a share of the rows."""
 
     kind: ClassVar[str] = "boosting"
@@ -225,7 +203,7 @@ class Boosting(Learner):
     subsample: float = 0.8
     seed: int = 42
 
-    def fit(self, data: TrainingSet) -> list[Member]:
+    def fit(self, data: TrainingSet) -> PipelineModel:
         estimator = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -233,16 +211,45 @@ class Boosting(Learner):
             subsamplingRate=self.subsample,
             seed=self.seed,
         )
-        return [Member(1.0, PipelineModel([estimator.fit(data.examples)]))]
+        return PipelineModel([estimator.fit(data.examples)])
+
+
+def bounded_sample(train: DataFrame, max_rows: int, max_stations: int) -> DataFrame:
+    """The stations, and of them the days, with the lowest hashes; ``train`` itself if it fits."""
+    for key, bound in ((["location"], max_stations), (KEY, max_rows)):
+        turns = train.select(F.xxhash64(*key).alias("turn"))
+        turns = turns if key == KEY else turns.distinct()
+        if turns.count() > bound:
+            (last,) = turns.orderBy("turn").limit(bound).agg(F.max("turn")).first()
+            train = train.where(F.xxhash64(*key) <= last)
+    return train
+
+
+@contextmanager
+def training_sets(
+    train: DataFrame, learners: Iterable[Learner]
+) -> Iterator[dict[Learner, TrainingSet]]:
+    """Each learner's examples, cached for a ``with`` block. Equal rows are encoded only once."""
+    bounds = {learner: learner.sample_bound() for learner in learners}
+    samples = {bound: bounded_sample(train, *bound) for bound in set(bounds.values()) if bound}
+    with ExitStack() as stack:
+        encoded, sets = {}, {}
+        for learner, bound in bounds.items():
+            rows = samples.get(bound, train)
+            if rows not in encoded:
+                encoded[rows] = TrainingSet.of(rows)
+                stack.enter_context(cached(encoded[rows].examples)).count()
+            sets[learner] = encoded[rows]
+        yield sets
 
 
 KINDS = {learner.kind: learner for learner in (Logistic, Forest, Boosting)}
 
 BASELINES = [Logistic(), Forest(), Boosting()]
 
-# What stands in for the tuned models and the production model until a tuning run has saved its own.
-DEFAULT_TUNED = [Logistic(), Forest(max_depth=20, min_leaf=8), Boosting()]
-DEFAULT_PRODUCTION = Boosting()
+# The settings at which a model of each kind serves forecasts.
+SERVING = {spec.kind: spec for spec in (Logistic(), Forest(max_depth=20, min_leaf=8), Boosting())}
+DEFAULT_MODEL = Boosting.kind
 
 # The settings that tuning tries. On a tie the earlier one wins.
 LOGISTIC_GRID = [Logistic(c=c) for c in (0.1, 1.0, 10.0)]

@@ -19,7 +19,6 @@ from panelcast.ml.learners import (
     PROBABILITY,
     Learner,
     Logistic,
-    Member,
     TrainingSet,
 )
 from panelcast.ml.preprocessing import Preprocessing
@@ -35,15 +34,15 @@ class RainModel:
 
     learner: Learner
     preprocessing: Preprocessing
-    members: list[Member]
+    pipeline: PipelineModel
     fit_seconds: float
 
     @classmethod
     def fit(cls, learner: Learner, data: TrainingSet) -> Self:
         """Fit ``learner`` and note how long that took."""
         started = time.perf_counter()
-        members = learner.fit(data)
-        return cls(learner, data.preprocessing, members, time.perf_counter() - started)
+        pipeline = learner.fit(data)
+        return cls(learner, data.preprocessing, pipeline, time.perf_counter() - started)
 
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the chance of rain; null where an input is. Unseen stations and codes are scored."""
@@ -53,25 +52,17 @@ class RainModel:
 
     def score_encoded(self, encoded: DataFrame, column: str = "prob") -> DataFrame:
         """Add the chance of rain to rows that this model's preprocessing has already encoded."""
-        carried = encoded.columns
-        scored = encoded.withColumn(column, F.lit(0.0))
-        for weight, pipeline in self.members:
-            voted = pipeline.transform(scored)
-            vote = F.col(PROBABILITY)
-            if dict(voted.dtypes)[PROBABILITY] == "vector":
-                vote = vector_to_array(vote)[1]
-            total = F.least(F.col(column) + weight * vote, F.lit(1.0))
-            scored = voted.withColumn(column, total).drop(*set(voted.columns) - {*carried, column})
-        return scored
-
-    def predictions(self, rows: DataFrame) -> DataFrame:
-        """Score labelled rows into the columns of a prediction log."""
+        chance = F.least(vector_to_array(F.col(PROBABILITY))[1], F.lit(1.0))
+        return self.pipeline.transform(encoded).select(*encoded.columns, chance.alias(column))
+
+    def predictions(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Score labelled rows into the columns of a prediction log, followed by ``keep``."""
         scored = self.score(in_scoring_tasks(rows))
-        return scored.select(*KEY, "split", F.col(LABEL).alias("y_true"), "prob")
+        return scored.select(*KEY, "split", F.col(LABEL).alias("y_true"), "prob", *keep)
 
     def coefficients(self) -> DataFrame:
         """A logistic model's signed ``coefficient`` per ``feature``, the intercept included."""
-        weights, intercept = Logistic.coefficients(self.members)
+        weights, intercept = Logistic.coefficients(self.pipeline)
         named = self._by_feature(weights, "coefficient")
         last = small_frame(self._spark, [("intercept", intercept)], named.schema.toDDL())
         return named.unionByName(last)
@@ -79,7 +70,7 @@ class RainModel:
     def top_features(self, top: int) -> DataFrame:
         """The ``top`` encoded inputs by ``importance``, ties by name."""
         order = [F.desc("importance"), F.asc("feature")]
-        importances = self._by_feature(self.learner.importances(self.members), "importance")
+        importances = self._by_feature(self.learner.importances(self.pipeline), "importance")
         return (
             importances.orderBy(order)
             .limit(top)
@@ -95,16 +86,14 @@ class RainModel:
         """Write the model and its preprocessing to a new folder."""
         folder = Folder(self._spark, path)
         writes = [
-            partial(member.pipeline.save, folder.child(f"member-{number}"))
-            for number, member in enumerate(self.members)
+            partial(self.pipeline.save, folder.child("pipeline")),
+            partial(self.preprocessing.save, folder.child("preprocessing")),
         ]
-        writes.append(partial(self.preprocessing.save, folder.child("preprocessing")))
         concurrently(self._spark, writes)
         folder.publish(
             {
                 "kind": self.learner.kind,
                 "settings": asdict(self.learner),
-                "weights": [member.weight for member in self.members],
                 "fit_seconds": self.fit_seconds,
             }
         )
@@ -114,12 +103,10 @@ class RainModel:
         """Read what :meth:`write` wrote."""
         folder = Folder(spark, path)
         note = folder.note()
-        paths = [folder.child(f"member-{number}") for number in range(len(note["weights"]))]
-        pipelines = concurrently(spark, [partial(PipelineModel.load, path) for path in paths])
         return cls(
             learner=KINDS[note["kind"]](**note["settings"]),
             preprocessing=Preprocessing.load(spark, folder.child("preprocessing")),
-            members=list(map(Member, note["weights"], pipelines)),
+            pipeline=PipelineModel.load(folder.child("pipeline")),
             fit_seconds=note["fit_seconds"],
         )
 

@@ -1,22 +1,26 @@
-"""A folder of saved models, each kept with the held-out scores it gave before it was saved."""
+"""A folder of saved models, each kept with held-out inputs and the scores it gave them."""
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
-from panelcast.ml.learners import DEFAULT_PRODUCTION, DEFAULT_TUNED, Learner, TrainingSet
-from panelcast.ml.model import RainModel
+from panelcast.ml.learners import SERVING, Learner, training_sets
+from panelcast.ml.model import RainModel, in_scoring_tasks
 from panelcast.operators.keys import fingerprint
 from panelcast.operators.scores import with_valid_prob
 from panelcast.operators.splits import held_out_rows, require_ordered_splits, train_rows
-from panelcast.schema import KEY
+from panelcast.schema import KEY, MODEL_INPUTS
 from panelcast.session import concurrently
 from panelcast.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 PRODUCTION = "production"
+SCORE_TOLERANCE = 1e-12
 _SCORE_COLUMNS = "location string, date date, split string, y_true int, prob double"
 
 ModelRows = Callable[[], DataFrame]
@@ -51,16 +55,27 @@ class ModelStore:
         kind = self._folder(name).note()["kind"]
         return self.scores(name).withColumns({"model": F.lit(kind), "stage": F.lit(stage)})
 
+    def changed_scores(self, name: str, loaded: RainModel) -> DataFrame:
+        """Per ``model`` and ``split``, the saved inputs that ``loaded`` now scores differently."""
+        saved = self.spark.read.parquet(f"{self._current(name)}/scores")
+        unchanged = F.abs(F.col("prob_now") - F.col("prob")) <= SCORE_TOLERANCE
+        return (
+            loaded.score(in_scoring_tasks(saved), "prob_now")
+            .groupBy(F.lit(loaded.learner.kind).alias("model"), "split")
+            .agg((F.count("*") - F.count_if(unchanged)).alias("changed_scores"))
+        )
+
     def save(self, name: str, model: RainModel, held_out: DataFrame) -> None:
         """Save a model, but only if it gives every held-out row exactly one probability."""
         folder = self._folder(name)
         version = folder.new_version()
         scores_path = folder.child(f"{version}/scores")
+        inputs = [column for column in MODEL_INPUTS if column not in KEY]
         *_, expected = concurrently(
             self.spark,
             [
                 lambda: model.write(folder.child(f"{version}/model")),
-                lambda: model.predictions(held_out).write.parquet(scores_path),
+                lambda: model.predictions(held_out, inputs).write.parquet(scores_path),
                 lambda: fingerprint(held_out, KEY),
             ],
         )
@@ -72,40 +87,43 @@ class ModelStore:
     def train(self, learners: Mapping[str, Learner], rows: DataFrame) -> dict[str, RainModel]:
         """Fit the learners side by side on the train split of ``rows`` and save them by name."""
         require_ordered_splits(rows)
-        data = TrainingSet.of(train_rows(rows))
+        with training_sets(train_rows(rows), learners.values()) as sets:
 
-        def fit_and_save(name: str) -> RainModel:
-            model = RainModel.fit(learners[name], data)
-            self.save(name, model, held_out_rows(rows))
-            return model
+            def fit_and_save(name: str) -> RainModel:
+                model = RainModel.fit(learners[name], sets[learners[name]])
+                self.save(name, model, held_out_rows(rows))
+                return model
 
-        models = concurrently(self.spark, [partial(fit_and_save, name) for name in learners])
+            models = concurrently(self.spark, [partial(fit_and_save, name) for name in learners])
         return dict(zip(learners, models, strict=True))
 
-    def ensure(self, wanted: Mapping[str, Learner], rows: ModelRows) -> list[str]:
-        """The saved model for each wanted name, or else one with the learner's settings.
-
-        Those that exist under neither name are trained first. Returns the names to load.
-        """
-        found = {name if self.has(name) else spec.name: spec for name, spec in wanted.items()}
-        absent = {name: learner for name, learner in found.items() if not self.has(name)}
+    def ensure(self, learners: Iterable[Learner], rows: ModelRows) -> list[str]:
+        """The names of the models with these settings; those that are absent are trained first."""
+        wanted = {learner.name: learner for learner in learners}
+        absent = {name: learner for name, learner in wanted.items() if not self.has(name)}
         if absent:
             self.train(absent, rows())
-        return list(found)
+        return list(wanted)
 
-    def tuned_names(self, rows: ModelRows) -> list[str]:
-        """The names of the three tuned models, training stand-ins for any that are absent."""
-        return self.ensure({tuned_name(learner): learner for learner in DEFAULT_TUNED}, rows)
+    def one_of_each_kind(self, rows: ModelRows, grid_winners: bool = False) -> list[str]:
+        """The names of the three models at their serving settings, or as tuning last chose them."""
+        if grid_winners:
+            return [tuned_name(learner) for learner in SERVING.values()]
+        return self.ensure(SERVING.values(), rows)
 
-    def tuned(self, rows: ModelRows) -> list[RainModel]:
-        """Load the three tuned models."""
-        loads = [partial(self.load, name) for name in self.tuned_names(rows)]
-        return concurrently(self.spark, loads)
+    def serving(self, model: str, rows: ModelRows) -> RainModel:
+        """Load the model that a caller asks for, whatever else has been trained here.
 
-    def production(self, rows: ModelRows) -> RainModel:
-        """Load the production model, training its stand-in first if there is none."""
-        (name,) = self.ensure({PRODUCTION: DEFAULT_PRODUCTION}, rows)
-        return self.load(name)
+        A kind of model means its serving settings, and is trained first if absent. ``production``
+        and ``tuned-<kind>`` mean what a tuning run has saved.
+        """
+        choices = [*SERVING, PRODUCTION, *map(tuned_name, SERVING.values())]
+        if model not in choices:
+            raise ValueError(f"the model must be one of {choices}, not {model!r}")
+        (name,) = self.ensure([SERVING[model]], rows) if model in SERVING else [model]
+        loaded = self.load(name)
+        log.info("serving %s: %s (%s)", model, loaded.learner.kind, loaded.learner.describe())
+        return loaded
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

@@ -93,3 +93,17 @@ def with_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     folds_from_end = F.expr("(n_rows - row_no) DIV nullif(_size, 0)")
     fold = F.greatest(n_folds - folds_from_end, F.lit(0)).cast("int")
     return numbered.withColumn("fold", fold).drop("n_rows", "_size")
+
+
+def fold_column(train: DataFrame, n_folds: int = N_FOLDS) -> Column:
+    """The ``fold`` of :func:`with_folds` as a comparison with each fold's first key.
+
+    Only the keys are ranked, so wide rows get their fold without being shuffled or stored.
+    """
+    key = F.struct("date", "location")
+    keys = with_folds(train.select("date", "location"), n_folds).where(F.col("fold") > 0)
+    fold = F.lit(0)
+    for number, first in sorted(keys.groupBy("fold").agg(F.min(key)).collect()):
+        start = F.struct(F.lit(first.date).alias("date"), F.lit(first.location).alias("location"))
+        fold = F.when(key >= start, number).otherwise(fold)
+    return fold

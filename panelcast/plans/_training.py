@@ -1,5 +1,7 @@
 """Where the named queries find their training rows and their saved models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.train import models_of
@@ -7,7 +9,7 @@ from panelcast.ml.model import RainModel
 from panelcast.ml.store import ModelStore
 from panelcast.operators.features import feature_matrix
 from panelcast.operators.splits import model_rows
-from panelcast.session import application_folder, cut_lineage
+from panelcast.session import application_folder, concurrently, cut_lineage
 from panelcast.sources.tables import read_table, table_state
 from panelcast.sources.workspace import Workspace
 
@@ -25,12 +27,18 @@ def model_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> M
     return ModelStore(spark, application_folder(spark, f"models-{panel_state}"))
 
 
-def production_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> RainModel:
-    """The saved production model, trained first if absent."""
+def serving_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None, model: str
+) -> RainModel:
+    """The saved model of the caller's choice; see :meth:`ModelStore.serving`."""
     store = model_store(spark, data_dir, output_dir)
-    return store.production(lambda: training_rows(spark, data_dir))
+    return store.serving(model, lambda: training_rows(spark, data_dir))
 
 
-def tuned_models(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[RainModel]:
-    """The three saved tuned models, trained first if absent."""
-    return model_store(spark, data_dir, output_dir).tuned(lambda: training_rows(spark, data_dir))
+def three_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None, grid_winners: bool
+) -> list[RainModel]:
+    """One saved model of each kind; see :meth:`ModelStore.one_of_each_kind`."""
+    store = model_store(spark, data_dir, output_dir)
+    names = store.one_of_each_kind(lambda: training_rows(spark, data_dir), grid_winners)
+    return concurrently(spark, [partial(store.load, name) for name in names])

@@ -1,71 +1,94 @@
 """The streaming jobs. Each reads the files that have landed and returns its table at the end.
 
+A backlog is read in micro-batches of about ``batch_bytes`` of files, so a failure costs one batch.
 Called again with the same ``output_dir``, a job reads only the files that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.decisions import DEFAULT_THRESHOLD
-from panelcast.plans._training import production_model
-from panelcast.sources.tables import read_table, stream_table
+from panelcast.functions.decisions import DEFAULT_THRESHOLD, require_selectable
+from panelcast.ml.learners import DEFAULT_MODEL
+from panelcast.plans._training import serving_model
+from panelcast.sources.tables import BATCH_BYTES, read_table, stream_table
 from panelcast.sources.workspace import Workspace
 from panelcast.streaming import deliveries, hourly, live, responses
 
 
 def stream_collect_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the daily panel up to date as archive responses land."""
-    landed = stream_table(spark, data_dir, "archive_responses")
+    landed = stream_table(spark, data_dir, "archive_responses", batch_bytes)
     stations = read_table(spark, data_dir, "stations")
     return responses.collect_panel(landed, stations, Workspace(spark, output_dir))
 
 
 def stream_hourly_to_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily humidity and pressure current, taking in late and re-sent hours."""
-    readings = stream_table(spark, data_dir, "hourly_readings")
+    readings = stream_table(spark, data_dir, "hourly_readings", batch_bytes)
     return hourly.current_days(readings, Workspace(spark, output_dir))
 
 
 def stream_closed_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Publish each station day once, when it closes, and divert late readings to corrections."""
-    readings = stream_table(spark, data_dir, "hourly_readings")
+    readings = stream_table(spark, data_dir, "hourly_readings", batch_bytes)
     return hourly.closed_days(readings, Workspace(spark, output_dir))
 
 
 def stream_dedup_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep one row per station day, the first delivered."""
-    delivered = stream_table(spark, data_dir, "daily_deliveries")
+    delivered = stream_table(spark, data_dir, "daily_deliveries", batch_bytes)
     return deliveries.first_rows(delivered, Workspace(spark, output_dir))
 
 
 def stream_next_day_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Label each delivered day as soon as its next day arrives, and correct it on revision."""
-    delivered = stream_table(spark, data_dir, "daily_deliveries")
+    delivered = stream_table(spark, data_dir, "daily_deliveries", batch_bytes)
     return deliveries.labels(delivered, Workspace(spark, output_dir))
 
 
 def stream_trailing_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Maintain lags and trailing windows as days arrive, late and revised ones included."""
-    delivered = stream_table(spark, data_dir, "daily_deliveries")
+    delivered = stream_table(spark, data_dir, "daily_deliveries", batch_bytes)
     return deliveries.history(delivered, Workspace(spark, output_dir))
 
 
 def stream_live_panel_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Fold overlapping live polls into one row per station day, the freshest poll winning."""
-    polls = stream_table(spark, data_dir, "live_polls")
+    polls = stream_table(spark, data_dir, "live_polls", batch_bytes)
     return live.live_panel(polls, Workspace(spark, output_dir))
 
 
@@ -74,9 +97,28 @@ def stream_live_forecasts(
     data_dir: str,
     output_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
+    model: str = DEFAULT_MODEL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score every live poll as it arrives and log its decision and advisory exactly once."""
-    polls = stream_table(spark, data_dir, "live_polls")
+    require_selectable(threshold)
+    polls = stream_table(spark, data_dir, "live_polls", batch_bytes)
+    stations = read_table(spark, data_dir, "stations")
+    served = serving_model(spark, data_dir, output_dir, model)
+    return live.forecast_log(polls, stations, served, Workspace(spark, output_dir), threshold)
+
+
+def stream_verify_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    model: str = DEFAULT_MODEL,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Judge every live forecast by the rain that later polls report, and again on revision."""
+    require_selectable(threshold)
+    polls = stream_table(spark, data_dir, "live_polls", batch_bytes)
     stations = read_table(spark, data_dir, "stations")
-    model = production_model(spark, data_dir, output_dir)
-    return live.forecast_log(polls, stations, model, Workspace(spark, output_dir), threshold)
+    served = serving_model(spark, data_dir, output_dir, model)
+    return live.verified_forecasts(polls, stations, served, Workspace(spark, output_dir), threshold)

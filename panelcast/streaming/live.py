@@ -1,12 +1,14 @@
-"""Following the stream of live polls: the freshest view of each day, and a forecast log."""
+"""Following the stream of live polls: the freshest view of each day, forecasts and their fate."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.functions.decisions import DEFAULT_THRESHOLD
 from panelcast.ml.forecasts import poll_forecasts
 from panelcast.ml.model import RainModel
 from panelcast.operators.keys import last_per_key
 from panelcast.schema import HOURLY_SUMMARIES, KEY, LIVE_MEASURES
+from panelcast.session import cached
 from panelcast.sources.polls import POLL_ORDER, poll_days, unusable_polls, usable_polls
 from panelcast.sources.workspace import Workspace, by_day
 from panelcast.streaming.runner import merge_batches
@@ -42,8 +44,68 @@ def forecast_log(
 ) -> DataFrame:
     """Append one forecast per poll. A poll that is read again is not logged again."""
     log = workspace.table("forecast_log", by_day("fetched_at"))
+    workspace.report("forecast_log", model=model.learner.name, threshold=threshold)
 
     def merge(batch: DataFrame) -> None:
         log.append_new(poll_forecasts(batch, stations, model, threshold), ["poll_id"])
 
     return merge_batches(polls, merge, log, workspace, every).drop("fetched_at")
+
+
+def _observations(polls: DataFrame) -> DataFrame:
+    """Per station day, the freshest rain that was reported after the day had ended."""
+    days = poll_days(usable_polls(polls)).select(*KEY, *POLL_ORDER, "rain_sum")
+    is_over = F.col("fetched_at").cast("date") > F.col("date")
+    return _freshest(days.where(is_over & F.isnotnull("rain_sum")))
+
+
+def _judged(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    observed = observations.select(
+        "location",
+        F.col("date").alias("forecast_date"),
+        F.col("poll_id").alias("observed_poll_id"),
+        F.col("rain_sum").alias("observed_rain"),
+        (F.col("rain_sum") > 0).cast("int").alias("y_true"),
+    )
+    right, flagged = F.col("predicted") == F.col("y_true"), F.col("predicted") == 1
+    result = F.concat(F.when(right, "T").when(~right, "F"), F.when(flagged, "P").otherwise("N"))
+    return forecasts.join(observed, ["location", "forecast_date"], "left").select(
+        *forecasts.columns,
+        *observed.columns[2:],
+        F.coalesce(result, F.lit("pending")).alias("result"),
+    )
+
+
+def verified_forecasts(
+    polls: DataFrame,
+    stations: DataFrame,
+    model: RainModel,
+    workspace: Workspace,
+    threshold: float = DEFAULT_THRESHOLD,
+    every: str | None = None,
+) -> DataFrame:
+    """Store each poll's forecast at once, and its ``result`` when the day's rain is reported.
+
+    A batch judges its own forecasts and the stored ones for the days it reports on. So it does not
+    matter whether a forecast or its observation is read first, or how often the day is revised.
+    """
+    observed = workspace.table("observed_rain", by_day())
+    verified = workspace.table("verified_forecasts", by_day("forecast_date"))
+    workspace.report("verified_forecasts", model=model.learner.name, threshold=threshold)
+    columns = ["poll_id", "location", "forecast_date", "prob", "predicted"]
+
+    def merge(batch: DataFrame) -> None:
+        issued = poll_forecasts(batch, stations, model, threshold)
+        affected = issued.where(F.col("outcome") == "ok").select(columns)
+        with cached(_observations(batch)) as reports:
+            observed.upsert(reports, KEY, _freshest)
+            if verified.exists():
+                days = reports.select("location", F.col("date").alias("forecast_date"))
+                earlier = verified.read(verified.periods_of(days)).join(days, days.columns, "semi")
+                new = affected.join(earlier, "poll_id", "left_anti")
+                affected = earlier.select(columns).unionByName(new)
+            with cached(affected):
+                periods = observed.periods_of(affected.withColumnRenamed("forecast_date", "date"))
+                verified.upsert(_judged(affected, observed.read(periods)), ["poll_id"])
+
+    return merge_batches(polls, merge, verified, workspace, every)

@@ -22,14 +22,20 @@ def spark():
     return session
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {scale}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,13 +4,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
-from panelcast.ml import learners, preprocessing
-from panelcast.ml.learners import Boosting, Forest, Logistic, TrainingSet
+from panelcast.ml import preprocessing
+from panelcast.ml.learners import Boosting, Forest, Logistic, TrainingSet, training_sets
 from panelcast.ml.model import RainModel
 from panelcast.ml.preprocessing import Preprocessing, Scaling
 from panelcast.ml.tuning import FoldResult, Trial, best_trial, cross_validate
 from panelcast.operators.features import feature_matrix
-from panelcast.operators.splits import model_rows, train_rows
+from panelcast.operators.splits import fold_column, model_rows, train_rows, with_folds
 from panelcast.schema import KEY, LABEL
 from panelcast.session import cut_lineage
 from panelcast.sources.tables import read_table
@@ -25,7 +25,8 @@ def rows(spark, awkward_tables):
 
 @pytest.fixture(scope="module")
 def data(rows):
-    return TrainingSet.of(train_rows(rows))
+    with training_sets(train_rows(rows), [Logistic()]) as sets:
+        yield sets[Logistic()]
 
 
 @pytest.fixture(scope="module")
@@ -61,11 +62,8 @@ def test_without_training_rows_nothing_is_scaled_or_encoded(rows):
         TrainingSet.of(nothing)
 
 
-@pytest.mark.parametrize(("c", "newton_max_width"), [(0.1, 2048), (10.0, 2048), (1.0, 0)])
-def test_both_logistic_solvers_reach_the_minimum(
-    data, rows, table, monkeypatch, c, newton_max_width
-):
-    monkeypatch.setattr(Logistic, "newton_max_width", newton_max_width)
+@pytest.mark.parametrize("c", [0.1, 1.0, 10.0])
+def test_the_logistic_solver_reaches_the_minimum(data, rows, table, c):
     model = RainModel.fit(Logistic(c=c), data)
 
     train = table[table["year"] <= 2022]
@@ -79,18 +77,34 @@ def test_both_logistic_solvers_reach_the_minimum(
     np.testing.assert_allclose(_probs(model, rows), expected, atol=1e-9)
 
 
-def test_groves_add_up_to_one_forest_of_distinct_trees(data, rows, monkeypatch):
-    monkeypatch.setattr(learners, "MIN_ROWS_PER_GROVE", data.n_rows // 3 + 1)
+def test_a_forest_is_the_mean_of_distinct_trees_grown_over_several_tasks(data, rows):
     model = RainModel.fit(Forest(trees=7, max_depth=3), data)
-    trees = [tree for member in model.members for tree in member.pipeline.stages[0].trees]
-    assert len(model.members) == 3
-    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 7
+    (forest,) = model.pipeline.stages
+    assert data.examples.select(F.spark_partition_id()).distinct().count() > 1
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 7
 
     first = rows.orderBy("date", "location").limit(1)
     vector = data.preprocessing.with_vectors(first).first().features
-    votes = [tree.predictProbability(vector)[1] for tree in trees]
+    votes = [tree.predictProbability(vector)[1] for tree in forest.trees]
     assert _probs(model, first) == pytest.approx([np.mean(votes)])
-    assert model.learner.importances(model.members).sum() == pytest.approx(1)
+    assert model.learner.importances(model.pipeline).sum() == pytest.approx(1)
+
+
+def test_trees_train_within_their_bounds_and_still_score_every_row(data, rows):
+    bounded = Boosting(trees=2, max_training_rows=60, max_training_stations=2)
+    with training_sets(train_rows(rows).repartition(3), [bounded, Forest(), Logistic()]) as sets:
+        assert sets[Forest()] is sets[Logistic()]
+        assert (sets[bounded].n_rows, sets[Forest()].n_rows) == (60, data.n_rows)
+        assert sets[bounded].preprocessing.levels.sizes["location"] <= 1
+        probs = _probs(RainModel.fit(bounded, sets[bounded]), rows)
+    assert len(probs) == rows.count() and None not in probs
+    with training_sets(train_rows(rows), [bounded]) as again:
+        np.testing.assert_allclose(_probs(RainModel.fit(bounded, again[bounded]), rows), probs)
+
+
+def test_folds_by_comparison_are_the_folds_by_rank(rows):
+    ranked = with_folds(train_rows(rows))
+    assert ranked.where(F.col("fold") != fold_column(train_rows(rows))).isEmpty()
 
 
 @pytest.mark.parametrize("learner", [Forest(trees=3, max_depth=3), Boosting(trees=3)], ids=str)
