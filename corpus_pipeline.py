@@ -44,9 +44,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows that share an id, null included, go together; a text without words matches nothing.
     """
-    index = build_index(docs, fresh_folder(spark))
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs, find_matches(index, benchmark, settings.BENCHMARK_WINDOW))
+    with Scratch(spark) as scratch:
+        index = build_index(docs, scratch.new_path())
+        return drop_contaminated(docs, find_matches(index, benchmark, settings.BENCHMARK_WINDOW))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
