@@ -5,14 +5,18 @@ Three kinds are reported on their looks alone: ``assign`` (a value given to a na
 kind is reported only after ``key_structures`` has confirmed what the candidate decodes to.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
+from panelcast.llm.arrays import offsets_of, ranges
 from panelcast.llm.key_structures import decode_base64, is_login, private_key, token_kind
 from panelcast.llm.tasks import text_function
 
@@ -48,12 +52,10 @@ _LINE_BREAK = r"(?:\r?\n[ \t]*|(?:\\r)?\\n)"
 _BASE64_LINE = r"[A-Za-z0-9+/_-]{40,}"
 _BASE64_BLOCK = rf"{_BASE64_LINE}(?:{_LINE_BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}"
 _HEX_BLOCK = rf"[0-9A-Fa-f]{{32,}}(?:{_LINE_BREAK}[0-9A-Fa-f]+)*"
-_TOKEN = r"e[yw][A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]*){0,4}"
+# A token's header is a JSON object, and these are the encodings of its first characters.
+_TOKEN = re.compile(r"e(?:y[AIJ]|w[0ko])[A-Za-z0-9_-]{8,}(?:\.[A-Za-z0-9_-]*){2,4}")
 _BASIC_LOGIN = r"[Bb]asic +([A-Za-z0-9+/]{8,}={0,2})"
 
-# How an encoded DER sequence or OpenSSH key can begin.
-_BASE64_KEY_START = re.compile(r"M[B-I]|b3BlbnNzaC1rZXktdjEA")
-_HEX_KEY_START = re.compile(r"30[1-8]")
 # Room for a 16,384-bit RSA key in hexadecimal.
 MAX_KEY_CHARACTERS = 20_000
 
@@ -65,15 +67,11 @@ def _pattern_findings(text: str, kind: str) -> Iterator[Finding]:
             yield Finding(kind, *found.span())
 
 
-def _unwrapped(block: re.Match) -> tuple[str, list[int]]:
+def _unwrapped(block: re.Match) -> tuple[str, np.ndarray]:
     """A block without its line breaks, and where in the text each remaining character stands."""
     pieces = re.split(f"({_LINE_BREAK})", block[0])
-    places, start = [], block.start()
-    for number, piece in enumerate(pieces):
-        if number % 2 == 0:
-            places += range(start, start + len(piece))
-        start += len(piece)
-    return "".join(pieces[::2]), places
+    lengths = np.array([len(piece) for piece in pieces])
+    return "".join(pieces[::2]), ranges(block.start() + offsets_of(lengths)[::2], lengths[::2])
 
 
 def _decode_hex(digits: str) -> bytes:
@@ -85,38 +83,42 @@ def _decode_whole_base64(digits: str) -> bytes:
     return decode_base64(bare[:-1] if len(bare) % 4 == 1 else bare)
 
 
-def _encoded_keys(text, block_pattern, key_start, decode, bits_per_digit) -> Iterator[Finding]:
+class KeyEncoding(NamedTuple):
+    """How a block of such digits looks, how a key in it can begin, and how it is decoded."""
+
+    block: str
+    key_start: re.Pattern
+    decode: Callable[[str], bytes]
+    bits_per_digit: int
+
+
+_BASE64 = KeyEncoding(_BASE64_BLOCK, re.compile("M[B-I]|b3BlbnNzaC1r"), _decode_whole_base64, 6)
+_HEX = KeyEncoding(_HEX_BLOCK, re.compile("30[1-8]"), _decode_hex, 4)
+
+
+def _encoded_keys(text: str, encoding: KeyEncoding) -> Iterator[Finding]:
     """Try each place in a block where a key could begin; the key's own length gives its end."""
-    for block in re.finditer(block_pattern, text):
+    for block in re.finditer(encoding.block, text):
         digits, places = _unwrapped(block)
-        start = 0
-        while opening := key_start.search(digits, start):
-            start = opening.start()
-            key = private_key(decode(digits[start : start + MAX_KEY_CHARACTERS]))
-            end = start + 1
-            if key:
+        end = 0
+        while opening := encoding.key_start.search(digits, end):
+            start, end = opening.start(), opening.start() + 1
+            if key := private_key(encoding.decode(digits[start : start + MAX_KEY_CHARACTERS])):
                 kind, n_bytes = key
-                end = start - (-8 * n_bytes // bits_per_digit)
+                end = start + math.ceil(8 * n_bytes / encoding.bits_per_digit)
                 while digits[end : end + 1] == "=":
                     end += 1
-                yield Finding(kind, places[start], places[end - 1] + 1)
-            start = end
-
-
-def _base64_keys(text: str) -> Iterator[Finding]:
-    return _encoded_keys(text, _BASE64_BLOCK, _BASE64_KEY_START, _decode_whole_base64, 6)
-
-
-def _hex_keys(text: str) -> Iterator[Finding]:
-    return _encoded_keys(text, _HEX_BLOCK, _HEX_KEY_START, _decode_hex, 4)
+                yield Finding(kind, int(places[start]), int(places[end - 1]) + 1)
 
 
 def _tokens(text: str) -> Iterator[Finding]:
-    for found in re.finditer(_TOKEN, text):
-        parts = found[0].split(".")
+    end = 0
+    while found := _TOKEN.search(text, end):
+        parts, end = found[0].split("."), found.start() + 1
         for n_parts in (5, 3):
             if len(parts) >= n_parts and (kind := token_kind(parts[:n_parts])):
-                yield Finding(kind, found.start(), found.start() + len(".".join(parts[:n_parts])))
+                end = found.start() + len(".".join(parts[:n_parts]))
+                yield Finding(kind, found.start(), end)
                 break
 
 
@@ -132,13 +134,13 @@ def scan_texts(texts: pa.Array) -> list[list[Finding]]:
     Arrow's linear-time matcher picks the texts that hold a candidate, and only those are parsed.
     """
     scanners = [
-        (rule.pattern, lambda text, kind=kind: _pattern_findings(text, kind))
+        (rule.pattern, partial(_pattern_findings, kind=kind))
         for kind, rule in PATTERN_RULES.items()
     ]
     scanners += [
-        (_BASE64_LINE, _base64_keys),
-        (_HEX_BLOCK, _hex_keys),
-        (_TOKEN + r"\.", _tokens),
+        (_BASE64_LINE, partial(_encoded_keys, encoding=_BASE64)),
+        (_HEX_BLOCK, partial(_encoded_keys, encoding=_HEX)),
+        (_TOKEN.pattern, _tokens),
         (_BASIC_LOGIN, _logins),
     ]
     findings: list[list[Finding]] = [[] for _ in range(len(texts))]

@@ -1,6 +1,7 @@
 """Running this package's Arrow and numpy code inside Spark tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -17,7 +18,8 @@ from panelcast.llm.arrays import bounded_runs
 from panelcast.session import application_folder
 
 SLICE_BYTES = 2 << 20
-SHIPPED_SETTING = "spark.panelcast.shippedPackage"
+ARCHIVE = "panelcast-source.zip"
+_SHIPPING = threading.Lock()
 # For tables whose rows are megabytes each: Parquet must check its buffers after every row.
 LARGE_ROW_OPTIONS = {
     "parquet.block.size": 8 << 20,
@@ -28,26 +30,27 @@ LARGE_ROW_OPTIONS = {
 }
 
 
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    return content.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application."""
-    context = spark.sparkContext
-    archive = application_folder(spark, "panelcast.zip")
-    if context._conf.get(SHIPPED_SETTING):
-        return
-    package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as zipped:
-            for source in sorted(package.rglob("*.py")):
-                zipped.write(source, source.relative_to(package.parent))
-        path = spark._jvm.org.apache.hadoop.fs.Path(archive)
+    """Send the library's source to the executors, unless it came as an archive or was sent."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    with _SHIPPING:
+        if not package.is_dir() or any(file.endswith(ARCHIVE) for file in context.listFiles):
+            return
+        path = spark._jvm.org.apache.hadoop.fs.Path(application_folder(spark, ARCHIVE))
         stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
         try:
-            stream.write(content.getvalue())
+            stream.write(_zipped(package))
         finally:
             stream.close()
-        context.addPyFile(archive)
-    context._conf.set(SHIPPED_SETTING, archive)
+        context.addPyFile(path.toString())
 
 
 def _arrow_schema(columns: str) -> pa.Schema:

@@ -95,7 +95,8 @@ def test_parsing_survives_any_bytes(start, rest):
     ],
 )
 def test_a_token_must_be_what_its_header_says(kind, token):
-    assert _found(f"Bearer {token}. Next") == [(kind, token)] * bool(kind)
+    for before in ("Bearer ", "keyIdentifier-"):
+        assert _found(f"{before}{token}. Next") == [(kind, token)] * bool(kind)
 
 
 def test_basic_authentication_must_decode_to_a_login():
