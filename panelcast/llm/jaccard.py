@@ -62,9 +62,9 @@ def _candidate_sets(
             yield *sets.digests().T, to_lists(sets.values, sets.offsets)
 
     wanted = broadcast_if_small(candidates.select(F.col("first_id").alias("doc_id")))
-    wanted_texts = texts.join(wanted, "doc_id", "left_semi").select("text").distinct()
+    wanted_texts = texts.join(wanted, "doc_id", "left_semi").select("text")
     sets = map_batches(wanted_texts, shingle, "key long, check long, shingles array<long>")
-    named = sets.join(broadcast_if_small(candidates), _DIGEST)
+    named = sets.dropDuplicates(_DIGEST).join(candidates, _DIGEST)
     return scratch.store(named.select("node", "size", "n_rows", "shingles"))
 
 

@@ -71,6 +71,7 @@ def test_the_join_equals_comparing_all_pairs(joined):
 
 def test_small_tiles_in_many_tasks_and_another_similarity_lose_no_link(spark, spread_out):
     rows, similarity = [row for row in ROWS if len(row[1] or "") < 10_000], Similarity(2, 40)
+    rows += [(-2, prose(1, 140)), (-2, prose(1, 140).upper())]
     joined = jaccard_join(documents(spark, rows), similarity, block_weight=5_000)
     assert tuples(joined) == _all_pairs(rows, similarity)
 
