@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +17,37 @@ from panelcast.llm.tasks import text_function
 from panelcast.llm.words import WHITE_SPACE, WordRule
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 64
-TEXTS_PER_CALL = 4096
+MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORD_BYTES = 32
+TEXTS_PER_CALL = 256
 
-_UNCHANGED_WORDS = WordRule(WHITE_SPACE, lower=False)
+# For tokenizers that fold case, drop white space, and never join punctuation to a letter or digit.
+UNCASED_WORDS = WordRule(WHITE_SPACE, openers=b"!#$%&*,.:;?")
+_PROBE = " One  WORD,\tthen\r\nit's 1.\x0bx!?\x0cEnd. "
 
 
 class Encoder:
     """A loaded tokenizer, with a bounded memory of the words it has seen."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool):
+    def __init__(self, definition: str, end_id: int, word_rule: WordRule | None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = by_word
+        self._word_rule = word_rule
         self._known: dict[bytes, bytes] = {}
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        probe = b" One  word,\tthen\r\nanother\x0b1\x0c2 "
-        if by_word and self._ids([probe]) != [b"".join(self._ids(probe.split()))]:
-            raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
+        expected = [*self._tokenizer.encode(_PROBE, add_special_tokens=False).ids, end_id]
+        if self.encode(pa.array([_PROBE]))[0].tolist() != expected:
+            raise ValueError("this tokenizer does not split texts where the word rule does")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids start."""
-        if self._by_word:
-            words = _UNCHANGED_WORDS.split(texts)
-            per_word = self._remembered_ids(words.vocabulary.to_pylist()).take(words.ids)
+        if self._word_rule:
+            words = self._word_rule.split(texts)
+            per_word = self._remembered_ids(words.terms()).take(words.ids)
             ids, word_offsets = from_binary(per_word, ID_TYPE)
             offsets = word_offsets[words.offsets]
         else:
@@ -53,18 +56,22 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
+        """Encode each text on its own; as pieces of one input, they share the cost of a call."""
         encoded = []
         for start in range(0, len(texts), TEXTS_PER_CALL):
             some = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
-            results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [np.array(result.ids, ID_TYPE).tobytes() for result in results]
+            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(result.ids, ID_TYPE).tobytes()
+            starts = np.searchsorted(result.word_ids, range(len(some) + 1)) * ID_TYPE.itemsize
+            encoded += [ids[first:stop] for first, stop in pairwise(starts.tolist())]
         return encoded
 
     def _remembered_ids(self, words: list[bytes]) -> pa.Array:
         encoded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
+        if len(self._known) > MAX_CACHED_WORDS:
+            # Frequent words were met early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
         for place, ids in zip(missing, self._ids([words[place] for place in missing])):
             encoded[place] = ids
             if len(words[place]) <= MAX_CACHED_WORD_BYTES:
@@ -73,28 +80,28 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str, end_id: int, by_word: bool) -> Encoder:
-    return Encoder(definition, end_id, by_word)
+def _loaded(definition: str, end_id: int, word_rule: WordRule | None) -> Encoder:
+    return Encoder(definition, end_id, word_rule)
 
 
 @dataclass(frozen=True)
 class Encoding:
     """How texts become ids: the tokenizer file at ``path``, then ``end_id`` after each text.
 
-    No special tokens are added, and a null or empty text is the end id alone. For a tokenizer that
-    splits at white space and drops it, ``by_word`` gives the same ids many times faster, because
-    each distinct word is encoded only once.
+    No special tokens are added, and a null or empty text is the end id alone. If no token reaches
+    across the words of some ``word_rule``, naming that rule gives the same ids many times faster,
+    because each distinct word is encoded only once.
     """
 
     path: str
     end_id: int
-    by_word: bool = False
+    word_rule: WordRule | None = None
 
     def shared(self, spark: SparkSession) -> Callable[[], Encoder]:
         """Broadcast the tokenizer file; the result loads it once per Python process."""
         with open_file(self.path) as file:
             definition = spark.sparkContext.broadcast(file.read().decode())
-        return lambda: _loaded(definition.value, self.end_id, self.by_word)
+        return lambda: _loaded(definition.value, self.end_id, self.word_rule)
 
     def count(self, spark: SparkSession, text: Column | str) -> Column:
         """The number of ids of each text, with its end id."""

@@ -65,7 +65,7 @@ class ToxicitySettings:
 
 def _features(texts: pa.Array, settings: ToxicitySettings) -> SparseRows:
     words = ALPHANUMERIC.split(texts)
-    terms = [term.decode(errors="replace").lower() for term in words.vocabulary.to_pylist()]
+    terms = [term.decode(errors="replace").lower() for term in words.terms()]
     hashes = hash_terms(map(str.encode, terms))[words.ids]
     kinds = [(hashes, words.offsets), ngram_hashes(hashes, words.offsets, 2)]
     for length in settings.stem_lengths:

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words and hashing their n-grams, without a loop over words."""
 
+import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -10,8 +11,13 @@ import xxhash
 from panelcast.llm.arrays import from_binary, offsets_of, ranges, run_starts, scramble, to_binary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 ALL_BYTES = bytes(range(256))
+LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode()
+NOT_ALPHANUMERIC = ALL_BYTES[:128].translate(None, LETTERS_AND_DIGITS)
+
+
+def _marked(data: bytes, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(byte in wanted for byte in ALL_BYTES)), bool)
 
 
 @dataclass(frozen=True)
@@ -22,20 +28,26 @@ class Words:
     ids: np.ndarray
     offsets: np.ndarray
 
+    def terms(self) -> list[bytes]:
+        """The vocabulary as Python objects; the way through numpy is many times faster."""
+        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word in turn, the same in every batch and on every machine."""
-        return hash_terms(self.vocabulary.to_pylist())[self.ids]
+        return hash_terms(self.terms())[self.ids]
 
 
 @dataclass(frozen=True)
 class WordRule:
     """What a word is: a longest run of ``symbols``, or of other characters but ``separators``.
 
-    Both hold ASCII characters only, so the rule can work on UTF-8 bytes. ``lower`` folds A to Z.
+    One of ``openers`` also begins a new word if it follows an ASCII letter or digit. All three hold
+    ASCII characters only, so the rule can work on UTF-8 bytes. ``lower`` folds A to Z.
     """
 
     separators: bytes
     symbols: bytes = b""
+    openers: bytes = b""
     lower: bool = True
 
     def split(self, texts: pa.Array) -> Words:
@@ -46,6 +58,9 @@ class WordRule:
         kinds = np.frombuffer(data.translate(kind_of), np.uint8)
         is_edge = np.append(run_starts(kinds), True)
         is_edge[text_offsets] = True
+        if self.openers:
+            follows_letter = _marked(data, LETTERS_AND_DIGITS)[:-1]
+            is_edge[1:-1] |= follows_letter & _marked(data, self.openers)[1:]
         edges = np.flatnonzero(is_edge)
         runs = np.flatnonzero(kinds[edges[:-1]] != 0)
         starts = edges[runs]
