@@ -13,6 +13,7 @@ from panelcast.session import build_session
 from panelcast.sources.workspace import Workspace
 
 QUERY_MODULES = [ingest, quality, features, profiles, models, evaluation, live, streams]
+QUERY_OPTIONS = ["output_dir", "threshold", "model", "batch_bytes"]
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -35,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a query and show the first rows of its result")
     run.add_argument("name", choices=named_queries(), metavar="QUERY")
     run.add_argument("--threshold", type=float, help="decision threshold, from 0.10 to 0.90")
+    run.add_argument("--model", help="logistic, forest, boosting, or production as tuning chose it")
+    run.add_argument("--batch-bytes", type=int, help="input that a stream takes per micro-batch")
     run.add_argument("--save", metavar="DIR", help="write the whole result to this new folder")
 
     stage = commands.add_parser("stage", help="run one stage of run_all_stages from stored inputs")
@@ -62,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run_stage(args.name, args.data_dir, Workspace(build_session(), args.output_dir))
     else:
         query = named_queries()[args.name]
-        given = {"output_dir": args.output_dir, "threshold": args.threshold}
+        given = {name: getattr(args, name) for name in QUERY_OPTIONS}
         options = {name: value for name, value in given.items() if value is not None}
         for name in options.keys() - inspect.signature(query).parameters.keys():
             parser.error(f"{args.name} takes no --{name.replace('_', '-')}")

@@ -69,7 +69,8 @@ def input_drift(train: DataFrame, later: DataFrame) -> DataFrame:
         )
     )
     seen, base = (
-        F.greatest(F.try_divide(name, f"total_{name}"), F.lit(MIN_SHARE)) for name in ("seen", "base")
+        F.greatest(F.try_divide(name, f"total_{name}"), F.lit(MIN_SHARE))
+        for name in ("seen", "base")
     )
     comparable = (n_baseline > 0) & (F.col("total_seen") > 0)
     summed = bins.groupBy(totals).agg(

@@ -13,8 +13,8 @@ def spells(panel: DataFrame) -> DataFrame:
     within blocks of days. Only the pieces that reach a block's edge, two per block at most, then
     meet per station to be joined.
     """
-    kind = F.when(F.col("rain_sum") > 0, "wet").otherwise("dry")
-    known = panel.dropna(subset="rain_sum").select("location", "date", "rain_sum", kind.alias("kind"))
+    kind = F.when(F.col("rain_sum") > 0, "wet").otherwise("dry").alias("kind")
+    known = panel.dropna(subset="rain_sum").select("location", "date", "rain_sum", kind)
     starts = ~F.col("before").eqNullSafe(F.col("kind"))
     ends = ~F.col("after").eqNullSafe(F.col("kind"))
     days = (

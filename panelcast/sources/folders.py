@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 NOTES = "_published"
 
 
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system that holds ``name``, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
     """One output location. It expects a single writer at a time."""
 
@@ -22,7 +28,7 @@ class Folder:
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, _ = hadoop_path(spark, self.path)
 
     def child(self, name: str) -> str:
         """The full path of an entry of this folder."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import fresh_folder
+from panelcast.sources.folders import hadoop_path
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -40,8 +41,8 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        system, folder = hadoop_path(self._spark, self._folder)
+        system.delete(folder, True)
 
     def new_path(self) -> str:
         """A place in the folder that nothing has used yet."""

@@ -38,8 +38,8 @@ class Table:
     """A Parquet table whose published note lists the current folders of each period.
 
     ``period`` is the SQL expression that partitions the table. A merge reads only the periods that
-    its rows fall into, and rewrites only those in which a stored row changes. With ``buckets``, each
-    period is also split by station, so that one revised row does not rewrite it for all of them.
+    its rows fall into, and rewrites only those in which a stored row changes. With ``buckets``,
+    each period is also split by station, so one revised row does not rewrite it for all of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str | None = None, buckets: int = 1):
@@ -112,8 +112,9 @@ class Table:
             whole = F.struct(*stored.columns)
             compared = winners.join(stored.select(*key, whole.alias("_old")), list(key), "left")
             changes = compared.where(~whole.eqNullSafe(F.col("_old")))
-            with cached(changes.select(*stored.columns, F.isnotnull("_old").alias(_UPDATE))) as real:
-                self._apply(real, key)
+            marked = changes.select(*stored.columns, F.isnotnull("_old").alias(_UPDATE))
+            with cached(marked):
+                self._apply(marked, key)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match ``keys`` and put ``rows`` in their place."""

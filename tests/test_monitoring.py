@@ -27,7 +27,7 @@ from tests.support import (
 
 
 def _isotonic(probs, labels):
-    """The pool-adjacent-violators algorithm; returns the distinct probabilities and their values."""
+    """Pool adjacent violators; returns the distinct probabilities and their values."""
     pooled, blocks = labels.groupby(probs).agg(["sum", "size"]), []
     for total, size in pooled.to_numpy():
         blocks.append(np.array([total, size, 1]))
@@ -109,7 +109,7 @@ def test_drift_equals_binning_by_the_baseline_deciles(spark, tmp_path, spread_ou
 
 @pytest.fixture(scope="module")
 def network(tmp_path_factory):
-    """Three regions; the first year has no rain, and one station starts after the training years."""
+    """Three regions; the first year has no rain, and one station starts only in 2023."""
     random, rows = np.random.default_rng(0), []
     starts = {("Alder", "North"): 2021, ("Birch", "north"): 2022, ("Cedar", "South"): 2023}
     for (location, region), first_year in starts.items():
