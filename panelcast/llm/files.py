@@ -10,6 +10,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.sources.folders import hadoop_path
+
 # Hadoop's names for stores that pyarrow knows under another one.
 SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 
@@ -29,12 +31,19 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def make_output_folder(uri: str) -> None:
-    """Create a folder, or accept an empty one. Earlier output is never mixed in or removed."""
-    system, path = _locate(uri)
-    system.create_dir(path)
-    if system.get_file_info(fs.FileSelector(path)):
-        raise FileExistsError(f"{uri} is not empty")
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """An existing folder with its scheme, so that it means to tasks what it means to Spark."""
+    system, path = hadoop_path(spark, folder)
+    return system.resolvePath(path).toString()
+
+
+def make_output_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder, or accept an empty one, and return its full URI. Nothing is removed."""
+    system, path = hadoop_path(spark, folder)
+    system.mkdirs(path)
+    if len(system.listStatus(path)):
+        raise FileExistsError(f"{folder} is not empty")
+    return full_uri(spark, folder)
 
 
 @contextmanager

@@ -70,7 +70,7 @@ def _lifted(matrix: np.ndarray, longest_squared: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Pivots:
-    """The lifted pivots, and for each the distances at which one annulus ends and the next begins."""
+    """The lifted pivots, and for each the distances that part its annuli."""
 
     longest_squared: float
     points: np.ndarray
@@ -130,7 +130,8 @@ def build_pivot_index(vectors: DataFrame, settings: IndexSettings = IndexSetting
 
     A row is left out if its id, its vector or a component is null, or if its squared length does
     not fit 64 bits. Shorter vectors are filled up with zeros. Repeated rows are all indexed; a
-    crowded annulus gets more blocks. An empty table gives an empty index. Other columns are ignored.
+    crowded annulus gets more blocks. An empty table gives an empty index. Other columns are
+    ignored.
     """
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.store(usable_vectors(vectors))

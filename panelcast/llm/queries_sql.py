@@ -8,8 +8,9 @@ NEAR_DUPLICATES = rf"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))
+    ]) AS s
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -37,15 +38,17 @@ BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (
     SELECT doc_id, {_WORDS} AS w FROM documents
 ), windows AS (
-    SELECT DISTINCT item_id, least(len(w), 10) AS n,
-           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS s
+    SELECT DISTINCT item_id, least(len(w), 10) AS n, unnest([
+        array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))
+    ]) AS s
     FROM (SELECT item_id, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0
 ), runs AS (
     SELECT doc_id, n, unnest(range(1, len(w) - n + 2)) AS place,
            unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS s
     FROM texts, (SELECT DISTINCT n FROM windows)
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+           list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM (
         SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
         FROM runs JOIN windows USING (n, s)

@@ -6,7 +6,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.llm.arrays import bounded_runs
 from panelcast.session import application_folder
+from panelcast.sources.folders import hadoop_path
 
 SLICE_BYTES = 2 << 20
 ARCHIVE = "panelcast-source.zip"
@@ -44,8 +44,8 @@ def ship_package(spark: SparkSession) -> None:
     with _SHIPPING:
         if not package.is_dir() or any(file.endswith(ARCHIVE) for file in context.listFiles):
             return
-        path = spark._jvm.org.apache.hadoop.fs.Path(application_folder(spark, ARCHIVE))
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+        system, path = hadoop_path(spark, application_folder(spark, ARCHIVE))
+        stream = system.create(path, False)
         try:
             stream.write(_zipped(package))
         finally:

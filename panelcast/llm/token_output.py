@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import to_binary
-from panelcast.llm.files import create_file, make_output_folder, open_file
+from panelcast.llm.files import create_file, full_uri, make_output_folder, open_file
 from panelcast.llm.packed_file import PackedReader, PackedWriter, bit_width
 from panelcast.llm.tasks import map_batches, sliced
 from panelcast.llm.tokenizing import Encoding
@@ -39,7 +39,7 @@ def write_tokens(
     empty table gives an empty manifest. Other columns are ignored.
     """
     spark = documents.sparkSession
-    make_output_folder(folder)
+    folder = make_output_folder(spark, folder)
     encoder = encoding.shared(spark)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -91,6 +91,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     yield doc_ids, entry["start"] + starts[:-1], np.diff(starts), per_document
 
     manifest = read_manifest(spark, folder).select("file", "start")
+    folder = full_uri(spark, folder)
     n_tasks = max(1, min(manifest.count(), parallelism(spark)))
     columns = "doc_id long, start long, n_tokens long, ids binary"
     return map_batches(manifest.repartition(n_tasks), read_files, columns)

@@ -123,7 +123,7 @@ def write_warc(
     or payload is empty, and no payload is cut. A repeated row is written again under the same id.
     An empty table writes no file. Other columns are ignored.
     """
-    make_output_folder(folder)
+    folder = make_output_folder(captures.sparkSession, folder)
     nothing = F.lit(b"")
     earliest_first = -F.regexp_replace("date", r"\D", "").cast("long")
     place = F.concat_ws(":", F.lit("arc"), "arc_file", "arc_offset", "date", "url")

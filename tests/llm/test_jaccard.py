@@ -17,7 +17,8 @@ from tests.llm.corpus import documents, in_order, prose, tuples
 
 def _shingles(text, n):
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
+    n_shingles = max(len(words) - n + 1, bool(words))
+    return {tuple(words[start : start + n]) for start in range(n_shingles)}
 
 
 def _all_pairs(rows, similarity):
@@ -98,7 +99,8 @@ def test_bitmaps_bound_the_overlap_from_above_and_rule_out_strangers():
 
 
 def test_a_huge_group_becomes_bounded_tiles_of_comparable_sizes(spark):
-    members = spark.range(3000).selectExpr("id node", "if(id < 9, 750, 50) size", "array(0L) leaders")
+    columns = ["id AS node", "if(id < 9, 750, 50) AS size", "array(0L) AS leaders"]
+    members = spark.range(3000).selectExpr(*columns)
     with Scratch(spark) as scratch:
         tiles = tile_members(members, Similarity(), scratch, block_weight=90_000).toPandas()
     nodes = tiles.groupby(["band", "block", "other_band", "other_block"])["node"]

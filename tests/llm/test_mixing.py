@@ -28,7 +28,7 @@ SUPPLY = {
         pytest.param(1000, {"big": 500, "rare": 10, "common": 240, "other": 250}, id="to sibling"),
         pytest.param(1400, {"big": 700, "rare": 10, "common": 390, "other": 300}, id="to cousin"),
         pytest.param(2000, {"big": 1290, "rare": 10, "common": 400, "other": 300}, id="to root"),
-        pytest.param(10**9, {"big": 10_000, "rare": 10, "common": 400, "other": 300}, id="too much"),
+        pytest.param(10**9, {"big": 10_000, "rare": 10, "common": 400, "other": 300}, id="all"),
     ],
 )
 def test_a_shortage_goes_to_the_nearest_relatives(spark, total, expected):
