@@ -1,13 +1,15 @@
 """From raw documents to packed training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the one before it kept, and the folder
-with the other tables. Its result is written as Parquet to the shared folder and read again, so a
-lost executor costs at most part of one stage.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the one before it kept, and the
+folder with the other tables. Its result is written as Parquet to the shared folder and read again,
+so a lost executor costs at most part of one stage.
 
 Every stage accepts nulls, empty or very long texts, repeated rows and an empty table, and all but
 the last pass on every column unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import settings
@@ -17,7 +19,7 @@ from panelcast.llm.mixing import mix
 from panelcast.llm.quality import train_quality
 from panelcast.llm.settings import read_corpus_table
 from panelcast.llm.token_output import read_tokens, token_checksums, write_tokens
-from panelcast.session import fresh_folder
+from panelcast.session import build_session, fresh_folder
 from panelcast.sources.scratch import Scratch, stored
 
 
@@ -87,3 +89,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for _, stage in selecting:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(packing(spark, docs, sf_dir, output_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new shared folder for the token files")
+    args = parser.parse_args()
+    packed = run(build_session(), args.data_dir, args.output_dir)
+    packed.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
