@@ -130,7 +130,7 @@ class Logistic(Learner):
                 regParam=1 / (self.c * data.n_rows),
                 standardization=False,
                 maxIter=self.max_iterations,
-                tol=1e-6,
+                tol=1e-7,
             ),
         ]
         return Pipeline(stages=stages).fit(data.examples)
