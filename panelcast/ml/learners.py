@@ -8,7 +8,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar, Self
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from panelcast.errors import DataError
 from panelcast.ml.preprocessing import FEATURES, Preprocessing
 from panelcast.schema import KEY, LABEL, MODEL_INPUTS, NUMERIC_INPUTS
-from panelcast.session import cached, concurrently
+from panelcast.session import concurrently
+from panelcast.sources.scratch import checkpointed
 
 PROBABILITY = "probability"
 MIN_VARIANCE_SHARE = 1e-12
@@ -229,7 +230,7 @@ def bounded_sample(train: DataFrame, max_rows: int, max_stations: int) -> DataFr
 def training_sets(
     train: DataFrame, learners: Iterable[Learner]
 ) -> Iterator[dict[Learner, TrainingSet]]:
-    """Each learner's examples, cached for a ``with`` block. Equal rows are encoded only once."""
+    """Each learner's examples, checkpointed for a ``with`` block; equal rows are encoded once."""
     bounds = {learner: learner.sample_bound() for learner in learners}
     samples = {bound: bounded_sample(train, *bound) for bound in set(bounds.values()) if bound}
     with ExitStack() as stack:
@@ -237,8 +238,9 @@ def training_sets(
         for learner, bound in bounds.items():
             rows = samples.get(bound, train)
             if rows not in encoded:
-                encoded[rows] = TrainingSet.of(rows)
-                stack.enter_context(cached(encoded[rows].examples)).count()
+                data = TrainingSet.of(rows)
+                examples = stack.enter_context(checkpointed(data.examples))
+                encoded[rows] = replace(data, examples=examples)
             sets[learner] = encoded[rows]
         yield sets
 

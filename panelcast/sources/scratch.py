@@ -1,12 +1,13 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.session import fresh_folder
+from panelcast.session import cut_lineage, fresh_folder
 from panelcast.sources.folders import hadoop_path
 
 MAX_BROADCAST_ROWS = 500_000
@@ -17,6 +18,11 @@ def _written(rows: DataFrame, path: str, options: Mapping | None = None) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = hadoop_path(spark, own_folder)
+    system.delete(path, True)
+
+
 def stored(rows: DataFrame, options: Mapping | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table that stays; ``options`` are the Parquet writer's."""
     return _written(rows, fresh_folder(rows.sparkSession), options)
@@ -27,6 +33,16 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint ``rows``, partitions and order included, for the length of a ``with`` block."""
+    kept = cut_lineage(rows)
+    try:
+        yield kept
+    finally:
+        _remove(rows.sparkSession, kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
 class Scratch:
     """A new folder for the tables of one ``with`` block, removed again at its end.
 
@@ -41,8 +57,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        system, folder = hadoop_path(self._spark, self._folder)
-        system.delete(folder, True)
+        _remove(self._spark, self._folder)
 
     def new_path(self) -> str:
         """A place in the folder that nothing has used yet."""

@@ -8,7 +8,7 @@ from panelcast.errors import DataError
 from panelcast.operators.keys import first_per_key
 from panelcast.schema import KEY
 from panelcast.session import shared_folder
-from panelcast.sources.scratch import Scratch, stored
+from panelcast.sources.scratch import Scratch, checkpointed, stored
 from panelcast.sources.workspace import Workspace, by_month
 from tests.support import day, frame, panel_row
 
@@ -108,6 +108,17 @@ def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
     assert staying.count() == 3
 
 
+def test_a_checkpoint_is_released_with_its_block(spark):
+    def checkpoints():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    shared_folder(spark)
+    before = checkpoints()
+    with checkpointed(spark.range(3)) as rows:
+        assert rows.count() == 3 and len(checkpoints() - before) == 1
+    assert not checkpoints() - before
+
+
 def test_appends_leave_stored_files_alone_until_a_period_is_crowded(spark, workspace, monkeypatch):
     monkeypatch.setattr("panelcast.sources.workspace.APPENDS_PER_PERIOD", 2)
     table = workspace.table("days", by_month())
