@@ -30,7 +30,7 @@ class SampleBound:
 class Sample:
     """Whole texts and their labels, in a fixed random order."""
 
-    texts: pa.Array
+    texts: pa.Array | pa.ChunkedArray
     labels: np.ndarray
 
     def map(self, work: Callable[[pa.Array], object]) -> list:
@@ -66,15 +66,15 @@ def draw_sample(documents: DataFrame, labels: DataFrame, label: str, bound: Samp
     wanted = small_frame(documents.sparkSession, chosen, "doc_id long, turn long, target double")
     table = texts.join(F.broadcast(wanted), "doc_id").toArrow()
     table = table.sort_by([("turn", "ascending"), ("text", "ascending")])
-    return Sample(table["text"].combine_chunks(), table["target"].to_numpy())
+    pa.default_memory_pool().release_unused()
+    return Sample(table["text"], table["target"].to_numpy())
 
 
 @dataclass(frozen=True)
 class SparseRows:
     """Hashed features of a batch of texts, sorted by text and slot, with how often each occurs."""
 
-    n_rows: int
-    rows: np.ndarray
+    offsets: np.ndarray
     slots: np.ndarray
     counts: np.ndarray
 
@@ -91,8 +91,18 @@ class SparseRows:
         firsts = np.flatnonzero(run_starts(keys))
         counts = np.diff(firsts, append=len(keys)).astype(np.int32)
         keys = keys[firsts]
-        rows, slots = (keys >> bits).astype(np.int32), (keys & (1 << bits) - 1).astype(np.int32)
-        return cls(len(features[0][1]) - 1, rows, slots, counts)
+        offsets = np.searchsorted(keys >> bits, np.arange(len(features[0][1])))
+        return cls(offsets, (keys & (1 << bits) - 1).astype(np.int32), counts)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of texts."""
+        return len(self.offsets) - 1
+
+    @property
+    def rows(self) -> np.ndarray:
+        """The text of each entry."""
+        return owners_of(self.offsets)
 
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per entry within each text."""

@@ -81,7 +81,7 @@ class QualityModel:
 def _examples(texts: pa.Array, settings: QualitySettings) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's slots and values, led by a constant in the extra slot of the intercept."""
     sparse, values = _features(texts, settings)
-    starts = np.searchsorted(sparse.rows, np.arange(sparse.n_rows))
+    starts = sparse.offsets[:-1]
     slots = np.insert(sparse.slots, starts, 1 << settings.bits)
     cuts = (starts + np.arange(sparse.n_rows))[1:]
     return list(zip(np.split(slots, cuts), np.split(np.insert(values, starts, 1), cuts)))

@@ -18,6 +18,7 @@ from panelcast.session import application_folder
 from panelcast.sources.folders import hadoop_path
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARCHIVE = "panelcast-source.zip"
 _SHIPPING = threading.Lock()
 # For tables whose rows are megabytes each: Parquet must check its buffers after every row.
@@ -38,7 +39,7 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, unless it came as an archive or was sent."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     with _SHIPPING:
@@ -53,6 +54,16 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(path.toString())
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and unless the user has chosen a size, keep Arrow batches of text small.
+
+    A batch is held several times over outside the heap, by the executor and by its Python worker.
+    """
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 8_000_000)
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
@@ -69,11 +80,12 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Iterable]], columns: str
 ) -> DataFrame:
     """Run ``work`` on each partition's batches; it yields one array per column of ``columns``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = _arrow_schema(columns)
 
     def run(batches):
-        return (_record_batch(values, schema) for values in work(batches))
+        yield from (_record_batch(values, schema) for values in work(batches))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, columns)
 
@@ -87,7 +99,7 @@ def map_groups(
     adaptive execution would otherwise merge them into a single task.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    _prepare(spark)
     schema = _arrow_schema(columns)
 
     def run(group: pa.Table) -> pa.Table:
@@ -115,7 +127,7 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``work`` bounded runs of texts and takes one value per text."""
-    ship_package(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)] or [work(texts)])

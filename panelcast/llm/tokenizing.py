@@ -1,24 +1,24 @@
 """Turning whole texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import from_binary
+from panelcast.llm.arrays import from_binary, offsets_of, to_binary
 from panelcast.llm.files import open_file
 from panelcast.llm.tasks import text_function
 from panelcast.llm.words import WHITE_SPACE, WordRule
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 32
+MAX_CACHED_BYTES = 32 << 20
 TEXTS_PER_CALL = 256
 
 # For tokenizers that fold case, drop white space, and never join punctuation to a letter or digit.
@@ -37,7 +37,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._word_rule = word_rule
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         expected = [*self._tokenizer.encode(_PROBE, add_special_tokens=False).ids, end_id]
         if self.encode(pa.array([_PROBE]))[0].tolist() != expected:
@@ -47,36 +47,38 @@ class Encoder:
         """The ids of all texts, each followed by the end id, and where each text's ids start."""
         if self._word_rule:
             words = self._word_rule.split(texts)
-            per_word = self._remembered_ids(words.terms()).take(words.ids)
+            per_word = self._remembered_ids(words.vocabulary).take(words.ids)
             ids, word_offsets = from_binary(per_word, ID_TYPE)
             offsets = word_offsets[words.offsets]
         else:
-            whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            ids, offsets = from_binary(pa.array(self._ids(whole), pa.large_binary()), ID_TYPE)
+            ids, offsets = from_binary(self._ids(texts.fill_null("")), ID_TYPE)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
+    def _ids(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """Encode each text on its own; as pieces of one input, they share the cost of a call."""
-        encoded = []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
+        raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids, counts = array("I"), []
+        for start in range(0, len(raw), TEXTS_PER_CALL):
+            some = [text.decode(errors="replace") for text in raw[start : start + TEXTS_PER_CALL]]
             result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, ID_TYPE).tobytes()
-            starts = np.searchsorted(result.word_ids, range(len(some) + 1)) * ID_TYPE.itemsize
-            encoded += [ids[first:stop] for first, stop in pairwise(starts.tolist())]
-        return encoded
-
-    def _remembered_ids(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) > MAX_CACHED_WORDS:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
-        for place, ids in zip(missing, self._ids([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+            ids.fromlist(result.ids)
+            counts += np.bincount(np.array(result.word_ids, int), minlength=len(some)).tolist()
+        return to_binary(np.array(ids, ID_TYPE), offsets_of(np.array(counts, int)))
+
+    def _remembered_ids(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of distinct words. The memory is an Arrow table: a dict is four times as big."""
+        if self._known.get_total_buffer_size() > MAX_CACHED_BYTES:
+            # Frequent words were met early, so the older part is the one worth keeping.
+            parts = self._known.to_batches()
+            self._known = pa.Table.from_batches(parts[: len(parts) // 2], self._known.schema)
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        new = pa.table({"word": words.take(missing), "ids": self._ids(words.take(missing))})
+        ids = [*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks]
+        if len(new):
+            self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays(ids).take(np.argsort(np.append(found, missing)))
 
 
 @lru_cache(maxsize=1)

@@ -11,7 +11,7 @@ weights are sparse and never negative: no amount of harmless text can hide an ab
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,8 @@ def _features(texts: pa.Array, settings: ToxicitySettings) -> SparseRows:
     for length in settings.stem_lengths:
         stems = hash_terms(term[:length].encode() for term in terms)
         kinds.append((stems[words.ids], words.offsets))
-    return SparseRows.of(kinds, settings.bits)
+    sparse = SparseRows.of(kinds, settings.bits)
+    return replace(sparse, counts=np.broadcast_to(1, len(sparse.slots)))
 
 
 @dataclass(frozen=True)
@@ -129,10 +130,11 @@ def _pair_differences(texts: pa.Array, settings: ToxicitySettings) -> SparseRows
     sentences = [sentence for pair in counterfactuals(texts, settings) for sentence in pair]
     sparse = _features(pa.array(sentences, pa.string()), settings)
     pairs, sides = np.divmod(sparse.rows, 2)
-    keys = pairs.astype(np.int64) << settings.bits | sparse.slots
+    keys = pairs << settings.bits | sparse.slots
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
     alone = firsts[counts == 1]
-    return SparseRows(len(sentences) // 2, pairs[alone], sparse.slots[alone], 1 - 2 * sides[alone])
+    offsets = np.searchsorted(pairs[alone], np.arange(len(sentences) // 2 + 1))
+    return SparseRows(offsets, sparse.slots[alone], 1 - 2 * sides[alone])
 
 
 class _Columns:
@@ -144,7 +146,7 @@ class _Columns:
         for run in runs:
             kept = np.isin(run.slots, slots)
             columns = np.searchsorted(slots, run.slots[kept])
-            entries.append([self.n_rows + run.rows[kept], columns, np.sign(run.counts[kept])])
+            entries.append([self.n_rows + run.rows[kept], columns, run.counts[kept]])
             self.n_rows += run.n_rows
         self._rows, self._columns, self._signs = np.concatenate(entries, axis=1)
 

@@ -79,7 +79,7 @@ def test_an_interrupted_or_foreign_file_is_never_taken_for_tokens(tmp_path):
 
 
 def test_remembering_words_changes_no_id_when_the_memory_overflows(spark, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MAX_CACHED_BYTES", 3000)
     encoder = training_encoding().shared(spark)()
     for seed in range(3):
         texts = [*ODD_TEXTS[:-1], prose(seed, 80, vocabulary=100)]
