@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ class SparseRows:
 
     @classmethod
     def of(cls, features: list[tuple[np.ndarray, np.ndarray]], bits: int) -> "SparseRows":
-        """Count ``(hashes, text offsets)`` of several kinds in ``2 ** bits`` slots."""
+        """Count ``(hashes, text offsets)`` of several kinds in ``2 ** bits`` slots, up to 2**31."""
         keys = np.concatenate(
             [
                 owners_of(offsets) << bits | (hashes >> np.uint64(64 - bits)).view(np.int64)
@@ -104,6 +105,13 @@ class SparseRows:
         """The text of each entry."""
         return owners_of(self.offsets)
 
+    def within(self, slots: np.ndarray) -> "SparseRows":
+        """Only the entries in the sorted ``slots``, renumbered by their place among them."""
+        places = pc.index_in(self.slots, pa.array(slots, pa.int32()))
+        kept = pc.indices_nonzero(places.is_valid()).to_numpy().view(np.int64)
+        offsets = np.searchsorted(kept, self.offsets)
+        return SparseRows(offsets, places.drop_null().to_numpy(), self.counts[kept])
+
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per entry within each text."""
         return np.bincount(self.rows, values, self.n_rows)

@@ -35,6 +35,8 @@ IDENTITY_TERMS = {
     "ability and age": ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 }
 
+# One feature can condemn a text, so even a very long one must rarely collide with it by chance.
+HASH_BITS = 31
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
@@ -52,7 +54,6 @@ class ToxicitySettings:
     pairing: float = 1.0
     swaps: int = 3
     stem_lengths: Sequence[int] = (5, 7)
-    bits: int = 22
     l1: float = 0.2
     l2: float = 0.01
     dropout: float = 0.5
@@ -71,8 +72,8 @@ def _features(texts: pa.Array, settings: ToxicitySettings) -> SparseRows:
     for length in settings.stem_lengths:
         stems = hash_terms(term[:length].encode() for term in terms)
         kinds.append((stems[words.ids], words.offsets))
-    sparse = SparseRows.of(kinds, settings.bits)
-    return replace(sparse, counts=np.broadcast_to(1, len(sparse.slots)))
+    sparse = SparseRows.of(kinds, HASH_BITS)
+    return replace(sparse, counts=np.broadcast_to(np.int8(1), len(sparse.slots)))
 
 
 @dataclass(frozen=True)
@@ -86,10 +87,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each whole text is toxic."""
-        sparse = _features(texts, self.settings)
-        by_slot = np.zeros(1 << self.settings.bits, np.float32)
-        by_slot[self.slots] = self.weights
-        return sigmoid(self.intercept + sparse.row_sums(by_slot[sparse.slots]))
+        sparse = _features(texts, self.settings).within(self.slots)
+        return sigmoid(self.intercept + sparse.row_sums(self.weights[sparse.slots]))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The score from 0 to 1 as a column; it reads nothing but the whole text, however long.
@@ -130,7 +129,7 @@ def _pair_differences(texts: pa.Array, settings: ToxicitySettings) -> SparseRows
     sentences = [sentence for pair in counterfactuals(texts, settings) for sentence in pair]
     sparse = _features(pa.array(sentences, pa.string()), settings)
     pairs, sides = np.divmod(sparse.rows, 2)
-    keys = pairs << settings.bits | sparse.slots
+    keys = pairs << HASH_BITS | sparse.slots
     _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
     alone = firsts[counts == 1]
     offsets = np.searchsorted(pairs[alone], np.arange(len(sentences) // 2 + 1))
@@ -143,10 +142,8 @@ class _Columns:
     def __init__(self, runs: list[SparseRows], slots: np.ndarray):
         self.n_rows, self.n_columns = 0, len(slots)
         entries = [np.zeros((3, 0), np.int64)]
-        for run in runs:
-            kept = np.isin(run.slots, slots)
-            columns = np.searchsorted(slots, run.slots[kept])
-            entries.append([self.n_rows + run.rows[kept], columns, run.counts[kept]])
+        for run in (whole.within(slots) for whole in runs):
+            entries.append([self.n_rows + run.rows, run.slots, run.counts])
             self.n_rows += run.n_rows
         self._rows, self._columns, self._signs = np.concatenate(entries, axis=1)
 
@@ -185,32 +182,42 @@ def _minimise(
     return float(point[0]), point[1:]
 
 
+def _in_several_toxic_texts(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
+    """The only features that can earn a weight."""
+    is_toxic = sample.labels > 0
+    toxic = Sample(sample.texts.filter(is_toxic), sample.labels[is_toxic])
+    found = toxic.map(lambda texts: _features(texts, settings).slots)
+    slots, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *found]), return_counts=True)
+    return slots[counts > 1]
+
+
 def fit_paired(sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
     """Fit on a growing set of features: those that best explain the errors made so far."""
-    runs = sample.map(lambda texts: _features(texts, settings))
-    pair_runs = sample.map(lambda texts: _pair_differences(texts, settings))
+    slots = _in_several_toxic_texts(sample, settings)
+    runs = sample.map(lambda texts: _features(texts, settings).within(slots))
+    pair_runs = sample.map(lambda texts: _pair_differences(texts, settings).within(slots))
     run_ends = np.cumsum([run.n_rows for run in runs], dtype=int)
 
-    def per_slot(values: np.ndarray) -> np.ndarray:
-        sums = np.zeros(1 << settings.bits, np.float32)
-        for run, own in zip(runs, np.split(values.astype(np.float32), run_ends)):
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(slots))
+        for run, own in zip(runs, np.split(values, run_ends)):
             np.add.at(sums, run.slots, own[run.rows])
         return sums
 
-    n_texts = per_slot(np.ones(len(sample.labels)))
-    intercept, slots, weights = 0.0, np.zeros(0, np.int64), np.zeros(0)
+    n_texts = per_feature(np.ones(len(sample.labels)))
+    intercept, active, weights = 0.0, np.zeros(0, np.int64), np.zeros(0)
     missed = sample.labels - sample.labels.sum() / max(len(sample.labels), 1)
     for _ in range(settings.passes):
-        pull = per_slot(missed)
-        useful = np.setdiff1d(np.flatnonzero((pull > settings.l1) & (n_texts > 1)), slots)
+        pull = per_feature(missed)
+        useful = np.setdiff1d(np.flatnonzero(pull > settings.l1), active)
         promise = pull[useful] / np.sqrt(n_texts[useful])
         admitted = useful[np.argsort(-promise, kind="stable")[: settings.features_per_pass]]
-        slots = np.union1d(slots, admitted)
-        texts, pairs = _Columns(runs, slots), _Columns(pair_runs, slots)
+        active = np.union1d(active, admitted)
+        texts, pairs = _Columns(runs, active), _Columns(pair_runs, active)
         intercept, weights = _minimise(texts, pairs, sample.labels, settings)
         missed = sample.labels - sigmoid(intercept + texts.times(weights))
-        slots, weights = slots[weights > 0], weights[weights > 0]
-    return ToxicityModel(settings, intercept, slots, weights)
+        active, weights = active[weights > 0], weights[weights > 0]
+    return ToxicityModel(settings, intercept, slots[active], weights)
 
 
 def train_toxicity(
