@@ -166,7 +166,12 @@ def plan_mix(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
 
 def mix(documents: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     """The documents with all their columns, each as often as ``plan_mix`` draws it."""
-    key = F.struct("doc_id", recipe.leaf().alias("leaf")).alias("key")
-    draws = stored(plan_mix(documents, recipe, tokens).groupBy(key).count())
-    drawn = documents.select(F.struct("*").alias("row"), key).join(broadcast_if_small(draws), "key")
+
+    def key(leaf: Column) -> Column:
+        return F.struct("doc_id", F.xxhash64(F.to_json(leaf)).alias("leaf")).alias("key")
+
+    planned_leaf = F.array(*[level.column for level in recipe.levels])
+    draws = stored(plan_mix(documents, recipe, tokens).groupBy(key(planned_leaf)).count())
+    keyed = documents.select(F.struct("*").alias("row"), key(recipe.leaf()))
+    drawn = keyed.join(broadcast_if_small(draws), "key")
     return drawn.select(F.inline(F.array_repeat("row", F.col("count").cast("int"))))
