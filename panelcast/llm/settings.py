@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.labelled import fold_of
 from panelcast.llm.mixing import Level, Recipe
-from panelcast.llm.tokenizing import UNCASED_WORDS, Encoding
+from panelcast.llm.tokenizing import WORDS_AND_ENDINGS, Encoding
 from panelcast.sources.tables import table_path
 
 QUALITY_THRESHOLD = 0.3
@@ -46,7 +46,7 @@ def held_out_of_toxicity() -> Column:
 def training_encoding(tokenizer_dir: str | None = None) -> Encoding:
     """The model's tokenizer, from ``tokenizer_dir`` or else from ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Encoding(f"{folder}/word_bpe_49k.json", end_id=1, word_rule=UNCASED_WORDS)
+    return Encoding(f"{folder}/word_bpe_49k.json", end_id=1, word_rule=WORDS_AND_ENDINGS)
 
 
 def training_recipe() -> Recipe:

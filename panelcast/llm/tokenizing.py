@@ -21,8 +21,9 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHED_BYTES = 32 << 20
 TEXTS_PER_CALL = 256
 
-# For tokenizers that fold case, drop white space, and never join punctuation to a letter or digit.
-UNCASED_WORDS = WordRule(WHITE_SPACE, openers=b"!#$%&*,.:;?")
+# For tokenizers that drop white space and never join punctuation to a letter or digit. Case is left
+# to the tokenizer, which folds it only after composing accents and finding special tokens.
+WORDS_AND_ENDINGS = WordRule(WHITE_SPACE, openers=b"!#$%&*,.:;?", lower=False)
 _PROBE = " One  WORD,\tthen\r\nit's 1.\x0bx!?\x0cEnd. "
 
 

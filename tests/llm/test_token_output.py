@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from dataclasses import replace
 
@@ -22,6 +23,7 @@ ODD_TEXTS = [
     "It's ΟΔΟΣ İstanbul e\u0301 \u0301x\u00a0y\u2003z\x1fq 😀 12,5 'S",
     "before<|endoftext|>after <|startoftext|>",
     "x" * 500,
+    "J\u030c T\u0308 <|ENDOFTEXT|>",
     "a.'s b,…c! é. 3.5%, x?\u0301 A\u030a. «Q.» end.<|endoftext|>.",
     prose(0, 450_000),
 ]
@@ -88,11 +90,20 @@ def test_remembering_words_changes_no_id_when_the_memory_overflows(spark, monkey
         assert split == _expected_ids(training_encoding(), texts)
 
 
+def test_encoding_by_word_equals_plain_encoding_on_random_characters(spark):
+    pieces = [*"aJsT1é'.,!|<= \t\n\x0c\x1c\x85\u00a0\u030c\u0338Σ한😀", "'ll", "<|endoftext|>"]
+    chooser = random.Random(0)
+    texts = ["".join(chooser.choices(pieces, k=12)) for _ in range(20_000)]
+    ids, offsets = training_encoding().shared(spark)().encode(pa.array(texts))
+    split = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert split == _expected_ids(training_encoding(), texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts(spark):
     ids, _ = _byte_level().shared(spark)().encode(pa.array(ODD_TEXTS[:-1]))
     assert ids.tolist() == sum(_expected_ids(_byte_level(), ODD_TEXTS[:-1]), [])
     with pytest.raises(ValueError, match="word rule"):
-        replace(_byte_level(), word_rule=tokenizing.UNCASED_WORDS).shared(spark)()
+        replace(_byte_level(), word_rule=tokenizing.WORDS_AND_ENDINGS).shared(spark)()
 
 
 def test_odd_rows_come_back_in_id_order_from_many_files(spark, tmp_path, spread_out):
