@@ -36,7 +36,8 @@ def tile_members(
     """One row per tile that a ``node`` of some ``size`` with some ``leaders`` takes part in.
 
     ``is_other`` marks the tile's second block. ``earlier`` lists the node's smaller leaders: a pair
-    belongs to the smallest leader that both follow, and is compared only there.
+    belongs to the smallest leader that both follow, and is compared only there. A group whose
+    members all have the same smallest leader, other than its own, therefore needs no tiles.
     """
     # The margin keeps rounding from putting sizes at the very limit two bands apart.
     band_width = math.log(100 / similarity.percent) + 1e-6
@@ -51,10 +52,18 @@ def tile_members(
     )
     n_blocks = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / block_weight)
     nearby = Window.partitionBy("leader").orderBy("band").rangeBetween(-1, 1)
+    group, smallest = Window.partitionBy("leader"), F.coalesce(F.get("earlier", 0), "leader")
+    lowest, highest = F.min("lowest").over(group), F.max("highest").over(group)
     bands = scratch.store(
         banded.groupBy("leader", "band")
-        .agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
+        .agg(
+            F.least(n_blocks, F.count("*")).alias("n_blocks"),
+            F.min(smallest).alias("lowest"),
+            F.max(smallest).alias("highest"),
+        )
         .withColumn("near", F.collect_list(F.struct("band", "n_blocks")).over(nearby))
+        .withColumn("has_pairs", (lowest < highest) | (lowest == F.col("leader")))
+        .where("has_pairs")
     )
     paired = (
         banded.join(bands, ["leader", "band"])
