@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import to_lists
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard_candidates import leaders, private_shingle_counts
-from panelcast.llm.jaccard_tiles import BLOCK_WEIGHT, compare_tiles, tile_members
+from panelcast.llm.jaccard_tiles import (
+    BLOCK_WEIGHT,
+    compare_tiles,
+    crowded_leaders,
+    group_members,
+    settle,
+    strata_of,
+    tile_members,
+)
 from panelcast.llm.shingles import ShingleSets, Similarity
 from panelcast.llm.tasks import map_batches, sliced
 from panelcast.sources.scratch import Scratch, broadcast_if_small, stored
@@ -68,16 +76,42 @@ def _candidate_sets(
     return scratch.store(named.select("node", "size", "n_rows", "shingles"))
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select("node", "root").where("node != root")
+
+
 def _links(
-    sets: DataFrame, similarity: Similarity, scratch: Scratch, block_weight: int
+    sets: DataFrame, similarity: Similarity, scratch: Scratch, block_weight: int, spanning: bool
 ) -> DataFrame:
-    members = leaders(sets, similarity, scratch).join(sets.select("node", "size"), "node")
-    tiles = scratch.store(tile_members(members, similarity, scratch, block_weight))
-    return scratch.store(compare_tiles(tiles.join(sets, "node"), similarity))
+    """``compare_tiles`` for all links or, if ``spanning``, for enough to connect the same nodes.
+
+    Adjacent blocks alone connect most of a crowd of near copies. The members that they leave
+    outside the group's largest component then meet every other member, so no connection is lost.
+    """
+
+    def compared(tiles: DataFrame) -> DataFrame:
+        filled = scratch.store(tiles).join(sets, "node")
+        return scratch.store(compare_tiles(filled, similarity, spanning))
+
+    followers = leaders(sets, similarity, scratch).join(sets.select("node", "size"), "node")
+    members = scratch.store(group_members(followers, similarity))
+    strata = scratch.store(strata_of(members, block_weight))
+    links = compared(tile_members(members, strata, adjacent_only=spanning))
+    crowded = crowded_leaders(strata)
+    if not spanning or crowded.isEmpty():
+        return links
+
+    labels = scratch.store(connected_components(_edges(links), scratch))
+    members = scratch.store(settle(members.join(crowded, "leader"), labels, scratch))
+    strata = scratch.store(strata_of(members, block_weight))
+    return links.unionByName(compared(tile_members(members, strata)))
 
 
 def jaccard_join(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_weight: int = BLOCK_WEIGHT,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -86,6 +120,10 @@ def jaccard_join(
     space, with A to Z in lower case, over the whole text. ``block_weight`` bounds the shingles in
     half a tile and has no effect on the result.
 
+    Counting links takes time in the square of a group of distinct near copies. Without
+    ``count_links`` there is no ``n_links``, and the same components are found without comparing
+    texts that are connected already.
+
     A null or blank text has no shingles and links to nothing. Repeated rows are all returned and
     link to each other. A row with a null id links to nothing and has a null component. A similarity
     exactly at the threshold links. An empty table stays empty. Other columns are ignored.
@@ -95,13 +133,12 @@ def jaccard_join(
         profiles = scratch.store(_profiles(texts, similarity))
         nodes = scratch.store(_nodes(profiles))
         sets = _candidate_sets(texts, nodes, similarity, scratch)
-        links = _links(sets, similarity, scratch, block_weight)
+        links = _links(sets, similarity, scratch, block_weight, spanning=not count_links)
 
-        edges = links.select("node", "root").where("node != root")
         linked = scratch.store(
             links.groupBy("node")
             .agg(F.sum("n_links").alias("n_links"))
-            .join(connected_components(edges, scratch), "node")
+            .join(connected_components(_edges(links), scratch), "node")
             .join(nodes.select("node", "first_id"), "node")
         )
         names = scratch.store(linked.groupBy("label").agg(F.min("first_id").alias("smallest_id")))
@@ -116,7 +153,7 @@ def jaccard_join(
             F.when(has_id, F.coalesce("smallest_id", "first_id", "doc_id")).alias("component_id"),
             F.when(has_id, n_links).otherwise(0).alias("n_links"),
         )
-        return stored(result)
+        return stored(result if count_links else result.drop("n_links"))
 
 
 def keep_one_per_component(documents: DataFrame, joined: DataFrame) -> DataFrame:

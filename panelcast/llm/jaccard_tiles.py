@@ -27,51 +27,83 @@ BLOCK_WEIGHT = 250_000
 SET_WEIGHT = 250
 BITS_PER_SHINGLE = 8
 
-_TILE = ["leader", "band", "block", "other_band", "other_block"]
+_STRATUM = ["leader", "band", "settled"]
+_TILE = ["leader", "stratum", "block", "other_stratum", "other_block"]
 
 
-def tile_members(
-    members: DataFrame, similarity: Similarity, scratch: Scratch, block_weight: int
-) -> DataFrame:
-    """One row per tile that a ``node`` of some ``size`` with some ``leaders`` takes part in.
+def group_members(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per ``leader`` among the ``leaders`` of a ``node``, with the ``band`` of its size.
 
-    ``is_other`` marks the tile's second block. ``earlier`` lists the node's smaller leaders: a pair
-    belongs to the smallest leader that both follow, and is compared only there. A group whose
-    members all have the same smallest leader, other than its own, therefore needs no tiles.
+    ``earlier`` lists the node's smaller leaders: a pair belongs to the smallest leader that both
+    follow, and is compared only there. No member is ``settled`` yet.
     """
     # The margin keeps rounding from putting sizes at the very limit two bands apart.
     band_width = math.log(100 / similarity.percent) + 1e-6
-    banded = scratch.store(
-        members.select("node", "size", "leaders", F.posexplode("leaders")).select(
-            "node",
-            "size",
-            F.col("col").alias("leader"),
-            F.slice("leaders", 1, "pos").alias("earlier"),
-            F.floor(F.log("size") / band_width).alias("band"),
-        )
+    return followers.select("node", "size", "leaders", F.posexplode("leaders")).select(
+        "node",
+        "size",
+        F.col("col").alias("leader"),
+        F.slice("leaders", 1, "pos").alias("earlier"),
+        F.floor(F.log("size") / band_width).alias("band"),
+        F.lit(False).alias("settled"),
     )
+
+
+def settle(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mark as ``settled`` the members with the most frequent component ``label`` of their group."""
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = labelled.groupBy("leader", "label").count()
+    largest = scratch.store(sizes.groupBy("leader").agg(F.max_by("label", "count").alias("main")))
+    marked = labelled.join(largest, "leader").withColumn("settled", F.expr("label = main"))
+    return marked.select(members.columns)
+
+
+def strata_of(members: DataFrame, block_weight: int) -> DataFrame:
+    """Per ``leader``, ``band`` and ``settled``: its ``n_blocks`` and the strata ``near`` it.
+
+    Two settled members are connected already and never meet. A group whose members all have the
+    same smallest leader, other than its own, has no pair of its own and is left out.
+    """
     n_blocks = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / block_weight)
     nearby = Window.partitionBy("leader").orderBy("band").rangeBetween(-1, 1)
     group, smallest = Window.partitionBy("leader"), F.coalesce(F.get("earlier", 0), "leader")
     lowest, highest = F.min("lowest").over(group), F.max("highest").over(group)
-    bands = scratch.store(
-        banded.groupBy("leader", "band")
+    return (
+        members.groupBy(_STRATUM)
         .agg(
             F.least(n_blocks, F.count("*")).alias("n_blocks"),
             F.min(smallest).alias("lowest"),
             F.max(smallest).alias("highest"),
         )
-        .withColumn("near", F.collect_list(F.struct("band", "n_blocks")).over(nearby))
+        .withColumn("near", F.collect_list(F.struct("band", "settled", "n_blocks")).over(nearby))
         .withColumn("has_pairs", (lowest < highest) | (lowest == F.col("leader")))
         .where("has_pairs")
+        .withColumn("near", F.filter("near", lambda near: ~(near["settled"] & F.col("settled"))))
     )
+
+
+def crowded_leaders(strata: DataFrame) -> DataFrame:
+    """Each ``leader`` whose group has more tiles than those of adjacent blocks."""
+    return strata.where(F.col("n_blocks") > 2).select("leader").distinct()
+
+
+def tile_members(members: DataFrame, strata: DataFrame, adjacent_only: bool = False) -> DataFrame:
+    """One row per tile that a member takes part in; ``is_other`` marks the tile's second block.
+
+    With ``adjacent_only``, a block meets just the blocks whose number is within one of its own, so
+    the tiles grow with the size of a group and not with its square.
+    """
+    block = F.pmod(F.xxhash64("node"), "n_blocks")
+    lowest, highest = F.lit(0).cast("long"), F.col("near.n_blocks") - 1
+    if adjacent_only:
+        lowest, highest = F.greatest(lowest, block - 1), F.least(highest, block + 1)
     paired = (
-        banded.join(bands, ["leader", "band"])
+        members.join(strata, _STRATUM)
         .withColumn("near", F.explode("near"))
-        .withColumn("near_block", F.explode(F.sequence(F.lit(0), F.col("near.n_blocks") - 1)))
+        .withColumn("near_block", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
     )
-    own = F.array("band", F.pmod(F.xxhash64("node"), "n_blocks"))
-    partner = F.array("near.band", "near_block")
+    own = F.array(F.expr("2 * band + int(settled)"), block)
+    partner = F.array(F.expr("2 * near.band + int(near.settled)"), "near_block")
     first, second = F.least(own, partner), F.greatest(own, partner)
     corners = [first[0], first[1], second[0], second[1]]
     return paired.select(
@@ -101,7 +133,7 @@ def _overlaps(sets: ShingleSets, one: int, others: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(found)[offsets_of(sizes)])
 
 
-def _linked_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+def _linked_pairs(tile: pa.Table, similarity: Similarity, spanning: bool) -> np.ndarray:
     """The row numbers of the tile's links, in two rows. Its first block must come first."""
     sets = ShingleSets(*from_lists(tile["shingles"]))
     earlier = ShingleSets(*from_lists(tile["earlier"]))
@@ -110,31 +142,35 @@ def _linked_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     one_block = corners[:2] == corners[2:]
     n_first = len(sets) - int(tile["is_other"].to_numpy().sum())
 
-    pairs = [np.zeros((2, 0), np.int64)]
+    pairs, component = [np.zeros((2, 0), np.int64)], np.arange(len(sets))
     for one in range(n_first):
         start = one + 1 if one_block else n_first
-        differing = np.bitwise_count(signatures[start:] ^ signatures[one]).sum(1, dtype=np.int64)
-        at_most = np.minimum((sizes[one] + sizes[start:] - differing) // 2, sizes[start:])
+        others = start + np.flatnonzero(component[start:] != component[one])
+        differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(1, dtype=np.int64)
+        at_most = np.minimum((sizes[one] + sizes[others] - differing) // 2, sizes[others])
         at_most = np.minimum(at_most, sizes[one])
-        others = start + np.flatnonzero(similarity.reached(at_most, sizes[one], sizes[start:]))
+        others = others[similarity.reached(at_most, sizes[one], sizes[others])]
         if len(others):
             others = others[_overlaps(earlier, one, others) == 0]
             shared = _overlaps(sets, one, others)
             others = others[similarity.reached(shared, sizes[one], sizes[others])]
             pairs.append([np.full(len(others), one), others])
+            if spanning:
+                component[np.isin(component, component[others])] = component[one]
     return np.concatenate(pairs, axis=1)
 
 
-def compare_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def compare_tiles(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -> DataFrame:
     """Per tile and linked ``node``: the rows it links to (``n_links``) and a connected ``root``.
 
     ``tiles`` is ``tile_members`` with each node's ``shingles`` and ``n_rows``. Links are reduced to
-    these counts and a spanning forest inside the tile, so the output is never quadratic.
+    these counts and a spanning forest inside the tile, so the output is never quadratic. With
+    ``spanning``, pairs that the tile has connected already are skipped, and so are not counted.
     """
 
     def compare(tile: pa.Table) -> tuple:
         tile = tile.sort_by("is_other")
-        ones, others = _linked_pairs(tile, similarity)
+        ones, others = _linked_pairs(tile, similarity, spanning)
         nodes, n_rows = tile["node"].to_numpy(), tile["n_rows"].to_numpy()
         n_links = np.zeros(len(nodes), np.int64)
         np.add.at(n_links, np.append(ones, others), n_rows[np.append(others, ones)])

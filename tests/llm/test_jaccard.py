@@ -8,7 +8,7 @@ import pytest
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard import jaccard_join, keep_one_per_component
-from panelcast.llm.jaccard_tiles import bitmaps, tile_members
+from panelcast.llm.jaccard_tiles import bitmaps, group_members, settle, strata_of, tile_members
 from panelcast.llm.shingles import ShingleSets, Similarity
 from panelcast.session import small_frame
 from panelcast.sources.scratch import Scratch
@@ -77,6 +77,13 @@ def test_small_tiles_in_many_tasks_and_another_similarity_lose_no_link(spark, sp
     assert tuples(joined) == _all_pairs(rows, similarity)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 40)])
+def test_components_are_the_same_without_counting_links(spark, similarity):
+    rows = [row for row in ROWS if len(row[1] or "") < 10_000]
+    joined = jaccard_join(documents(spark, rows), similarity, block_weight=500, count_links=False)
+    assert tuples(joined) == in_order(row[:3] for row in _all_pairs(rows, similarity))
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark, joined):
     corpus = documents(spark, ROWS)
     kept = keep_one_per_component(corpus, joined)
@@ -85,8 +92,9 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, joined):
     assert tuples(kept, "doc_id", "size") == in_order((name, "mine") for name in [*names, None])
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert jaccard_join(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table_stays_empty(spark, count_links):
+    assert jaccard_join(documents(spark, []), count_links=count_links).isEmpty()
 
 
 def test_bitmaps_bound_the_overlap_from_above_and_rule_out_strangers():
@@ -98,16 +106,38 @@ def test_bitmaps_bound_the_overlap_from_above_and_rule_out_strangers():
     assert Similarity().reached(at_most, sets.sizes, sets.sizes[0]).tolist() == [True, True, False]
 
 
+def _one_group(spark, n_nodes, size):
+    columns = ["id AS node", f"{size} AS size", "array(0L) AS leaders"]
+    return group_members(spark.range(n_nodes).selectExpr(*columns), Similarity())
+
+
+def _nodes_by_tile(members, block_weight, adjacent_only=False):
+    tiles = tile_members(members, strata_of(members, block_weight), adjacent_only).toPandas()
+    return tiles.groupby(["stratum", "block", "other_stratum", "other_block"])["node"]
+
+
 def test_a_huge_group_becomes_bounded_tiles_of_comparable_sizes(spark):
-    columns = ["id AS node", "if(id < 9, 750, 50) AS size", "array(0L) AS leaders"]
-    members = spark.range(3000).selectExpr(*columns)
-    with Scratch(spark) as scratch:
-        tiles = tile_members(members, Similarity(), scratch, block_weight=90_000).toPandas()
-    nodes = tiles.groupby(["band", "block", "other_band", "other_block"])["node"]
+    nodes = _nodes_by_tile(_one_group(spark, 3000, "if(id < 9, 750, 50)"), block_weight=90_000)
     assert nodes.size().max() < 750
     assert not ((nodes.min() < 9) & (nodes.max() >= 9)).any()
 
 
+def test_adjacent_blocks_put_a_member_into_at_most_three_tiles(spark):
+    nodes = _nodes_by_tile(_one_group(spark, 3000, 50), block_weight=9_000, adjacent_only=True)
+    assert nodes.ngroups == 100 + 99
+    assert nodes.size().sum() <= 3 * 3000
+
+
+def test_unconnected_members_meet_everyone_and_settled_ones_never_meet(spark):
+    labels = spark.range(2, 3000).selectExpr("id AS node", "if(id < 4, 2L, 4L) AS label")
+    with Scratch(spark) as scratch:
+        nodes = _nodes_by_tile(settle(_one_group(spark, 3000, 50), labels, scratch), 9_000)
+    tiles = nodes.agg(set)
+    assert len(tiles) == 100 + 1
+    assert all(tile >= {0, 1, 2, 3} for tile in tiles)
+    assert sorted(node for tile in tiles for node in tile if node >= 4) == list(range(4, 3000))
+
+
 def test_long_paths_and_stars_are_connected_across_tasks(spark, spread_out):
     edges = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1300)]
     with Scratch(spark) as scratch:
