@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns, season
 from panelcast.functions.decisions import rain_conditions
-from panelcast.operators.labels import next_day_label
+from panelcast.operators.labels import label_counts, next_day_label
 from panelcast.operators.windows import block_window, in_blocks, own_rows, with_neighbours
 from panelcast.schema import (
     HISTORY,
@@ -66,12 +66,16 @@ def _matrix_candidates(panel: DataFrame) -> DataFrame:
     return own_rows(visible.withColumns(history_columns(block_window().rangeBetween)))
 
 
-def feature_matrix(panel: DataFrame) -> DataFrame:
+def feature_matrix(panel: DataFrame, tally: Observation | None = None) -> DataFrame:
     """The training matrix: the labelled station days whose whole history is known.
 
-    The panel is labelled on the way unless it already has a ``rain_tomorrow`` column.
+    The panel is labelled on the way unless it already has a ``rain_tomorrow`` column. ``tally``
+    receives the ``label_counts`` of all panel rows when the matrix is first computed.
     """
-    usable = _matrix_candidates(panel).where(none_null([LABEL, *HISTORY_COLUMNS]))
+    candidates = _matrix_candidates(panel)
+    if tally is not None:
+        candidates = candidates.observe(tally, *label_counts())
+    usable = candidates.where(none_null([LABEL, *HISTORY_COLUMNS]))
     return usable.withColumns(calendar_columns()).select(MATRIX_COLUMNS)
 
 

@@ -23,6 +23,12 @@ def with_label(panel: DataFrame, **next_day_values: str) -> DataFrame:
     return own_rows(in_blocks(panel, ahead=1).withColumns({LABEL: next_day_label(), **extras}))
 
 
+def label_counts() -> list[Column]:
+    """Aggregates that count the ``dry``, ``rain`` and ``unlabelled`` rows."""
+    classes = {"dry": 0, "rain": 1, "unlabelled": None}
+    return [F.count_if(F.col(LABEL).eqNullSafe(y)).alias(name) for name, y in classes.items()]
+
+
 def _before_breaks(panel: DataFrame) -> DataFrame:
     """The rows whose next day is absent, with the station's ``next`` row if there is one."""
     rows = panel.select("location", "region", "date", "rain_sum")
