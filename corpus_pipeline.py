@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id or without words are copies of nothing and stay.
     """
-    return keep_one_per_component(docs, jaccard_join(docs))
+    return keep_one_per_component(docs, jaccard_join(docs, count_links=False))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
