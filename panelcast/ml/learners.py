@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, ElementwiseProduct, VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
@@ -40,6 +40,13 @@ def _partition_count(n_rows: int) -> int:
     return max(MIN_TASKS, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def _without_summary(fitted: PipelineModel) -> PipelineModel:
+    """Drop the training summary: it holds the session, which cannot always be sent to tasks."""
+    classifier = fitted.stages[-1]
+    classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return fitted
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Encoded training rows, shared by all learners that fit on them."""
@@ -134,7 +141,7 @@ class Logistic(Learner):
                 tol=1e-7,
             ),
         ]
-        return Pipeline(stages=stages).fit(data.examples)
+        return _without_summary(Pipeline(stages=stages).fit(data.examples))
 
     @staticmethod
     def coefficients(fitted: PipelineModel) -> tuple[np.ndarray, float]:
@@ -189,7 +196,7 @@ class Forest(TreeLearner):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        return PipelineModel([estimator.fit(data.examples)])
+        return _without_summary(PipelineModel([estimator.fit(data.examples)]))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
@@ -133,3 +134,11 @@ def test_the_earliest_of_the_best_settings_wins():
     areas = {0.1: None, 1.0: 0.7, 10.0: 0.7}
     trials = [Trial(Logistic(c=c), [FoldResult(1, 4, 4, area)]) for c, area in areas.items()]
     assert best_trial(trials).learner.c == 1.0
+
+
+@pytest.mark.parametrize("learner", [Logistic(), Forest(trees=2, max_depth=2)], ids=str)
+def test_a_model_scores_in_a_session_that_has_observed_a_query(data, rows, learner):
+    tally = Observation()
+    rows.observe(tally, F.count("*").alias("n")).collect()
+    probs = _probs(RainModel.fit(learner, data), rows)
+    assert len(probs) == tally.get["n"] and None not in probs
