@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.keys import on_days
 from panelcast.schema import KEY
 
 
@@ -33,5 +34,6 @@ class Derivation(NamedTuple):
 
     def recompute(self, panel: DataFrame, changed: DataFrame) -> DataFrame:
         """The affected rows, as deriving the whole updated ``panel`` would give them."""
-        context = panel.join(self.needed_for(changed), KEY, "left_semi")
-        return self.derive(context).join(self.affected_by(changed), KEY, "left_semi")
+        context = on_days(panel, self.needed_for(changed))
+        derived = on_days(self.derive(context), self.affected_by(changed))
+        return derived.select(*KEY, *[name for name in derived.columns if name not in KEY])
