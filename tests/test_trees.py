@@ -70,6 +70,19 @@ def test_a_forest_keeps_to_its_settings_and_survives_storage(spark, data, rows,
     np.testing.assert_allclose(_probs(RainModel.read(spark, workspace.root), rows)[::10], expected)
 
 
+def test_forests_that_differ_in_depth_share_their_upper_levels(spark, data, rows, monkeypatch):
+    shallow, deep = Forest(trees=3, max_depth=2), Forest(trees=3, max_depth=5)
+
+    def nodes(learner, examples):
+        return [tree.nodes.tolist() for tree in learner.fit(examples).stages[0].trees]
+
+    expected = {learner: nodes(learner, data) for learner in (shallow, deep)}
+    with training_sets(rows, [deep]) as sets:
+        assert nodes(deep, sets[deep]) == expected[deep]
+        monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+        assert nodes(shallow, sets[deep]) == expected[shallow]
+
+
 def test_a_cached_example_has_no_entry_per_station(data):
     blocks, _ = data.binned_blocks()
     assert sum(len(pickle.dumps(block)) for block in blocks.collect()) < 60 * data.n_rows
