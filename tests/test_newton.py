@@ -1,10 +1,12 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
-from panelcast.ml.learners import Logistic, training_sets
+from panelcast.ml.learners import LOGISTIC_GRID, Logistic, training_sets
 from panelcast.ml.model import RainModel
+from panelcast.schema import LABEL
 from panelcast.session import shared_folder
 from tests.networks import network_rows
 
@@ -14,6 +16,19 @@ def rows(spark):
     return network_rows(spark, n_stations=150, n_days=40)
 
 
+def test_a_few_passes_reach_the_minimum_on_a_wide_network(rows):
+    learners = [Logistic(c=setting.c, max_iterations=12) for setting in LOGISTIC_GRID]
+    with training_sets(rows, learners) as sets:
+        models = [RainModel.fit(learner, sets[learner]) for learner in learners]
+    encoded = models[0].preprocessing.with_vectors(rows).select("features", LABEL).collect()
+    x, y = np.array([x.toArray() for x, _ in encoded]), np.array([y for _, y in encoded])
+    for model in models:
+        weights, intercept = Logistic.coefficients(model.pipeline)
+        errors = 1 / (1 + np.exp(-x @ weights - intercept)) - y
+        slopes = [*(errors @ x + weights / model.learner.c), errors.sum()]
+        np.testing.assert_allclose(slopes, 0, atol=1e-5)
+
+
 def test_fitting_writes_no_copy_of_the_examples(spark, rows):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.rglob("part-*"))
