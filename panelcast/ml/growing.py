@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.ml.blocks import KEPT, N_NUMERIC, Block, sigmoid, summed
 from panelcast.ml.preprocessing import NUMERIC
-from panelcast.ml.trees import BINS, NODE, Cuts, at, codes_of, leaf_means, reached
+from panelcast.ml.trees import BINS, NODE, Cuts, at, codes_of, leaves, node_means, reached
 
 ROWS_FOR_CUTS = 20_000
 DRAW_BITS = 16
@@ -93,6 +93,18 @@ def bin_cuts(examples: DataFrame, n_rows: int) -> Cuts:
     return cuts
 
 
+def _histogram(cells: np.ndarray) -> Histogram:
+    filled = np.flatnonzero(cells.real > 0)
+    return filled.astype(np.min_scalar_type(len(cells))), cells[filled]
+
+
+def _cells(histograms: Iterable[Histogram], n_cells: int) -> np.ndarray:
+    cells = np.zeros(n_cells, complex)
+    for filled, sums in histograms:
+        cells[filled] += sums
+    return cells
+
+
 class _Level:
     """The splits that the open nodes of a tree try, and the histogram cells that judge them.
 
@@ -135,14 +147,18 @@ class _Level:
                 hit = np.flatnonzero((turn < self.growth.tried) & (slots > 0))
                 cell = at(node, hit) * self.growth.tried + at(turn, hit)
                 np.add.at(cells[self.n_bins :], cell, at(amounts, hit))
-        filled = np.flatnonzero(cells.real > 0)
-        return filled.astype(np.min_scalar_type(self.n_cells)), cells[filled]
+        return _histogram(cells)
 
-    def split(self, histograms: Iterable[Histogram]) -> np.ndarray:
+    def arranged(self, sums: np.ndarray) -> np.ndarray:
+        """The cells, from one row per newest node that holds every bin and then every slot."""
+        by_bin, by_slot = np.hsplit(sums[self.open], [N_NUMERIC * BINS])
+        bins = by_bin.reshape(-1, N_NUMERIC, BINS)[self.try_node, self.try_column]
+        slots = at(self.ring, self.start[:, None] + np.arange(self.growth.tried))
+        levels = np.take_along_axis(by_slot, slots, axis=1)
+        return np.concatenate([bins.ravel(), levels.ravel(), [sums[0, :BINS].sum()]])
+
+    def split(self, cells: np.ndarray) -> np.ndarray:
         """The tree's newest nodes, each with its best split if any, followed by their children."""
-        cells = np.zeros(self.n_cells, complex)
-        for filled, sums in histograms:
-            np.add.at(cells, filled, sums)
         nodes = self.tree.nodes.copy()
         if self.tree.depth == 0:
             nodes["count"], nodes["total"] = cells[-1].real, cells[-1].imag
@@ -173,11 +189,6 @@ class _Level:
 
     def _add_bins(self, cells: np.ndarray, codes: np.ndarray, *by_row: np.ndarray) -> None:
         rows, node, amounts = by_row
-        if len(self.try_node) == len(self.open) * N_NUMERIC:
-            first = node * (N_NUMERIC * BINS)
-            for column, bins in enumerate(codes[:N_NUMERIC]):
-                np.add.at(cells[column * BINS :], first + at(bins, rows), amounts)
-            return
         offset = self.try_column * codes.shape[1]
         this, end = at(self.first_try, node), at(self.first_try[1:], node)
         while len(more := np.flatnonzero(this < end)):
@@ -201,10 +212,10 @@ class _Level:
         return [np.concatenate(both) for both in zip(by_value, by_level, strict=True)]
 
 
-def _lots(block: Block, growth: Growth, tree: Sapling) -> np.ndarray:
+def _lots(draws: np.ndarray, growth: Growth, number: int) -> np.ndarray:
     """A random number of ``DRAW_BITS`` bits per row, the same at every level of one tree."""
-    (factor,) = np.random.SeedSequence([growth.seed % 2**64, tree.number]).generate_state(1, "u8")
-    return (block.draws * (factor | np.uint64(1)) >> np.uint64(64 - DRAW_BITS)).view(np.int64)
+    (factor,) = np.random.SeedSequence([growth.seed % 2**64, number]).generate_state(1, "u8")
+    return (draws * (factor | np.uint64(1)) >> np.uint64(64 - DRAW_BITS)).view(np.int64)
 
 
 @cache
@@ -220,7 +231,7 @@ def _forest_histograms(
     coded = [(codes_of(block.numeric, block.slots, growth.width), block) for block in blocks]
     for number, tree in growing.value.items():
         drawn = (
-            (codes, at(_times_drawn(), _lots(block, growth, tree)), block.labels)
+            (codes, at(_times_drawn(), _lots(block.draws, growth, number)), block.labels)
             for codes, block in coded
         )
         yield number, _Level(tree, growth).histogram(drawn)
@@ -230,7 +241,8 @@ def _forest_split(
     growing: Broadcast, growth: Growth, group: tuple[int, Iterable[Histogram]]
 ) -> tuple[int, np.ndarray]:
     number, histograms = group
-    return number, _Level(growing.value[number], growth).split(histograms)
+    level = _Level(growing.value[number], growth)
+    return number, level.split(_cells(histograms, level.n_cells))
 
 
 def grow_forest(blocks: RDD, growth: Growth, trees: list[Sapling]) -> list[Sapling]:
@@ -251,19 +263,22 @@ def grow_forest(blocks: RDD, growth: Growth, trees: list[Sapling]) -> list[Sapli
     return [tree.down_to(growth.max_depth) for tree in trees]
 
 
-def _advanced(
-    trees: Sequence[Sapling], rate: float, codes: np.ndarray, margins: np.ndarray
-) -> np.ndarray:
-    for tree in trees:
-        margins = margins + (rate if tree.number else 1) * leaf_means(tree.nodes, tree.depth, codes)
-    return margins
-
-
 def _with_margins(
     trees: Sequence[Sapling], rate: float, width: int, scored: tuple[Block, np.ndarray]
 ) -> tuple[Block, np.ndarray]:
     block, margins = scored
-    return block, _advanced(trees, rate, codes_of(block.numeric, block.slots, width), margins)
+    for tree in trees:
+        leaf = leaves(tree.nodes, tree.depth, width, block.numeric, block.slots)
+        margins = margins + at((rate if tree.number else 1) * node_means(tree.nodes), leaf)
+    return block, margins
+
+
+def _smaller_sides(tree: Sapling) -> np.ndarray:
+    """Among the newest nodes, the root or the child of each split that has fewer rows."""
+    if tree.depth == 0:
+        return np.zeros(1, np.intp)
+    counts = tree.nodes["count"][tree.newest :].reshape(-1, 2)
+    return 2 * np.arange(len(counts)) + counts.argmin(axis=1)
 
 
 def _residual_histogram(
@@ -273,16 +288,41 @@ def _residual_histogram(
     subsample: float,
     scored: Iterable[tuple[Block, np.ndarray]],
 ) -> list[Histogram]:
-    """A task's sums for the last of ``trees``; the others are not in the margins yet."""
-    *recent, tree = trees
-
-    def residuals(block: Block, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = codes_of(block.numeric, block.slots, growth.width)
-        errors = block.labels - sigmoid(2 * _advanced(recent, rate, codes, margins))
-        targets = np.rint(errors * ((4 if tree.number else 2) / RESIDUAL_UNIT)) * RESIDUAL_UNIT
-        return codes, _lots(block, growth, tree) < round(subsample * 2**DRAW_BITS), targets
+    """A task's sums per bin and slot, for the smaller sides of the last of ``trees``.
 
-    return [_Level(tree, growth).histogram(residuals(*pair) for pair in scored)]
+    The other trees are not in the margins yet. Two numeric inputs share one table of bin by bin,
+    which halves the additions per row.
+    """
+    *recent, tree = trees
+    sides = tree.newest + _smaller_sides(tree)
+    side_of = np.full(len(tree.nodes), -1)
+    side_of[sides] = np.arange(len(sides))
+    by_pair = np.zeros((N_NUMERIC // 2, len(sides), BINS, BINS), complex)
+    by_slot = np.zeros((len(sides), growth.width), complex)
+    for block, margins in map(partial(_with_margins, recent, rate, growth.width), scored):
+        node = leaves(tree.nodes, tree.depth, growth.width, block.numeric, block.slots)
+        is_drawn = _lots(block.draws, growth, tree.number) < round(subsample * 2**DRAW_BITS)
+        rows = np.flatnonzero(is_drawn & at(side_of >= 0, node))
+        errors = at(block.labels, rows) - sigmoid(2 * at(margins, rows))
+        amounts = np.ones(len(rows), complex)
+        amounts.imag = np.rint(errors * ((4 if tree.number else 2) / RESIDUAL_UNIT)) * RESIDUAL_UNIT
+        side = at(side_of, at(node, rows))
+        first_pair, first_slot = side * BINS**2, side * growth.width
+        for cells, one, other in zip(by_pair, *np.split(block.numeric, 2), strict=True):
+            pairs = one.astype(np.uint16) * BINS + other
+            np.add.at(cells.reshape(-1), first_pair + at(pairs, rows), amounts)
+        for slots in block.slots:
+            np.add.at(by_slot.reshape(-1), first_slot + at(slots, rows), amounts)
+    # Slot 0 stands for a level that has no slot.
+    by_slot[:, 0] = 0
+    return [_histogram(np.hstack([*by_pair.sum(axis=3), *by_pair.sum(axis=2), by_slot]).ravel())]
+
+
+def _both_sides(tree: Sapling, smaller: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The sums of all newest nodes: a larger side has what the smaller leaves of its parent's."""
+    sums = np.repeat(parents - smaller, 2, axis=0)
+    sums[_smaller_sides(tree)] = smaller
+    return sums
 
 
 def _merged(*histograms: Histogram) -> Histogram:
@@ -299,19 +339,27 @@ def grow_boosted(
 
     The rows are cached with their margins every few trees, so a pass applies only the latest ones.
     """
-    scored, trees, n_applied, cached = blocks.map(lambda block: (block, 0.0)), [], 0, []
+    scored = blocks.map(lambda block: (block, np.zeros(len(block.labels))))
+    trees, n_applied, cached = [], 0, []
+    per_node = N_NUMERIC * BINS + growth.width
     try:
         for number in range(n_trees):
             if number - n_applied == TREES_PER_KEPT_MARGIN:
                 scored = scored.map(partial(_with_margins, trees[n_applied:], rate, growth.width))
                 cached.append(scored.persist(KEPT))
                 n_applied = number
-            tree = Sapling(number)
+            tree, parents = Sapling(number), None
             while tree.grows(growth):
                 latest = [*trees[n_applied:], tree]
-                sums = partial(_residual_histogram, latest, growth, rate, subsample)
-                histogram = summed(scored.mapPartitions(sums), _merged)
-                tree = tree.extended(_Level(tree, growth).split([histogram]))
+                add_up = partial(_residual_histogram, latest, growth, rate, subsample)
+                histogram = summed(scored.mapPartitions(add_up), _merged)
+                n_sides = len(_smaller_sides(tree))
+                sums = _cells([histogram], n_sides * per_node).reshape(n_sides, per_node)
+                if tree.depth:
+                    sums = _both_sides(tree, sums, parents)
+                level = _Level(tree, growth)
+                tail = level.split(level.arranged(sums))
+                tree, parents = tree.extended(tail), sums[np.flatnonzero(tail["gain"])]
             trees.append(tree)
             if len(cached) > 1:
                 cached.pop(0).unpersist()

@@ -89,9 +89,11 @@ class TrainingSet:
         with self._lock:
             if self._binned is None:
                 cuts = self._cuts = bin_cuts(self.examples, self.n_rows)
+                narrow = np.min_scalar_type(self.preprocessing.levels.width)
 
                 def in_bins(block: Block) -> Block:
-                    return block._replace(numeric=binned(block.numeric, cuts))
+                    bins = binned(block.numeric, cuts)
+                    return block._replace(numeric=bins, slots=block.slots.astype(narrow))
 
                 busy = _busy_tasks(self.examples.sparkSession, self.n_rows)
                 n_tasks = busy * math.ceil(self.n_rows / (busy * MAX_ROWS_PER_TASK))

@@ -21,6 +21,8 @@ from panelcast.sources.folders import Folder
 from panelcast.sources.shipping import ship_package
 
 BINS = 32
+# Up to this size, asking every row each question of a tree beats looking up each row's own.
+MAX_SWEPT_NODES = 127
 
 # A row goes to node ``left + 1`` if its code in ``column`` is the slot ``low``, or a bin from
 # ``low`` on; else to ``left``. A leaf has no ``gain`` and is its own ``left``.
@@ -66,10 +68,28 @@ def reached(nodes: np.ndarray, depth: int, codes: np.ndarray, rows: np.ndarray)
     return node
 
 
+def leaves(
+    nodes: np.ndarray, depth: int, width: int, bins: np.ndarray, slots: np.ndarray
+) -> np.ndarray:
+    """The leaf of every row, found in a small tree by comparing whole columns."""
+    if len(nodes) > MAX_SWEPT_NODES:
+        return reached(nodes, depth, codes_of(bins, slots, width), np.arange(bins.shape[1]))
+    node = np.zeros(bins.shape[1], np.uint8)
+    for number, (column, low, left, *_, gain) in enumerate(nodes.tolist()):
+        if gain > 0:
+            right = bins[column] >= low if column < N_NUMERIC else slots[column - N_NUMERIC] == low
+            node += (node == number).view(np.uint8) * (right.view(np.uint8) + (left - number))
+    return node
+
+
+def node_means(nodes: np.ndarray) -> np.ndarray:
+    """The mean training target of each node."""
+    return nodes["total"] / np.maximum(nodes["count"], 1)
+
+
 def leaf_means(nodes: np.ndarray, depth: int, codes: np.ndarray) -> np.ndarray:
     """For each row of ``codes``, the mean training target of its leaf."""
-    means = nodes["total"] / np.maximum(nodes["count"], 1)
-    return at(means, reached(nodes, depth, codes, np.arange(codes.shape[1])))
+    return at(node_means(nodes), reached(nodes, depth, codes, np.arange(codes.shape[1])))
 
 
 def _slots(nodes: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@ import pickle
 import numpy as np
 import pytest
 
+from panelcast.ml import growing
 from panelcast.ml.learners import Boosting, Forest, training_sets
 from panelcast.ml.model import RainModel
 from panelcast.schema import KEY, LABEL, NUMERIC_INPUTS
@@ -83,6 +84,22 @@ def test_forests_that_differ_in_depth_share_their_upper_levels(spark, data, rows
         assert nodes(shallow, sets[deep]) == expected[shallow]
 
 
+def test_boosting_adds_up_only_the_smaller_side_of_each_split(data, dense, monkeypatch):
+    summed, added = growing.summed, []
+
+    def recorded(*arguments):
+        filled, sums = summed(*arguments)
+        added.append(sums.real.sum())
+        return filled, sums
+
+    monkeypatch.setattr(growing, "summed", recorded)
+    (tree,) = Boosting(trees=1, max_depth=9, subsample=1.0).fit(data).stages[0].trees
+    assert len(added) == 9 and max(added[1:]) < 0.55 * added[0]
+
+    means, signs = np.array([tree.predict(x) for x in dense[0]]), 2.0 * dense[1] - 1
+    np.testing.assert_allclose([signs[means == mean].mean() for mean in means], means, atol=1e-12)
+
+
 def test_a_cached_example_has_no_entry_per_station(data):
     blocks, _ = data.binned_blocks()
     assert sum(len(pickle.dumps(block)) for block in blocks.collect()) < 60 * data.n_rows
