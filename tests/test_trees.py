@@ -100,6 +100,29 @@ def test_boosting_adds_up_only_the_smaller_side_of_each_split(data, dense, monke
     np.testing.assert_allclose([signs[means == mean].mean() for mean in means], means, atol=1e-12)
 
 
+def test_a_forest_pass_is_sent_only_the_newest_levels(spark, data, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+
+    def recorded(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    trees = Forest(trees=4, max_depth=20, min_leaf=1).fit(data).stages[0].trees
+    assert sum(sent) < 3 * sum(tree.nodes.nbytes for tree in trees)
+
+
+def test_a_forest_grown_a_few_trees_at_a_time_is_the_same(spark, data, rows, monkeypatch):
+    learner, context = Forest(trees=5, max_depth=4), spark.sparkContext
+    expected = [tree.nodes.tolist() for tree in learner.fit(data).stages[0].trees]
+    cached = set(context._jsc.getPersistentRDDs())
+    monkeypatch.setattr(growing, "PLACES_PER_CORE", 2 * data.n_rows // context.defaultParallelism)
+    with training_sets(rows, [learner]) as sets:
+        trees = learner.fit(sets[learner]).stages[0].trees
+    assert [tree.nodes.tolist() for tree in trees] == expected
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
 def test_a_cached_example_has_no_entry_per_station(data):
     blocks, _ = data.binned_blocks()
     assert sum(len(pickle.dumps(block)) for block in blocks.collect()) < 60 * data.n_rows
