@@ -123,6 +123,12 @@ def test_a_forest_grown_a_few_trees_at_a_time_is_the_same(spark, data, rows, mon
     assert set(context._jsc.getPersistentRDDs()) <= cached
 
 
+def test_scoring_tasks_get_a_forest_without_its_training_sums(data):
+    (forest,) = Forest(trees=4, max_depth=20, min_leaf=1).fit(data).stages
+    sent = len(pickle.dumps(forest.scorer())) - len(pickle.dumps(forest.trees[0].cuts))
+    assert sent < 20 * sum(len(tree.nodes) for tree in forest.trees)
+
+
 def test_a_cached_example_has_no_entry_per_station(data):
     blocks, _ = data.binned_blocks()
     assert sum(len(pickle.dumps(block)) for block in blocks.collect()) < 60 * data.n_rows
