@@ -129,6 +129,14 @@ def test_scoring_tasks_get_a_forest_without_its_training_sums(data):
     assert sent < 20 * sum(len(tree.nodes) for tree in forest.trees)
 
 
+def test_forests_of_one_grid_are_grown_in_one_go_whichever_comes_first(spark, rows, monkeypatch):
+    shallow, deep = Forest(trees=3, max_depth=2), Forest(trees=3, max_depth=4)
+    with training_sets(rows, [shallow, deep, Boosting()]) as sets:
+        assert {tree.depth for tree in shallow.fit(sets[shallow]).stages[0].trees} == {2}
+        monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+        assert {tree.depth for tree in deep.fit(sets[deep]).stages[0].trees} == {4}
+
+
 def test_a_cached_example_has_no_entry_per_station(data):
     blocks, _ = data.binned_blocks()
     assert sum(len(pickle.dumps(block)) for block in blocks.collect()) < 60 * data.n_rows
