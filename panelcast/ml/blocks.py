@@ -50,18 +50,25 @@ def _joined(pieces: list[Block]) -> Block:
     return Block._make(np.concatenate(values, axis=-1) for values in zip(*pieces, strict=True))
 
 
-def _filled(pieces: Iterable[Block]) -> Iterator[Block]:
+def _filled(pieces: Iterable[Block], min_rows: int = BLOCK_ROWS) -> Iterator[Block]:
     waiting, n_rows = [], 0
     for piece in pieces:
         waiting.append(piece)
         n_rows += len(piece.labels)
-        if n_rows >= BLOCK_ROWS:
+        if n_rows >= min_rows:
             yield _joined(waiting)
             waiting, n_rows = [], 0
     if n_rows:
         yield _joined(waiting)
 
 
+def resized(blocks: Iterable[Block], n_rows: int) -> Iterator[Block]:
+    """The same examples in blocks of about ``n_rows``, and always fewer than twice as many."""
+    for block in _filled(blocks, n_rows):
+        n_parts = max(1, len(block.labels) // n_rows)
+        yield from map(Block, *(np.array_split(values, n_parts, axis=-1) for values in block))
+
+
 def as_blocks(examples: DataFrame, prepare: Callable[[Block], Block]) -> RDD:
     """The examples of each partition in blocks, as ``prepare`` leaves them."""
 

@@ -9,7 +9,7 @@ are exact and a row is drawn by the hash of its key, so the layout of the rows c
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.ml.blocks import KEPT, N_NUMERIC, Block, sigmoid, summed
+from panelcast.ml.blocks import KEPT, N_NUMERIC, Block, resized, sigmoid, summed
 from panelcast.ml.preprocessing import NUMERIC
 from panelcast.ml.trees import BINS, NODE, Cuts, Forks, at, codes_of, leaves, node_means
 
@@ -26,6 +26,10 @@ ROWS_FOR_CUTS = 20_000
 DRAW_BITS = 16
 # Residuals are multiples of this, so that they add up exactly in any order.
 RESIDUAL_UNIT = 2.0**-20
+# Within a block, one integer holds a cell: residual units in the low bits and rows above them.
+# A residual has at most 2**22 units, which leaves room for 2**19 rows.
+UNIT_BITS = 43
+BOOSTED_BLOCK_ROWS = 120_000
 TREES_PER_KEPT_MARGIN = 3
 # A row's place in one growing tree takes under two bytes on average.
 PLACES_PER_CORE = 60_000_000
@@ -92,6 +96,14 @@ class Sapling(NamedTuple):
             levels.append(forks._replace(left=forks.left - end))
         return levels
 
+    def leaves(self, width: int, bins: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The node at which each row ends."""
+        return leaves(self.nodes, self.depth, width, bins, slots)
+
+    def steps(self, rate: float) -> np.ndarray:
+        """What each node of a boosted tree adds to the margin of a row that ends there."""
+        return (rate if self.number else 1) * node_means(self.nodes)
+
     def extended(self, tail: np.ndarray) -> "Sapling":
         """The tree with ``tail``, its newest nodes and their children, in the place of those."""
         nodes = np.concatenate([self.nodes[: self.newest], tail])
@@ -354,13 +366,33 @@ def grow_forest(blocks: RDD, n_rows: int, growth: Growth, trees: list[Sapling])
     return [tree.down_to(growth.max_depth) for tree in trees]
 
 
+def _unscored(blocks: Iterable[Block]) -> Iterator[tuple[Block, np.ndarray]]:
+    """Larger blocks with margins of 0, in which each number holds the bins of two inputs."""
+    for block in resized(blocks, BOOSTED_BLOCK_ROWS):
+        one, other = np.split(block.numeric, 2)
+        pairs = one.astype(np.uint16) * BINS + other
+        yield block._replace(numeric=pairs), np.zeros(len(block.labels))
+
+
+def _asked_bins(trees: Sequence[Sapling], pairs: np.ndarray) -> np.ndarray:
+    """The bins of each numeric input, filled in only where one of ``trees`` asks for them."""
+    bins = np.empty((N_NUMERIC, pairs.shape[1]), np.uint8)
+    asked = {column for tree in trees for column in tree.nodes["column"][tree.nodes["gain"] > 0]}
+    for column in asked:
+        if column < len(pairs):
+            bins[column] = pairs[column] >> (BINS.bit_length() - 1)
+        elif column < N_NUMERIC:
+            bins[column] = pairs[column - len(pairs)] & (BINS - 1)
+    return bins
+
+
 def _with_margins(
     trees: Sequence[Sapling], rate: float, width: int, scored: tuple[Block, np.ndarray]
 ) -> tuple[Block, np.ndarray]:
     block, margins = scored
+    bins = _asked_bins(trees, block.numeric)
     for tree in trees:
-        leaf = leaves(tree.nodes, tree.depth, width, block.numeric, block.slots)
-        margins = margins + at((rate if tree.number else 1) * node_means(tree.nodes), leaf)
+        margins = margins + at(tree.steps(rate), tree.leaves(width, bins, block.slots))
     return block, margins
 
 
@@ -372,41 +404,80 @@ def _smaller_sides(tree: Sapling) -> np.ndarray:
     return 2 * np.arange(len(counts)) + counts.argmin(axis=1)
 
 
+class _Residuals(NamedTuple):
+    """A histogram of residuals. It travels as whole numbers, which take about half the room."""
+
+    filled: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, filled: np.ndarray, counts: np.ndarray, units: np.ndarray) -> "_Residuals":
+        return cls(filled, counts + units * (1j * RESIDUAL_UNIT))
+
+    def __reduce__(self) -> tuple:
+        counts, units = self.sums.real, self.sums.imag / RESIDUAL_UNIT
+        return self.of, (self.filled, _narrowed(counts), _narrowed(units))
+
+
+def _narrowed(whole: np.ndarray) -> np.ndarray:
+    return whole.astype(np.min_scalar_type(-1 - int(np.abs(whole).max(initial=0))))
+
+
+def _block_residuals(block: Block, n_sides: int, width: int, *by_row: np.ndarray) -> _Residuals:
+    """The sums per side, bin and slot of some rows, given with their sides and residual units.
+
+    Two numeric inputs share one table of bin by bin, which halves the additions per row.
+    """
+    rows, side, units = by_row
+    amounts = units + (1 << UNIT_BITS)
+    by_pair = np.zeros((N_NUMERIC // 2, n_sides, BINS, BINS), np.int64)
+    by_slot = np.zeros((n_sides, width), np.int64)
+    first_pair = (side * BINS**2).astype(np.min_scalar_type(n_sides * BINS**2))
+    for cells, pairs in zip(by_pair, block.numeric, strict=True):
+        np.add.at(cells.reshape(-1), first_pair + at(pairs, rows), amounts)
+    first_slot = side * width
+    for slots in block.slots:
+        np.add.at(by_slot.reshape(-1), first_slot + at(slots, rows), amounts)
+    # Slot 0 stands for a level that has no slot.
+    by_slot[:, 0] = 0
+    cells = np.hstack([*by_pair.sum(axis=3), *by_pair.sum(axis=2), by_slot]).ravel()
+    filled = np.flatnonzero(cells > 0).astype(np.min_scalar_type(len(cells)))
+    sums = at(cells, filled)
+    counts = (sums + (1 << (UNIT_BITS - 1))) >> UNIT_BITS
+    return _Residuals.of(filled, counts, sums - (counts << UNIT_BITS))
+
+
 def _residual_histogram(
     trees: Sequence[Sapling],
     growth: Growth,
     rate: float,
     subsample: float,
     scored: Iterable[tuple[Block, np.ndarray]],
-) -> list[Histogram]:
+) -> list[_Residuals]:
     """A task's sums per bin and slot, for the smaller sides of the last of ``trees``.
 
-    The other trees are not in the margins yet. Two numeric inputs share one table of bin by bin,
-    which halves the additions per row.
+    The other trees are not in the margins yet.
     """
     *recent, tree = trees
     sides = tree.newest + _smaller_sides(tree)
-    side_of = np.full(len(tree.nodes), -1)
+    side_of = np.zeros(len(tree.nodes), np.intp)
     side_of[sides] = np.arange(len(sides))
-    by_pair = np.zeros((N_NUMERIC // 2, len(sides), BINS, BINS), complex)
-    by_slot = np.zeros((len(sides), growth.width), complex)
-    for block, margins in map(partial(_with_margins, recent, rate, growth.width), scored):
-        node = leaves(tree.nodes, tree.depth, growth.width, block.numeric, block.slots)
+    so_far = []
+    for block, margins in scored:
+        codes = growth.width, _asked_bins(trees, block.numeric), block.slots
+        node = tree.leaves(*codes)
         is_drawn = _lots(block.draws, growth, tree.number) < round(subsample * 2**DRAW_BITS)
-        rows = np.flatnonzero(is_drawn & at(side_of >= 0, node))
-        errors = at(block.labels, rows) - sigmoid(2 * at(margins, rows))
-        amounts = np.ones(len(rows), complex)
-        amounts.imag = np.rint(errors * ((4 if tree.number else 2) / RESIDUAL_UNIT)) * RESIDUAL_UNIT
+        is_in_side = reduce(np.logical_or, (node == side for side in sides.tolist()))
+        rows = np.flatnonzero(is_drawn & is_in_side)
+        latest = at(margins, rows)
+        for earlier in recent:
+            latest += at(earlier.steps(rate), at(earlier.leaves(*codes), rows))
+        errors = at(block.labels, rows) - sigmoid(2 * latest)
+        units = np.rint(errors * ((4 if tree.number else 2) / RESIDUAL_UNIT)).astype(np.int64)
         side = at(side_of, at(node, rows))
-        first_pair, first_slot = side * BINS**2, side * growth.width
-        for cells, one, other in zip(by_pair, *np.split(block.numeric, 2), strict=True):
-            pairs = one.astype(np.uint16) * BINS + other
-            np.add.at(cells.reshape(-1), first_pair + at(pairs, rows), amounts)
-        for slots in block.slots:
-            np.add.at(by_slot.reshape(-1), first_slot + at(slots, rows), amounts)
-    # Slot 0 stands for a level that has no slot.
-    by_slot[:, 0] = 0
-    return [_histogram(np.hstack([*by_pair.sum(axis=3), *by_pair.sum(axis=2), by_slot]).ravel())]
+        sums = _block_residuals(block, len(sides), growth.width, rows, side, units)
+        so_far = [_merged(*so_far, sums)]
+    return so_far
 
 
 def _both_sides(tree: Sapling, smaller: np.ndarray, parents: np.ndarray) -> np.ndarray:
@@ -416,11 +487,11 @@ def _both_sides(tree: Sapling, smaller: np.ndarray, parents: np.ndarray) -> np.n
     return sums
 
 
-def _merged(*histograms: Histogram) -> Histogram:
+def _merged(*histograms: _Residuals) -> _Residuals:
     filled, sums = map(np.concatenate, zip(*histograms, strict=True))
     order = np.argsort(filled, kind="stable")
     starts = np.flatnonzero(np.diff(filled[order].astype(np.intp), prepend=-1))
-    return filled[order[starts]], np.add.reduceat(sums[order], starts)
+    return _Residuals(filled[order[starts]], np.add.reduceat(sums[order], starts))
 
 
 def grow_boosted(
@@ -430,7 +501,7 @@ def grow_boosted(
 
     The rows are cached with their margins every few trees, so a pass applies only the latest ones.
     """
-    scored = blocks.map(lambda block: (block, np.zeros(len(block.labels))))
+    scored = blocks.mapPartitions(_unscored)
     trees, n_applied, cached = [], 0, []
     per_node = N_NUMERIC * BINS + growth.width
     try:
