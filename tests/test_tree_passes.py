@@ -6,7 +6,7 @@ import pytest
 from panelcast.ml import growing
 from panelcast.ml.blocks import N_NUMERIC, Block
 from panelcast.ml.growing import Growth, Sapling
-from panelcast.ml.trees import BINS
+from panelcast.ml.trees import BINS, codes_of
 
 
 def _random_block(n_rows, sizes):
@@ -43,3 +43,29 @@ def test_the_largest_residuals_of_a_huge_block_add_up_exactly(label, residual):
     blocks = growing._unscored([block.take(np.zeros(n_rows, int))])
     _, sums = _root_residuals([(part, zeros - 9 * residual) for part, zeros in blocks], sizes)
     assert set(sums) == {n_rows * (1 + 1j * residual)}
+
+
+@pytest.mark.parametrize("n_stations, tried", [(2, 7), (2, 46), (20, 8), (900, 31), (900, 943)])
+def test_rows_kept_node_by_node_fill_the_cells_that_plain_counting_fills(n_stations, tried):
+    growth = Growth([n_stations, 9, 3], tried, max_depth=7, min_leaf=2, seed=5)
+    block = _random_block(3000, growth.sizes)
+    codes, mixes = codes_of(block.numeric, block.slots, growth.width), growing.Mixes.of(block)
+    for number, places in growing._at_roots(range(3), growth, block)[1].items():
+        tree, times = Sapling(number), growing._times(block, growth, number)
+        amounts = times * (1 + 1j * block.labels)
+        while tree.grows(growth):
+            node = tree.leaves(growth.width, block.numeric, block.slots)
+            sums = np.zeros((len(tree.nodes), N_NUMERIC * BINS + growth.width), complex)
+            for column, bins in enumerate(block.numeric):
+                np.add.at(sums[:, column * BINS :], (node, bins), amounts)
+            for slots in block.slots:
+                np.add.at(sums[:, N_NUMERIC * BINS :], (node, slots), amounts * (slots > 0))
+
+            level = growing._Level(tree.tips(), growth)
+            cells = np.zeros(level.n_cells, complex)
+            level.add(cells, block, mixes, places, 2 * times + block.labels)
+            np.testing.assert_array_equal(cells[:-1], level.arranged(sums[tree.newest :])[:-1])
+            depth, tree = tree.depth, tree.extended(level.split(cells))
+            for forks in tree.forks_from(depth, growth.width):
+                places = places.below(forks, codes)
+        assert tree.depth > 2 and tree.nodes["count"][0] == times.sum()
