@@ -1,9 +1,11 @@
 """Encoded rows inside tasks, as numpy arrays whose size does not depend on the number of levels."""
 
+import gc
 import math
 import pickle
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple, Self, TypeVar
 
 import numpy as np
@@ -93,10 +95,21 @@ def dealt_evenly(blocks: RDD, n_tasks: int) -> RDD:
     return blocks.flatMap(deal).partitionBy(n_tasks, int).values().mapPartitions(_filled)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spare a worker the walk through all imported modules when it cleans up after each task."""
+    gc.freeze()
+
+
+def _in_settled_worker(sums: Iterable[T]) -> Iterable[T]:
+    _settle_worker()
+    return sums
+
+
 def summed(sums: RDD, add: Callable[[T, T], T]) -> T:
     """Add up the tasks' sums in as many steps as it takes for only a few to meet in one place."""
     steps = math.ceil(math.log(sums.getNumPartitions(), SUMS_PER_MERGE))
-    return sums.treeReduce(add, max(1, steps))
+    return sums.mapPartitions(_in_settled_worker).treeReduce(add, max(1, steps))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

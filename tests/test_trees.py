@@ -1,3 +1,4 @@
+import gc
 import pickle
 
 import numpy as np
@@ -145,3 +146,11 @@ def test_a_cached_example_has_no_entry_per_station(data):
 @pytest.mark.parametrize("learner", [Forest(), Boosting()], ids=lambda learner: learner.kind)
 def test_trees_train_on_every_row_unless_told_otherwise(learner):
     assert learner.sample_bound() == (None, None)
+
+
+def test_a_worker_that_sums_no_longer_searches_its_modules_for_garbage(data):
+    def searches_modules(_):
+        return any(tracked is vars(np) for tracked in gc.get_objects())
+
+    blocks, _ = data.binned_blocks()
+    assert not growing.summed(blocks.map(searches_modules), max)
