@@ -42,7 +42,12 @@ Cuts = Sequence[Sequence[float]]
 
 def binned(numeric: np.ndarray, cuts: Cuts) -> np.ndarray:
     """For each value, how many of its input's ``cuts`` lie below it."""
-    return np.array(list(map(np.searchsorted, cuts, numeric)), np.uint8)
+    bins = np.empty(numeric.shape, np.uint8)
+    # With so few cuts, comparing whole columns to each is several times faster than searching.
+    for column, (values, between) in enumerate(zip(numeric, cuts, strict=True)):
+        is_above = np.greater_equal.outer(between, values)
+        bins[column] = len(between) - is_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return bins
 
 
 def codes_of(bins: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from panelcast.ml import growing
 from panelcast.ml.learners import Boosting, Forest, training_sets
 from panelcast.ml.model import RainModel
+from panelcast.ml.trees import BINS, binned
 from panelcast.schema import KEY, LABEL, NUMERIC_INPUTS
 from tests.networks import network_rows
 
@@ -154,3 +155,11 @@ def test_a_worker_that_sums_no_longer_searches_its_modules_for_garbage(data):
 
     blocks, _ = data.binned_blocks()
     assert not growing.summed(blocks.map(searches_modules), max)
+
+
+def test_values_get_the_bins_of_a_search_without_one(monkeypatch):
+    values = np.array([-np.inf, -1, -0.0, 0.25, 0.5, 30, 31, np.inf, np.nan])
+    cuts = [[], [0.5], list(range(BINS - 1))]
+    expected = [np.searchsorted(between, values).tolist() for between in cuts]
+    monkeypatch.setattr(np, "searchsorted", None)
+    assert binned(np.tile(values, (len(cuts), 1)), cuts).tolist() == expected
