@@ -14,6 +14,7 @@ from panelcast.operators.features import feature_matrix
 from panelcast.operators.splits import fold_column, model_rows, train_rows, with_folds
 from panelcast.schema import KEY, LABEL
 from panelcast.session import cut_lineage
+from panelcast.sources.scratch import Scratch
 from panelcast.sources.tables import read_table
 from tests import brute_force
 
@@ -142,3 +143,16 @@ def test_a_model_scores_in_a_session_that_has_observed_a_query(data, rows, learn
     rows.observe(tally, F.count("*").alias("n")).collect()
     probs = _probs(RainModel.fit(learner, data), rows)
     assert len(probs) == tally.get["n"] and None not in probs
+
+
+def test_a_fold_is_encoded_once_for_all_settings(rows, monkeypatch):
+    grid, store, plans = [Logistic(c=0.1), Forest(trees=2, max_depth=2)], Scratch.store, []
+    alone = [cross_validate(train_rows(rows), [learner], n_folds=1)[0] for learner in grid]
+
+    def recorded(scratch, scores):
+        plans.append(scores._jdf.queryExecution().optimizedPlan().toString())
+        return store(scratch, scores)
+
+    monkeypatch.setattr(Scratch, "store", recorded)
+    assert cross_validate(train_rows(rows), grid, n_folds=1) == alone
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
