@@ -9,7 +9,13 @@ from panelcast.ml.model import RainModel
 from panelcast.operators.keys import last_per_key
 from panelcast.schema import HOURLY_SUMMARIES, KEY, LIVE_MEASURES
 from panelcast.session import cached
-from panelcast.sources.polls import POLL_ORDER, poll_days, unusable_polls, usable_polls
+from panelcast.sources.polls import (
+    POLL_ORDER,
+    poll_days,
+    unusable_polls,
+    usable_polls,
+    without_hours,
+)
 from panelcast.sources.workspace import Workspace, by_day
 from panelcast.streaming.runner import merge_batches
 
@@ -54,7 +60,7 @@ def forecast_log(
 
 def _observations(polls: DataFrame) -> DataFrame:
     """Per station day, the freshest rain that was reported after the day had ended."""
-    days = poll_days(usable_polls(polls)).select(*KEY, *POLL_ORDER, "rain_sum")
+    days = poll_days(without_hours(usable_polls(polls))).select(*KEY, *POLL_ORDER, "rain_sum")
     is_over = F.col("fetched_at").cast("date") > F.col("date")
     return _freshest(days.where(is_over & F.isnotnull("rain_sum")))
 

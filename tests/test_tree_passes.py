@@ -69,3 +69,17 @@ def test_rows_kept_node_by_node_fill_the_cells_that_plain_counting_fills(n_stati
             for forks in tree.forks_from(depth, growth.width):
                 places = places.below(forks, codes)
         assert tree.depth > 2 and tree.nodes["count"][0] == times.sum()
+
+
+def test_a_boosting_pass_reads_few_bytes_per_row():
+    scored = list(growing._unscored([_random_block(50_000, [20, 9, 3])]))
+    assert len(pickle.dumps(scored)) < 42 * 50_000
+
+
+def test_packed_rows_keep_their_bins_and_slots_in_a_huge_network():
+    sizes = [60_000, 9, 3]
+    block = _random_block(2 * growing.BOOSTED_BLOCK_ROWS - 1, sizes)
+    by_slot = np.bincount(block.slots[block.slots > 0], minlength=N_NUMERIC + sum(sizes))
+    expected = np.concatenate([*map(np.bincount, block.numeric), by_slot])
+    histogram = _root_residuals(growing._unscored([block]), sizes)
+    np.testing.assert_array_equal(growing._cells([histogram], len(expected)).real, expected)
