@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
 from panelcast.ml.learners import BASELINES, FOREST_GRID, LOGISTIC_GRID, Boosting, Learner
-from panelcast.ml.model import RainModel, top_features
-from panelcast.ml.store import PRODUCTION, SCORE_TOLERANCE, ModelStore, tuned_name
+from panelcast.ml.model import RainModel, in_scoring_tasks, score_together, top_features
+from panelcast.ml.store import (
+    INPUTS_HASH,
+    PRODUCTION,
+    SCORE_TOLERANCE,
+    ModelStore,
+    inputs_hash,
+    tuned_name,
+)
 from panelcast.ml.tuning import Trial, best_trial, cross_validate
 from panelcast.operators import curves, metrics, mistakes
 from panelcast.operators.metrics import CONFUSION, METRICS
 from panelcast.operators.splits import held_out_rows, require_ordered_splits, train_rows
-from panelcast.schema import RUN
+from panelcast.schema import KEY, LABEL, RUN
 from panelcast.session import concurrently, cut_lineage, small_frame, union_all
 from panelcast.sources.workspace import Workspace
 
@@ -116,10 +123,15 @@ def review_models(
     names = store.one_of_each_kind(lambda: rows, grid_winners)
     models, log = _reload_and_score(store, names, held_out_rows(rows))
     boosting = next(model for model in models if model.learner.kind == Boosting.kind)
-    changes = union_all(map(store.changed_scores, names, models))
+    comparisons = [
+        partial(store.changed_scores, name, model, log.where(F.col("model") == model.learner.kind))
+        for name, model in zip(names, models, strict=True)
+    ]
 
     def measured() -> DataFrame:
-        compared = metrics.run_metrics(log).join(changes, ["model", "split"], "left")
+        steps = [partial(metrics.run_metrics, log), *comparisons]
+        figures, *changes = concurrently(workspace.spark, steps)
+        compared = figures.join(union_all(changes), ["model", "split"], "left")
         return compared.fillna(0, "changed_scores")
 
     stored = _store_all(
@@ -185,15 +197,15 @@ def _store_analysis(
 def _reload_and_score(
     store: ModelStore, names: Sequence[str], rows: DataFrame
 ) -> tuple[list[RainModel], DataFrame]:
-    """Load the models and score ``rows`` once with each, into a log of the stage ``loaded``."""
-
-    def reload(name: str) -> tuple[RainModel, DataFrame]:
-        model = store.load(name)
-        run = {"model": F.lit(model.learner.kind), "stage": F.lit("loaded")}
-        return model, cut_lineage(model.predictions(rows)).withColumns(run)
-
-    reloaded = concurrently(store.spark, [partial(reload, name) for name in names])
-    return [model for model, _ in reloaded], union_all(log for _, log in reloaded)
+    """Load the models and score ``rows`` in one pass, into a log of the stage ``loaded``."""
+    loads = [partial(store.load, name) for name in names]
+    rows, *models = concurrently(store.spark, [partial(in_scoring_tasks, rows), *loads])
+    by_kind = {model.learner.kind: model for model in models}
+    scored = score_together(rows, by_kind).withColumnRenamed(LABEL, "y_true")
+    days = [*KEY, "split", "y_true"]
+    kept = cut_lineage(scored.select(*days, inputs_hash(), *by_kind))
+    log = kept.unpivot([*days, INPUTS_HASH], list(by_kind), "model", "prob")
+    return models, log.withColumn("stage", F.lit("loaded"))
 
 
 def _reload_checked(

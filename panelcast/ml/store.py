@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import DataError
@@ -14,7 +14,7 @@ from panelcast.operators.keys import fingerprint
 from panelcast.operators.scores import with_valid_prob
 from panelcast.operators.splits import held_out_rows, require_ordered_splits, train_rows
 from panelcast.schema import KEY, MODEL_INPUTS
-from panelcast.session import concurrently
+from panelcast.session import concurrently, small_frame
 from panelcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 PRODUCTION = "production"
 SCORE_TOLERANCE = 1e-12
 FILE_FORMAT = 2
+INPUTS_HASH = "inputs_hash"
 _SCORE_COLUMNS = "location string, date date, split string, y_true int, prob double"
 
 ModelRows = Callable[[], DataFrame]
@@ -32,6 +33,11 @@ def tuned_name(learner: Learner) -> str:
     return f"tuned-{learner.kind}"
 
 
+def inputs_hash() -> Column:
+    """A number that tells whether a station day still has the same model inputs."""
+    return F.xxhash64(*MODEL_INPUTS).alias(INPUTS_HASH)
+
+
 class ModelStore:
     """Models by name. A model and its scores are published together or not at all."""
 
@@ -56,15 +62,27 @@ class ModelStore:
         kind = self._folder(name).note()["kind"]
         return self.scores(name).withColumns({"model": F.lit(kind), "stage": F.lit(stage)})
 
-    def changed_scores(self, name: str, loaded: RainModel) -> DataFrame:
-        """Per ``model`` and ``split``, the saved inputs that ``loaded`` now scores differently."""
+    def changed_scores(
+        self, name: str, loaded: RainModel, scored: DataFrame | None = None
+    ) -> DataFrame:
+        """Per ``model`` and ``split``, the saved inputs that ``loaded`` now scores differently.
+
+        ``scored`` may hold days with their :func:`inputs_hash` and the ``prob`` that ``loaded`` has
+        just given them. If all saved inputs are among those, they need no second scoring.
+        """
         saved = self.spark.read.parquet(f"{self._current(name)}/scores")
         unchanged = F.abs(F.col("prob_now") - F.col("prob")) <= SCORE_TOLERANCE
-        return (
-            loaded.score(in_scoring_tasks(saved), "prob_now")
-            .groupBy(F.lit(loaded.learner.kind).alias("model"), "split")
-            .agg((F.count("*") - F.count_if(unchanged)).alias("changed_scores"))
-        )
+        changed = (F.count("*") - F.count_if(unchanged)).alias("changed_scores")
+        groups = F.lit(loaded.learner.kind).alias("model"), "split"
+        if scored is not None:
+            key = [*KEY, INPUTS_HASH]
+            now = scored.groupBy(key).agg(F.max("prob").alias("prob_now"))
+            both = saved.select(*KEY, inputs_hash(), "split", "prob").join(now, key, "left")
+            counts = both.groupBy(*groups).agg(changed, F.count_if(F.isnull("prob_now"))).collect()
+            if not any(n_unscored for *_, n_unscored in counts):
+                columns = "model string, split string, changed_scores bigint"
+                return small_frame(self.spark, [row[:-1] for row in counts], columns)
+        return loaded.score(in_scoring_tasks(saved), "prob_now").groupBy(*groups).agg(changed)
 
     def save(self, name: str, model: RainModel, held_out: DataFrame) -> None:
         """Save a model, but only if it gives every held-out row exactly one probability."""
