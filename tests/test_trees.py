@@ -163,3 +163,22 @@ def test_values_get_the_bins_of_a_search_without_one(monkeypatch):
     expected = [np.searchsorted(between, values).tolist() for between in cuts]
     monkeypatch.setattr(np, "searchsorted", None)
     assert binned(np.tile(values, (len(cuts), 1)), cuts).tolist() == expected
+
+
+@pytest.mark.parametrize("min_leaf", [3, 8, 40])
+def test_a_forest_with_larger_leaves_takes_over_the_levels_that_stay_the_same(
+    data, rows, monkeypatch, min_leaf
+):
+    fine, coarse = (Forest(trees=30, max_depth=6, min_leaf=size) for size in (2, min_leaf))
+    expected = [tree.nodes.tolist() for tree in coarse.fit(data).stages[0].trees]
+    grow_together, begun_at = growing._grow_together, {}
+
+    def recorded(blocks, growth, trees, numbers):
+        begun_at[growth.min_leaf] = sum(tree.depth for tree in trees)
+        grow_together(blocks, growth, trees, numbers)
+
+    monkeypatch.setattr(growing, "_grow_together", recorded)
+    with training_sets(rows, [coarse, fine]) as sets:
+        trees = coarse.fit(sets[coarse]).stages[0].trees
+    assert [tree.nodes.tolist() for tree in trees] == expected
+    assert begun_at[min_leaf] > coarse.trees
